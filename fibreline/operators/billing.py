@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from fibreline import config
 from fibreline.functions import decimal_text, is_resolved_tech_change, signed_bill_amount
 
-_ZERO = F.lit(0).cast("decimal(38,2)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(38,2)")
 
 
 def distinct_movements(movements: DataFrame) -> DataFrame:
@@ -46,8 +49,8 @@ def daily_totals(movements: DataFrame) -> DataFrame:
 def customer_net_position(movements: DataFrame) -> DataFrame:
     m = distinct_movements(movements)
     per = m.groupBy("customer_id").agg(
-        F.coalesce(F.sum(F.when(_is_payment(), F.col("amount"))), _ZERO).cast("decimal(38,2)").alias("pagado"),
-        F.coalesce(F.sum(F.when(_is_bill(), signed_bill_amount("amount", "bill_type_id"))), _ZERO)
+        F.coalesce(F.sum(F.when(_is_payment(), F.col("amount"))), _zero()).cast("decimal(38,2)").alias("pagado"),
+        F.coalesce(F.sum(F.when(_is_bill(), signed_bill_amount("amount", "bill_type_id"))), _zero())
         .cast("decimal(38,2)")
         .alias("facturado"),
         F.max("movement_date").alias("last_movement"),
@@ -213,7 +216,7 @@ def sums_since_contract_start(contracts: DataFrame, daily: DataFrame, kind: str)
         d, (F.col("customer_id") == F.col("cid")) & (F.col("movement_date") >= F.col("from_date")), "left"
     )
     return joined.groupBy("contract_id", "customer_id", "from_date").agg(
-        F.coalesce(F.sum("a"), _ZERO).cast("decimal(38,2)").alias("total"),
+        F.coalesce(F.sum("a"), _zero()).cast("decimal(38,2)").alias("total"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("count"),
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fibreline.functions import first_of_month, is_resolved_tech_change, lower_median
+from fibreline.functions import first_of_month, is_resolved_tech_change, lower_median, strip_white_space
 
 
 def tech_change_monthly(tickets: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def tech_change_monthly(tickets: DataFrame) -> DataFrame:
 def ticket_backlog(tickets: DataFrame, period_end) -> DataFrame:
     """Open tickets per system and category at ``period_end``, oldest and median age in days."""
     open_ = tickets.filter(
-        F.col("closed_at").isNull() & ~F.lower(F.trim("state")).startswith("cerrado")
+        F.col("closed_at").isNull() & ~F.lower(strip_white_space("state")).startswith("cerrado")
     ).select(
         "system",
         "category_id",

@@ -63,3 +63,5 @@ def assert_matches_sql(df, sql: str, data_dir: str) -> int:
             f"{len(got)} rows vs {len(want)} expected; unexpected {extra}; missing {missing}"
         )
     return len(got)
+
+
