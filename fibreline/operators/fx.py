@@ -37,7 +37,7 @@ def parse_quotes(fx_quotes: DataFrame) -> DataFrame:
     fecha_text = F.variant_get(v, "$.fecha", "string")
     fecha = F.when(
         (fecha_type == F.lit("STRING")) & fecha_text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
-        F.try_to_date(fecha_text, F.lit("yyyy-MM-dd")),
+        F.try_to_date(fecha_text, "yyyy-MM-dd"),
     )
     is_object = F.schema_of_variant(v).startswith("OBJECT")
     valid = F.coalesce(
@@ -83,21 +83,17 @@ def _calendar(rates: DataFrame, start: Column, end: Column) -> DataFrame:
     return bounds.select(F.explode(F.sequence("s", "e")).alias("day"))
 
 
-def rates_in_force(rates: DataFrame, until: Column | None = None) -> DataFrame:
-    """day, rate_fecha, venta: for each day from the first quote, the latest non-null sell rate on or before it.
+def rates_in_force(rates: DataFrame, days: DataFrame) -> DataFrame:
+    """day, venta: for each day of ``days`` the latest non-null sell rate on or before it.
 
     An as-of lookup turned into an equi-join key: callers join on ``day``.
+    The window runs over distinct days only, so its size follows the span of
+    the calendar, not the data volume.
     """
-    quoted = rates.filter(F.col("venta").isNotNull())
-    end = until if until is not None else F.max("fecha")
-    days = _calendar(quoted, F.min("fecha"), end)
-    marked = days.join(quoted.select(F.col("fecha").alias("day"), "fecha", "venta"), "day", "left")
+    quoted = rates.filter(F.col("venta").isNotNull()).select(F.col("fecha").alias("day"), "venta")
+    axis = days.select("day").union(quoted.select("day")).distinct()
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return marked.select(
-        "day",
-        F.last("fecha", ignorenulls=True).over(w).alias("rate_fecha"),
-        F.last("venta", ignorenulls=True).over(w).alias("venta"),
-    )
+    return axis.join(quoted, "day", "left").select("day", F.last("venta", ignorenulls=True).over(w).alias("venta"))
 
 
 def series_gaps(rates: DataFrame) -> DataFrame:
