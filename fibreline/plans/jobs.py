@@ -180,6 +180,18 @@ def build_contract_history(
     return history
 
 
+def append_snapshot_once(store: TableStore, snapshot: DataFrame, brand: str, run_date) -> bool:
+    """Append a dated snapshot to the published history unless this (brand, run date) is already there.
+
+    Returns True when it appended. The history is written partitioned by date.
+    """
+    if store.published("contract_history", brand, run_date):
+        return False
+    history = merge.append_snapshot(store.read("evolucion_obras"), snapshot.drop("fecha"), run_date)
+    store.publish({"evolucion_obras": history}, job="contract_history", brand=brand, run_date=run_date)
+    return True
+
+
 def load_fx_rates(store: TableStore, sources, run_date=None) -> dict[str, DataFrame]:
     """New versions of ``dolar_oficial`` (upserted by date) and its quarantine of invalid payloads."""
     parsed = fx.parse_quotes(sources.fx_quotes)

@@ -74,4 +74,14 @@ def struct_of(ddl: str) -> StructType:
 
 
 def column_names(ddl: str) -> list[str]:
-    return struct_of(ddl).fieldNames()
+    """Column names of a DDL column list, without needing a Spark session."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
