@@ -204,11 +204,17 @@ def load_fx_rates(store: TableStore, sources, run_date=None) -> dict[str, DataFr
     return {"dolar_oficial": cut_lineage(table), "dolar_oficial_quarantine": cut_lineage(quarantine)}
 
 
-def run_monthly_works(store: TableStore, sources, dry_run: bool = False, on_step: StepHook = _noop) -> dict[str, DataFrame]:
+def run_monthly_works(
+    store: TableStore, sources, dry_run: bool = False, on_step: StepHook = _noop, run_date=None
+) -> dict[str, DataFrame]:
     """Sync works, then the port ledger, then the registry; publish all four targets together.
 
-    With ``dry_run`` the same tables are computed and returned, and nothing is written.
+    With ``dry_run`` the same tables are computed and returned, and nothing is
+    written. With a ``run_date`` the run is recorded, and a run date already
+    published is not run again.
     """
+    if run_date is not None and store.published("monthly_works", None, run_date):
+        return {name: store.read(name) for name in ("cards", "card_description", "naps_obras", "nap_ocupacion_obras")}
     synced = sync_finished_works(store, sources, on_step)
     if not synced:
         return {}
@@ -216,7 +222,7 @@ def run_monthly_works(store: TableStore, sources, dry_run: bool = False, on_step
     registry = build_occupancy_registry(store, sources, synced["card_description"], on_step)
     targets = {**synced, "naps_obras": ledger, "nap_ocupacion_obras": registry}
     if not dry_run:
-        store.publish(targets, job="monthly_works")
+        store.publish(targets, job="monthly_works", run_date=run_date)
         on_step("publish_works")
     return targets
 
@@ -250,6 +256,17 @@ def run_monthly_billing(
     return history
 
 
+def run_monthly(store: TableStore, sources, run_date, on_step: StepHook = _noop) -> DataFrame:
+    """The whole monthly run for one run date: works, then the history of each brand.
+
+    Every published step is recorded with the run date, so after a stop at
+    any step the same call finishes the run, and its targets equal those of
+    one uninterrupted run.
+    """
+    run_monthly_works(store, sources, on_step=on_step, run_date=run_date)
+    return run_monthly_billing(store, sources, run_date, on_step=on_step)
+
+
 def new_store(spark: SparkSession, purpose: str) -> TableStore:
     """An empty store in a new folder below the session's checkpoint folder."""
     return TableStore(spark, scratch_path(spark, purpose))

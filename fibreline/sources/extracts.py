@@ -61,6 +61,21 @@ class Extracts:
         return self._cache[table]
 
 
+class ExtractFrames:
+    """Extracts given as DataFrames (for example re-read from another system), checked like landed ones."""
+
+    def __init__(self, **tables: DataFrame):
+        self._tables = {name: check_schema(df, name) for name, df in tables.items()}
+
+    def __getattr__(self, table: str) -> DataFrame:
+        if table.startswith("_"):
+            raise AttributeError(table)
+        try:
+            return self._tables[table]
+        except KeyError as missing:
+            raise AttributeError(table) from missing
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
