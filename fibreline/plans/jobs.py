@@ -39,7 +39,7 @@ def sync_finished_works(store: TableStore, sources, on_step: StepHook = _noop) -
     Works already described are skipped; new ones get a card (existing cards
     win) and a description upserted by card id, nulls overwriting.
     """
-    finished = cut_lineage(works.finished_works(sources.tasks))
+    finished = works.finished_works(sources.tasks)
     on_step("finished_works")
     if not _has_rows(finished):
         return {}

@@ -39,9 +39,18 @@ def build_port_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_occupancy_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """nap_ocupacion_obras after one works run from empty state."""
+    """nap_ocupacion_obras after a works sync and one registry run from empty state.
+
+    The registry reads only the work descriptions and the inventory, so the
+    port ledger is not built for it.
+    """
     store = jobs.new_store(spark, "registry")
-    jobs.run_monthly_works(store, Extracts(spark, data_dir))
+    sources = Extracts(spark, data_dir)
+    synced = jobs.sync_finished_works(store, sources)
+    if not synced:
+        return store.read("nap_ocupacion_obras")
+    registry = jobs.build_occupancy_registry(store, sources, synced["card_description"])
+    store.publish({**synced, "nap_ocupacion_obras": registry}, job="occupancy_registry")
     return store.read("nap_ocupacion_obras")
 
 
