@@ -278,3 +278,8 @@ LEFT JOIN latest a ON a.codigo_cliente = s.codigo_cliente"""
 
 
 BUILD_CONTRACT_HISTORY_SQL = contract_history_sql(config.BRAND_W, config.PERIOD_END)
+
+
+PENDING_ACTIVATIONS_SQL = f"""WITH {_ledger_ctes()}
+SELECT id, codigo_cliente, CASE WHEN upper(precinto) LIKE '%BWA%' THEN 'B' ELSE 'W' END AS brand
+FROM led0 WHERE fecha_alta IS NULL AND codigo_cliente IS NOT NULL AND precinto IS NOT NULL"""

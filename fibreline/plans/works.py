@@ -156,3 +156,27 @@ def linked_work_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return comps.join(sizes, "component").select(
         F.col("node").alias("task_id"), F.col("component").alias("group_id"), "group_size"
     )
+
+
+TASK_ROOT_ANCESTOR_SQL = f"""WITH RECURSIVE walk(task_id, cur, depth, path) AS (
+  SELECT task_id, task_id, 0, [task_id] FROM tasks
+  UNION ALL
+  SELECT w.task_id, t.parent_id, w.depth + 1, list_append(w.path, t.parent_id)
+  FROM walk w JOIN tasks t ON t.task_id = w.cur
+  WHERE t.parent_id IN (SELECT task_id FROM tasks) AND NOT list_contains(w.path, t.parent_id)
+),
+{FINISHED_CTE},
+last AS (
+  SELECT w.task_id, w.cur, w.depth, w.path, t.parent_id AS next
+  FROM walk w JOIN tasks t ON t.task_id = w.cur
+  QUALIFY row_number() OVER (PARTITION BY w.task_id ORDER BY w.depth DESC) = 1
+),
+resolved AS (
+  SELECT task_id,
+         CASE WHEN next IS NULL OR next NOT IN (SELECT task_id FROM tasks) THEN cur END AS root_id,
+         CASE WHEN next IS NULL OR next NOT IN (SELECT task_id FROM tasks) THEN depth END AS depth
+  FROM last
+)
+SELECT r.task_id, r.root_id, CAST(r.depth AS INTEGER) AS depth,
+       CASE WHEN r.root_id IS NOT NULL THEN r.root_id IN (SELECT task_id FROM finished) END AS root_finished
+FROM resolved r"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fibreline.plans import fx, jobs, monthly, works
+from fibreline.plans import fx, jobs, monthly, wholesale, works
 from fibreline.sources.extracts import Extracts
 from tests.oracle import assert_matches_sql, normalise
 
@@ -14,6 +14,7 @@ CASES = [
     (monthly.build_occupancy_registry, monthly.BUILD_OCCUPANCY_REGISTRY_SQL),
     (monthly.build_contract_history, monthly.BUILD_CONTRACT_HISTORY_SQL),
     (monthly.load_fx_rates, fx.LOAD_FX_RATES_SQL),
+    (wholesale.pending_activations, monthly.PENDING_ACTIVATIONS_SQL),
 ]
 
 

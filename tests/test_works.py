@@ -17,6 +17,7 @@ CASES = [
     (works.nap_registry_rows, works.NAP_REGISTRY_ROWS_SQL),
     (works.property_conflicts, works.PROPERTY_CONFLICTS_SQL),
     (works.budget_by_work_type, works.BUDGET_BY_WORK_TYPE_SQL),
+    (works.task_root_ancestor, works.TASK_ROOT_ANCESTOR_SQL),
 ]
 
 
