@@ -49,7 +49,9 @@ def sync_finished_works(store: TableStore, sources, on_step: StepHook = _noop) -
     descriptions = merge.upsert(
         store.read("card_description"), works.describe_tasks(new, sources.task_properties), ["card_id"]
     )
-    out = {"cards": cut_lineage(cards), "card_description": cut_lineage(descriptions)}
+    # Descriptions feed the ledger and the registry, so they are materialised once;
+    # cards are only published.
+    out = {"cards": cards, "card_description": cut_lineage(descriptions)}
     on_step("sync_finished_works")
     return out
 
@@ -70,6 +72,8 @@ def build_port_ledger(
     ledger = merge.upsert_columns(
         store.read("naps_obras"), inventory, ["id"], ["nap", "ocupacion", "precinto", "codigo_cliente"]
     )
+    # Each step below reads the ledger twice (its keys and its rows), so the
+    # steps are separated by checkpoints instead of letting the plan double.
     ledger = cut_lineage(ledger)
     on_step("load_ports")
 
@@ -91,11 +95,11 @@ def build_port_ledger(
         .groupBy("nap")
         .agg(F.min(F.col("card_id").cast("bigint")).cast("string").alias("card_id"))
     )
-    ledger = cut_lineage(merge.update_by_key(ledger, owners, ["nap"], ["card_id"]))
+    ledger = merge.update_by_key(ledger, owners, ["nap"], ["card_id"])
     on_step("assign_cards")
 
     refresh = network.label_refresh(devices, ports).join(labels.select("nap").distinct(), "nap", "left_semi")
-    ledger = cut_lineage(merge.update_by_key(ledger, refresh, ["nap"], ["bocas", "ocupacion"]))
+    ledger = merge.update_by_key(ledger, refresh, ["nap"], ["bocas", "ocupacion"])
     on_step("refresh_port_occupancy")
     return ledger
 
@@ -109,7 +113,7 @@ def build_occupancy_registry(
     )
     registry = merge.insert_missing(store.read("nap_ocupacion_obras"), rows, ["nap"], order=["card_id"])
     refresh = network.label_refresh(sources.devices, sources.ports).filter(F.col("nap") != F.lit(""))
-    registry = cut_lineage(merge.update_by_key(registry, refresh, ["nap"], ["ocupacion", "bocas"]))
+    registry = merge.update_by_key(registry, refresh, ["nap"], ["ocupacion", "bocas"])
     on_step("refresh_registry_occupancy")
     return registry
 
@@ -150,7 +154,6 @@ def build_contract_history(
     )
     if not store.published("contract_history", brand, run_date):
         history = history.unionByName(snapshot)
-    history = cut_lineage(history)
     on_step(f"append_snapshot_{brand}")
 
     values = codes.select(code_value("codigo_cliente").alias("customer_code")).distinct()
@@ -159,9 +162,7 @@ def build_contract_history(
         .filter(F.col("system") == F.lit(brand))
         .join(values.select(F.col("customer_code").cast("string").alias("codigo_cliente")), "codigo_cliente", "left_semi")
     )
-    history = cut_lineage(
-        merge.update_by_key(history, changes, ["codigo_cliente"], ["cambio_tecnologia", "fecha_cambio_tec"])
-    )
+    history = merge.update_by_key(history, changes, ["codigo_cliente"], ["cambio_tecnologia", "fecha_cambio_tec"])
     on_step(f"apply_tech_changes_{brand}")
 
     starts = billing.billing_start_dates(ledger.select("codigo_cliente", "fecha_alta"), snapshot)
@@ -173,9 +174,7 @@ def build_contract_history(
         F.col("monto_abonado").cast("decimal(18,2)").alias("monto_abonado"),
         F.col("monto_facturado").cast("decimal(18,2)").alias("monto_facturado"),
     )
-    history = cut_lineage(
-        merge.update_by_key(history, latest, ["codigo_cliente", "fecha"], ["monto_abonado", "monto_facturado"])
-    )
+    history = merge.update_by_key(history, latest, ["codigo_cliente", "fecha"], ["monto_abonado", "monto_facturado"])
     on_step(f"apply_amounts_{brand}")
     return history
 
@@ -201,7 +200,7 @@ def load_fx_rates(store: TableStore, sources, run_date=None) -> dict[str, DataFr
     table = merge.upsert(store.read("dolar_oficial"), rates, ["fecha"])
     bad = parsed.filter(~F.col("valid")).select("fetched_at", "payload")
     quarantine = store.read("dolar_oficial_quarantine").unionByName(bad).distinct()
-    return {"dolar_oficial": cut_lineage(table), "dolar_oficial_quarantine": cut_lineage(quarantine)}
+    return {"dolar_oficial": table, "dolar_oficial_quarantine": quarantine}
 
 
 def run_monthly_works(

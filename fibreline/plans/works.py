@@ -59,6 +59,9 @@ TASK_DESCRIPTIONS_SQL = _DESCRIPTION_SELECT.format(tasks="tasks")
 FINISHED_DESCRIPTIONS_SQL = f"WITH {FINISHED_CTE} " + _DESCRIPTION_SELECT.format(tasks="finished")
 
 
+REGISTERED_CARDS_SQL = f"SELECT DISTINCT card_id FROM ({FINISHED_DESCRIPTIONS_SQL})"
+
+
 def finished_tasks_without_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished works lacking any usable property: they count as new on every run."""
     x = Extracts(spark, data_dir)
