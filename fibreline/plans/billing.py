@@ -59,7 +59,7 @@ def contract_snapshot(
 
 
 def snapshot_sql(brand: str, run_date) -> str:
-    """Reference statement of a brand's snapshot at a run date."""
+    """SQL statement of a brand's snapshot at a run date."""
     return f"""WITH {_ENDS_CTE}, {_CATEGORIES_CTE},
 codes AS (
   SELECT DISTINCT TRY_CAST(customer_code AS BIGINT) AS code FROM ports

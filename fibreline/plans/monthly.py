@@ -211,7 +211,7 @@ BUILD_OCCUPANCY_REGISTRY_SQL = _registry_sql()
 
 
 def contract_history_sql(brand: str, run_date) -> str:
-    """Reference statement of one brand's contract history run from empty state."""
+    """SQL statement of one brand's contract history run from empty state."""
     from fibreline.plans.sql_parts import MOVEMENTS_CTE
 
     return f"""WITH {_ledger_ctes()}, {MOVEMENTS_CTE},

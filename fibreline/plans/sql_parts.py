@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements of several reports (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements of several reports (DuckDB dialect)."""
 
 # Top-level tasks whose stage names the finished stage, trimmed and upper-cased.
 FINISHED_CTE = r"""

@@ -1,4 +1,4 @@
-"""Monthly jobs from empty state against their reference statements, and store behaviour."""
+"""Monthly jobs from empty state against their SQL statements, and store behaviour."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, query, sql):
+def test_matches_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 

@@ -1,4 +1,4 @@
-"""Extract checks against their reference statement, and schema enforcement."""
+"""Extract checks against their SQL statement, and schema enforcement."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from tests.oracle import assert_matches_sql
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_checks_match_reference_sql(spark, request, folder):
+def test_checks_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(quality.validate_source_extracts(spark, data_dir), quality.VALIDATE_SOURCE_EXTRACTS_SQL, data_dir)
 

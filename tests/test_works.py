@@ -1,4 +1,4 @@
-"""Works reports against their reference statements, on the extracts and on the odd copy."""
+"""Works reports against their SQL statements, on the extracts and on the odd copy."""
 
 from __future__ import annotations
 
@@ -23,6 +23,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, query, sql):
+def test_matches_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
