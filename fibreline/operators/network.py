@@ -14,6 +14,13 @@ from fibreline import config
 from fibreline.functions import brand_of_seal, busy_port, clean_code, decimal_text, free_port
 
 
+def numeric_port_ids(ledger: DataFrame) -> DataFrame:
+    """port_id: ledger ids that are all digits, as integers."""
+    return ledger.select(F.col("id").rlike(r"\A[0-9]+\z").alias("ok"), F.col("id")).filter("ok").select(
+        F.col("id").try_cast("bigint").alias("port_id")
+    ).filter(F.col("port_id").isNotNull())
+
+
 def boxes(devices: DataFrame) -> DataFrame:
     """Devices that are access boxes."""
     return devices.filter(F.col("type_id") == F.lit(config.BOX_TYPE_ID))

@@ -43,8 +43,7 @@ def sync_finished_works(store: TableStore, sources, on_step: StepHook = _noop) -
     on_step("finished_works")
     if not _has_rows(finished):
         return {}
-    registered = store.read("card_description").select(F.col("card_id").cast("bigint").alias("task_id"))
-    new = finished.join(registered, "task_id", "left_anti")
+    new = works.new_works(finished, store.read("card_description"))
     cards = merge.insert_missing(store.read("cards"), works.card_rows(new), ["card_id"], order=["card_id"])
     descriptions = merge.upsert(
         store.read("card_description"), works.describe_tasks(new, sources.task_properties), ["card_id"]
@@ -77,7 +76,7 @@ def build_port_ledger(
     ledger = cut_lineage(ledger)
     on_step("load_ports")
 
-    port_ids = ledger.select(F.col("id").try_cast("bigint").alias("port_id")).filter(F.col("port_id").isNotNull())
+    port_ids = network.numeric_port_ids(ledger)
     operators = wholesale.port_operators(sources.registrations, port_ids).select(
         F.col("port_id").cast("string").alias("id"), "empresa", "fecha_alta", "fecha_baja"
     )

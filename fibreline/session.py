@@ -1,8 +1,9 @@
 """Session helpers: a shared work folder and reliable checkpoints.
 
 Jobs write intermediate tables and their versioned targets below the folder
-named by ``spark.checkpoint.dir``; on a cluster that is a shared file system.
-Only when a session has none (a local test run) is a private folder created.
+named by ``spark.checkpoint.dir``; on a cluster that is a shared file system,
+and a cluster session without it is refused. Only a local session without
+one (a test run) gets a private folder.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(_CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_CONF} to a folder every executor shares")
         configured = tempfile.mkdtemp(prefix="fibreline-")
         spark.conf.set(_CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
