@@ -144,3 +144,68 @@ def approx_distinct_customers_by_operator(spark: SparkSession, data_dir: str) ->
     return pairs.groupBy("company").agg(
         F.approx_count_distinct("code", rsd=0.01).alias("customers"), F.count(F.lit(1)).alias("pairs")
     )
+
+
+def unbilled_connected_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ports with a customer code and a seal whose code has no billing customer in the seal's brand.
+
+    These ports are connected but cannot be billed: a mistyped code, a
+    customer registered in the other brand, or a missing billing record.
+    """
+    x = Extracts(spark, data_dir)
+    ports = x.ports.select(
+        "port_id",
+        "device_id",
+        clean_code("customer_code").alias("codigo_cliente"),
+        brand_of_seal("seal").alias("brand"),
+    ).filter(F.col("codigo_cliente").isNotNull() & F.col("brand").isNotNull())
+    billed = x.customers.select(F.col("system").alias("brand"), F.col("code").alias("code_value")).distinct()
+    keyed = ports.withColumn("code_value", F.col("codigo_cliente").try_cast("bigint"))
+    other = billed.select(F.col("brand").alias("other_brand"), "code_value")
+    missing = keyed.join(billed, ["brand", "code_value"], "left_anti")
+    in_other = other.groupBy("code_value").agg(F.max("other_brand").alias("other_brand"))
+    return missing.join(in_other, "code_value", "left").select(
+        "port_id",
+        "device_id",
+        "codigo_cliente",
+        "brand",
+        (F.col("other_brand").isNotNull() & (F.col("other_brand") != F.col("brand"))).alias("billed_in_other_brand"),
+    )
+
+
+UNBILLED_CONNECTED_PORTS_SQL = r"""
+WITH p AS (
+  SELECT port_id, device_id, customer_code AS codigo_cliente,
+         CASE WHEN upper(seal) LIKE '%BWA%' THEN 'B' ELSE 'W' END AS brand,
+         TRY_CAST(customer_code AS BIGINT) AS v
+  FROM ports WHERE regexp_full_match(customer_code, '[0-9]+') AND seal IS NOT NULL
+)
+SELECT p.port_id, p.device_id, p.codigo_cliente, p.brand,
+       EXISTS (SELECT 1 FROM customers c WHERE c.code = p.v AND c.system <> p.brand) AS billed_in_other_brand
+FROM p
+WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.code = p.v AND c.system = p.brand)"""
+
+
+def cancellations_by_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wholesale cancellations per month, operator and access-box label, to see where churn concentrates."""
+    x = Extracts(spark, data_dir)
+    cancelled = x.registrations.filter(F.col("date_cancel").isNotNull()).select(
+        F.col("connector_id").alias("port_id"), "company", F.trunc("date_cancel", "month").alias("month")
+    )
+    box_of_port = x.ports.select("port_id", "device_id").join(
+        network.boxes(x.devices).select("device_id", F.col("label").alias("nap")), "device_id"
+    )
+    return (
+        cancelled.join(box_of_port, "port_id")
+        .groupBy("month", "company", "nap")
+        .agg(F.count(F.lit(1)).alias("cancellations"), F.countDistinct("port_id").alias("ports"))
+    )
+
+
+CANCELLATIONS_BY_BOX_SQL = r"""
+SELECT date_trunc('month', r.date_cancel)::DATE AS month, r.company, d.label AS nap,
+       count(*) AS cancellations, count(DISTINCT p.port_id) AS ports
+FROM registrations r JOIN ports p ON p.port_id = r.connector_id
+JOIN devices d ON d.device_id = p.device_id AND d.type_id = 3
+WHERE r.date_cancel IS NOT NULL
+GROUP BY 1, 2, 3"""

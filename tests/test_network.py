@@ -25,6 +25,8 @@ CASES = [
     (wholesale.monthly_activations, wholesale.MONTHLY_ACTIVATIONS_SQL),
     (wholesale.monthly_cancellations, wholesale.MONTHLY_CANCELLATIONS_SQL),
     (wholesale.operator_port_share, wholesale.OPERATOR_PORT_SHARE_SQL),
+    (wholesale.unbilled_connected_ports, wholesale.UNBILLED_CONNECTED_PORTS_SQL),
+    (wholesale.cancellations_by_box, wholesale.CANCELLATIONS_BY_BOX_SQL),
 ]
 
 
