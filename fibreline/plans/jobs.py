@@ -125,6 +125,7 @@ def build_contract_history(
     brand: str,
     run_date,
     on_step: StepHook = _noop,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """New version of ``evolucion_obras`` for one brand and run date.
 
@@ -165,7 +166,7 @@ def build_contract_history(
     on_step(f"apply_tech_changes_{brand}")
 
     starts = billing.billing_start_dates(ledger.select("codigo_cliente", "fecha_alta"), snapshot)
-    daily = billing.daily_totals(sources.movements)
+    daily = billing.daily_totals(sources.movements) if daily is None else daily
     amounts = billing.paid_vs_billed(starts, sources.customers, daily, brand)
     latest = merge.last_by_key(amounts, ["codigo_cliente"], ["fecha_inicio"]).select(
         "codigo_cliente",
@@ -243,10 +244,14 @@ def run_monthly_billing(
     """
     ledger = store.read("naps_obras") if ledger is None else ledger
     history = store.read("evolucion_obras")
-    for brand in brands:
-        if store.published("contract_history", brand, run_date):
-            continue
-        history = build_contract_history(store, sources, ledger, history, brand, run_date, on_step)
+    pending = [b for b in brands if not store.published("contract_history", b, run_date)]
+    if not pending:
+        return history
+    # Movements are the largest extract: remove copies and reduce them to
+    # customer-day totals once for all brands of the run.
+    daily = cut_lineage(billing.daily_totals(sources.movements))
+    for brand in pending:
+        history = build_contract_history(store, sources, ledger, history, brand, run_date, on_step, daily)
         if not dry_run:
             store.publish({"evolucion_obras": history}, job="contract_history", brand=brand, run_date=run_date)
             on_step(f"publish_history_{brand}")

@@ -39,6 +39,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._rows: list | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -47,8 +48,18 @@ class TableStore:
             return None
 
     def _log_rows(self) -> list:
-        log = self._log()
-        return [] if log is None else log.collect()
+        """The commit log's rows; read once per store object and refreshed by its own publishes.
+
+        One store object is meant for one writer; ``refresh`` re-reads the log
+        when another process may have published.
+        """
+        if self._rows is None:
+            log = self._log()
+            self._rows = [] if log is None else log.collect()
+        return self._rows
+
+    def refresh(self) -> None:
+        self._rows = None
 
     def current(self) -> dict[str, str]:
         """Target name to the folder of its current version."""
@@ -83,6 +94,7 @@ class TableStore:
         """Write new versions of ``targets`` and make them current together; return the commit number."""
         if not targets:
             return -1
+        self.refresh()
         rows = self._log_rows()
         seq = 1 + max((r["seq"] for r in rows), default=0)
         token = uuid.uuid4().hex[:8]
@@ -101,6 +113,7 @@ class TableStore:
             [(seq, name, path, job, brand, day, now) for name, path in paths.items()], LOG_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._rows = None
         return seq
 
     def history(self) -> DataFrame:

@@ -37,7 +37,7 @@ class StreamPaths:
         return f"{self.work}/tables/{name}"
 
 
-def read_landing(spark: SparkSession, table: str, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, table: str, landing: str, files_per_batch: int = 16) -> DataFrame:
     return (
         spark.readStream.schema(RAW_SCHEMAS[table])
         .option("maxFilesPerTrigger", files_per_batch)
