@@ -74,15 +74,6 @@ def monthly_average(rates: DataFrame) -> DataFrame:
     )
 
 
-def _calendar(rates: DataFrame, start: Column, end: Column) -> DataFrame:
-    """One row per day between two dates computed over ``rates``.
-
-    Its size follows the span of days, not the data volume.
-    """
-    bounds = rates.agg(start.alias("s"), end.alias("e"))
-    return bounds.select(F.explode(F.sequence("s", "e")).alias("day"))
-
-
 def rates_in_force(rates: DataFrame, days: DataFrame) -> DataFrame:
     """day, venta: for each day of ``days`` the latest non-null sell rate on or before it.
 
@@ -98,16 +89,16 @@ def rates_in_force(rates: DataFrame, days: DataFrame) -> DataFrame:
 
 def series_gaps(rates: DataFrame) -> DataFrame:
     """Weekdays strictly inside the series without a valid sell rate, with their fallback date."""
-    days = _calendar(rates, F.min("fecha"), F.max("fecha"))
-    bounds = rates.agg(F.min("fecha").alias("lo"), F.max("fecha").alias("hi"))
+    inner = rates.agg(F.date_add(F.min("fecha"), 1).alias("s"), F.date_sub(F.max("fecha"), 1).alias("e"))
+    days = inner.filter(F.col("s") <= F.col("e")).select(F.explode(F.sequence("s", "e")).alias("day"))
     quoted = rates.filter(F.col("venta").isNotNull()).select(F.col("fecha").alias("day"), F.col("fecha").alias("q"))
+    axis = days.unionByName(quoted.select("day")).distinct()
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    marked = days.join(quoted, "day", "left").select(
+    marked = axis.join(quoted, "day", "left").select(
         "day", "q", F.last("q", ignorenulls=True).over(w).alias("fallback")
     )
-    inside = marked.join(bounds, (F.col("day") > F.col("lo")) & (F.col("day") < F.col("hi")))
-    weekday = F.dayofweek("day").between(2, 6)
-    return inside.filter(weekday & F.col("q").isNull()).select(
+    missing = marked.join(days, "day", "left_semi").filter(F.dayofweek("day").between(2, 6) & F.col("q").isNull())
+    return missing.select(
         F.col("day").alias("fecha"),
         F.col("fallback").alias("fallback_fecha"),
         F.datediff("day", "fallback").alias("days_back"),

@@ -204,3 +204,67 @@ def test_snapshot_rows_multiply_contracts_by_categories(spark):
     assert len(snap) == 4
     assert {r["fin_contrato"] for r in snap} == {None, D(2025, 3, 1)}
     assert all(r["monto_abonado"] == decimal.Decimal("10.00") for r in snap)
+
+
+def test_missing_source_aborts_and_prior_version_stays(spark, odd, tmp_path):
+    import shutil
+
+    import pytest as _pytest
+    from pyspark.errors import AnalysisException
+
+    from fibreline.sources.extracts import ExtractSchemaError, Extracts
+
+    store = jobs.new_store(spark, "abort")
+    jobs.run_monthly_works(store, Extracts(spark, odd))
+    before = store.current()
+    for name in RAW_SCHEMAS:
+        if name != "registrations":
+            shutil.copy(f"{odd}/{name}.parquet", tmp_path / f"{name}.parquet")
+    with _pytest.raises(AnalysisException):
+        jobs.run_monthly_works(store, Extracts(spark, str(tmp_path)))
+    assert store.current() == before
+    broken = {name: getattr(Extracts(spark, odd), name) for name in RAW_SCHEMAS}
+    broken["ports"] = broken["ports"].drop("seal")
+    with _pytest.raises(ExtractSchemaError):
+        ExtractFrames(**broken)
+
+
+def test_bills_without_payment_keep_balance_figures(spark):
+    x = frames(
+        spark,
+        ports=[(1, 9, 1, "OCUPADO", "W-1", "5", T0)],
+        customers=[(1, "W", 5, decimal.Decimal("10.00"), decimal.Decimal("2.00"), [], T0)],
+        contracts=[(1, 1, D(2024, 1, 1), None, "active")],
+        movements=[(1, 1, "bill", 1, decimal.Decimal("40.00"), D(2024, 2, 1), T0)],
+    )
+    store = jobs.new_store(spark, "no-payment")
+    ledger = spark.createDataFrame(
+        [("1", "N", 8, 1, "W-1", "5", None, D(2023, 1, 1), None, "1")], store.read("naps_obras").schema
+    )
+    out = jobs.build_contract_history(store, x, ledger, store.read("evolucion_obras"), "W", D(2026, 12, 28)).collect()
+    assert [(r["monto_abonado"], r["monto_facturado"]) for r in out] == [(decimal.Decimal("10.00"), decimal.Decimal("2.00"))]
+
+
+def test_known_port_keeps_bocas_and_dates_when_its_customer_changes(spark):
+    from fibreline.operators import merge
+
+    schema = "id string, nap string, bocas int, ocupacion bigint, precinto string, codigo_cliente string, empresa string, fecha_alta date, fecha_baja date, card_id string"
+    stored = spark.createDataFrame([("1", "N", 8, 1, "W-1", "5", "A", D(2023, 1, 1), None, "7")], schema)
+    inventory = spark.createDataFrame([("1", "N", 16, 2, "W-1", "6")], "id string, nap string, bocas int, ocupacion bigint, precinto string, codigo_cliente string")
+    row = merge.upsert_columns(stored, inventory, ["id"], ["nap", "ocupacion", "precinto", "codigo_cliente"]).first()
+    assert (row["codigo_cliente"], row["bocas"], row["fecha_alta"], row["empresa"], row["card_id"]) == ("6", 8, D(2023, 1, 1), "A", "7")
+
+
+def test_results_ignore_partitioning(spark, sf001):
+    from fibreline.plans import billing as billing_plans
+    from tests.oracle import normalise
+
+    base = normalise(billing_plans.paid_vs_billed(spark, sf001).collect())
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        assert normalise(billing_plans.paid_vs_billed(spark, sf001).collect()) == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
