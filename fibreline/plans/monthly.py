@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fibreline import config
 from fibreline.operators import merge
 from fibreline.plans import jobs
+from fibreline.plans.sql_parts import BOX_LISTS_CTE, MOVEMENTS_CTE, OCCUPANCY_CTE
 from fibreline.sources.extracts import Extracts
 from fibreline.sources.schemas import TARGET_SCHEMAS, column_names
 
@@ -140,8 +141,6 @@ def preview_monthly_changes(spark: SparkSession, data_dir: str, run_date=config.
 
 
 def _ledger_ctes() -> str:
-    from fibreline.plans.sql_parts import BOX_LISTS_CTE, OCCUPANCY_CTE
-
     return f"""{BOX_LISTS_CTE}, {OCCUPANCY_CTE},
 cap AS (SELECT label AS nap, max(capacity) AS bocas FROM devices WHERE type_id = 3 GROUP BY label),
 inv AS (
@@ -198,8 +197,6 @@ MONTHLY_WORKS_RUN_SQL = BUILD_PORT_LEDGER_SQL
 
 
 def _registry_sql() -> str:
-    from fibreline.plans.sql_parts import BOX_LISTS_CTE, OCCUPANCY_CTE
-
     return f"""WITH {BOX_LISTS_CTE}, {OCCUPANCY_CTE},
 cap AS (SELECT label AS nap, max(capacity) AS bocas FROM devices WHERE type_id = 3 GROUP BY label),
 reg AS (SELECT replace(nap, '.', '') AS nap, CAST(min(task_id) AS VARCHAR) AS card_id FROM labels GROUP BY 1)
@@ -212,8 +209,6 @@ BUILD_OCCUPANCY_REGISTRY_SQL = _registry_sql()
 
 def contract_history_sql(brand: str, run_date) -> str:
     """SQL statement of one brand's contract history run from empty state."""
-    from fibreline.plans.sql_parts import MOVEMENTS_CTE
-
     return f"""WITH {_ledger_ctes()}, {MOVEMENTS_CTE},
 codes AS (
   SELECT DISTINCT codigo_cliente FROM ledger
