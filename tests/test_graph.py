@@ -70,3 +70,19 @@ def test_connected_components_match_union_find(spark):
     e_df = spark.createDataFrame(memberships, "node bigint, link string")
     got = {r["node"]: r["component"] for r in graph.connected_components(n_df, e_df).collect()}
     assert got == components(nodes, memberships)
+
+
+def test_linked_work_groups_on_extracts(spark, sf001, odd):
+    from fibreline.plans import works as works_plans
+    from tests.oracle import duck_rows
+
+    for data_dir in (sf001, odd):
+        _, finished = duck_rows(works_plans.FINISHED_TASKS_SQL, data_dir)
+        _, labels = duck_rows(works_plans.NAP_LABELS_SQL, data_dir)
+        nodes = [r[0] for r in finished]
+        comp = components(nodes, [(int(card), nap) for card, nap in labels])
+        sizes: dict[int, int] = {}
+        for c in comp.values():
+            sizes[c] = sizes.get(c, 0) + 1
+        got = {r["task_id"]: (r["group_id"], r["group_size"]) for r in works_plans.linked_work_groups(spark, data_dir).collect()}
+        assert got == {n: (comp[n], sizes[comp[n]]) for n in nodes}
