@@ -122,9 +122,11 @@ def work_box_lists(finished: DataFrame, props: DataFrame) -> DataFrame:
 
 
 def _items(naps: Column) -> Column:
-    """Box-list items with spaces removed; an empty text gives no item."""
-    compact = F.replace(naps, F.lit(" "), F.lit(""))
-    return F.when(compact != F.lit(""), F.split(compact, ",", -1))
+    """Box-list items split on commas, spaces removed from each; an empty text gives no item."""
+    return F.when(
+        naps != F.lit(""),
+        F.transform(F.split(naps, ",", -1), lambda item: F.replace(item, F.lit(" "), F.lit(""))),
+    )
 
 
 def card_nap_pairs(box_lists: DataFrame, id_col: str = "task_id") -> DataFrame:

@@ -19,8 +19,8 @@ box_lists AS (
   HAVING max(p.value_text) IS NOT NULL
 ),
 items AS (
-  SELECT task_id, unnest(string_split(replace(naps, ' ', ''), ',')) AS nap
-  FROM box_lists WHERE replace(naps, ' ', '') <> ''
+  SELECT task_id, replace(unnest(string_split(naps, ',')), ' ', '') AS nap
+  FROM box_lists WHERE naps <> ''
 ),
 labels AS (SELECT task_id, nap FROM items WHERE nap <> '')"""
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,15 +99,20 @@ class TableStore:
         rows = self._log_rows()
         seq = 1 + max((r["seq"] for r in rows), default=0)
         token = uuid.uuid4().hex[:8]
-        paths = {}
-        for name, df in targets.items():
+        paths = {name: f"{self.root}/{name}/v{seq:06d}-{token}" for name in targets}
+
+        def write(name: str) -> None:
             schema = struct_of(TARGET_SCHEMAS[name])
-            path = f"{self.root}/{name}/v{seq:06d}-{token}"
-            writer = df.select(*schema.fieldNames()).write.mode("errorifexists")
+            writer = targets[name].select(*schema.fieldNames()).write.mode("errorifexists")
             if name in PARTITIONS:
                 writer = writer.partitionBy(*PARTITIONS[name])
-            writer.parquet(path)
-            paths[name] = path
+            writer.parquet(paths[name])
+
+        # The targets of a run are independent Spark jobs; they are written side
+        # by side, and only the commit row below makes them current.
+        with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+            for done in [pool.submit(write, name) for name in targets]:
+                done.result()
         day = None if run_date is None else dt.date.fromisoformat(str(run_date))
         now = dt.datetime.now().replace(microsecond=0)
         commit = self.spark.createDataFrame(

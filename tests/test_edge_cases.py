@@ -70,9 +70,10 @@ def test_budget_is_text_greatest_and_separator_rows_do_not_describe(spark):
 
 
 def test_box_list_items(spark):
-    lists = spark.createDataFrame([(1, "N 1, N.2,,."), (2, "")], "task_id bigint, naps string")
+    lists = spark.createDataFrame([(1, "N 1, N.2,,."), (2, ""), (3, "  ")], "task_id bigint, naps string")
     assert sorted(r["nap"] for r in works.nap_labels(lists).collect()) == [".", "N.2", "N1"]
-    assert sorted(r["nap"] for r in works.card_nap_pairs(lists).collect()) == ["", ".", "N.2", "N1"]
+    pairs = sorted((r["card_id"], r["nap"]) for r in works.card_nap_pairs(lists).collect())
+    assert pairs == [("1", ""), ("1", "."), ("1", "N.2"), ("1", "N1"), ("3", "")]
     assert sorted(r["nap"] for r in works.nap_registry_rows(lists).collect()) == ["", "N1", "N2"]
 
 
