@@ -107,15 +107,30 @@ TOTALS_SCHEMA = (
 )
 
 
-def _distinct_stream_movements(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Landing movements, each movement id once: the state store remembers every id seen."""
-    return read_landing(spark, "movements", paths.landing).dropDuplicates(["movement_id"])
+def _distinct_stream_movements(spark: SparkSession, paths: StreamPaths, dedup_horizon: str | None) -> DataFrame:
+    """Landing movements, each movement id once.
+
+    Without a horizon the state store remembers every id ever seen, so a copy
+    counts nothing however late it lands; its state grows with all history.
+    With a horizon (for example "30 days") ids are remembered until the
+    ``recorded_at`` watermark passes them, which bounds the state when copies
+    are known to land within that time of each other.
+    """
+    landing = read_landing(spark, "movements", paths.landing)
+    if dedup_horizon is None:
+        return landing.dropDuplicates(["movement_id"])
+    timed = landing.withColumn("recorded_ts", F.col("recorded_at").cast("timestamp"))
+    return (
+        timed.withWatermark("recorded_ts", dedup_horizon)
+        .dropDuplicatesWithinWatermark(["movement_id"])
+        .drop("recorded_ts")
+    )
 
 
-def stream_customer_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+def stream_customer_totals(spark: SparkSession, paths: StreamPaths, dedup_horizon: str | None = None) -> DataFrame:
     """Running payments, net billing and balance per customer from landing movements."""
     table = ChangeLogTable(spark, paths.table("customer_totals"), ["customer_id"], TOTALS_SCHEMA)
-    m = _distinct_stream_movements(spark, paths)
+    m = _distinct_stream_movements(spark, paths, dedup_horizon)
     zero = F.lit(0).cast("decimal(38,2)")
     totals = m.groupBy("customer_id").agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "payment", F.col("amount"))), zero).cast("decimal(38,2)").alias("pagado"),
@@ -137,14 +152,14 @@ def stream_customer_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame
 MONTHLY_SCHEMA = "month date, bills bigint, net_billed decimal(38,2), payments bigint, paid decimal(38,2)"
 
 
-def stream_monthly_billing(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+def stream_monthly_billing(spark: SparkSession, paths: StreamPaths, dedup_horizon: str | None = None) -> DataFrame:
     """Monthly bill and payment totals by movement date, late movements included.
 
     No watermark closes a month: a movement recorded months after its date
     still updates its month, whose state is one row.
     """
     table = ChangeLogTable(spark, paths.table("monthly_billing"), ["month"], MONTHLY_SCHEMA)
-    m = _distinct_stream_movements(spark, paths)
+    m = _distinct_stream_movements(spark, paths, dedup_horizon)
     bill, pay = F.col("kind") == "bill", F.col("kind") == "payment"
     zero = F.lit(0).cast("decimal(38,2)")
     monthly = m.groupBy(F.trunc("movement_date", "month").alias("month")).agg(
