@@ -55,6 +55,18 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, sink, output_mode: s
     return query
 
 
+# Micro-batches between compactions of a change log.
+COMPACT_EVERY = 50
+
+
+def _sink(table: ChangeLogTable):
+    """foreachBatch function appending a batch's changed keys to ``table``."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        table.append_and_maybe_compact(df, batch_id, COMPACT_EVERY)
+
+    return write
+
 RATES_SCHEMA = "fecha date, compra decimal(18,4), venta decimal(18,4)"
 QUARANTINE_SCHEMA = "fetched_at timestamp_ntz, payload string"
 
@@ -75,7 +87,7 @@ def stream_fx_rates(spark: SparkSession, paths: StreamPaths) -> DataFrame:
         .agg(F.max(F.struct("fetched_at", "payload", "compra", "venta")).alias("w"))
         .select("fecha", F.col("w.compra").alias("compra"), F.col("w.venta").alias("venta"))
     )
-    run_until_caught_up(latest, paths.checkpoint + "/rates", lambda df, bid: rates.append(df, bid))
+    run_until_caught_up(latest, paths.checkpoint + "/rates", _sink(rates))
     invalid = parsed.filter(~F.col("valid")).select("fetched_at", "payload")
 
     def to_quarantine(df: DataFrame, batch_id: int) -> None:
@@ -98,7 +110,7 @@ def stream_activation_dates(spark: SparkSession, paths: StreamPaths, customers:
         .agg(F.max("logged_at").alias("at"))
         .select("system", "code", F.col("at").cast("date").alias("fecha_alta"))
     )
-    run_until_caught_up(dated, paths.checkpoint, lambda df, bid: table.append(df, bid))
+    run_until_caught_up(dated, paths.checkpoint, _sink(table))
     return table.current()
 
 
@@ -145,7 +157,7 @@ def stream_customer_totals(spark: SparkSession, paths: StreamPaths, dedup_horizo
         (F.col("pagado") - F.col("facturado")).cast("decimal(38,2)").alias("saldo"),
         "last_movement",
     )
-    run_until_caught_up(totals, paths.checkpoint, lambda df, bid: table.append(df, bid))
+    run_until_caught_up(totals, paths.checkpoint, _sink(table))
     return table.current()
 
 
@@ -168,7 +180,7 @@ def stream_monthly_billing(spark: SparkSession, paths: StreamPaths, dedup_horizo
         F.count(F.when(pay, 1)).alias("payments"),
         F.coalesce(F.sum(F.when(pay, F.col("amount"))), zero).cast("decimal(38,2)").alias("paid"),
     )
-    run_until_caught_up(monthly, paths.checkpoint, lambda df, bid: table.append(df, bid))
+    run_until_caught_up(monthly, paths.checkpoint, _sink(table))
     return table.current()
 
 
@@ -189,7 +201,7 @@ def stream_tech_changes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
         F.lit(True).alias("cambio_tecnologia"),
         F.when(F.col("closed") == F.col("n"), F.col("last")).alias("fecha_cambio_tec"),
     )
-    run_until_caught_up(latest, paths.checkpoint, lambda df, bid: table.append(df, bid))
+    run_until_caught_up(latest, paths.checkpoint, _sink(table))
     return table.current()
 
 
@@ -226,7 +238,9 @@ def stream_port_occupancy(spark: SparkSession, paths: StreamPaths, devices: Data
         )
         current = ports.current().join(touched, "device_id", "left_semi")
         fill = network.box_fill(boxes.join(touched, "device_id", "left_semi"), current)
-        box_table.append(fill, batch_id)
+        box_table.append_and_maybe_compact(fill, batch_id, COMPACT_EVERY)
+        if COMPACT_EVERY and batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            ports.compact(batch_id)
 
     if box_table.current().limit(1).isEmpty():
         box_table.append(network.box_fill(boxes, spark.createDataFrame([], PORT_STATE_SCHEMA)), -1)
