@@ -183,3 +183,18 @@ resolved AS (
 SELECT r.task_id, r.root_id, CAST(r.depth AS INTEGER) AS depth,
        CASE WHEN r.root_id IS NOT NULL THEN r.root_id IN (SELECT task_id FROM finished) END AS root_finished
 FROM resolved r"""
+
+
+LINKED_WORK_GROUPS_SQL = f"""WITH RECURSIVE {BOX_LISTS_CTE},
+edges AS (
+  SELECT DISTINCT a.task_id AS x, b.task_id AS y FROM labels a JOIN labels b ON a.nap = b.nap
+  UNION SELECT task_id, task_id FROM finished
+),
+reach(x, y) AS (
+  SELECT x, y FROM edges
+  UNION
+  SELECT r.x, e.y FROM reach r JOIN edges e ON e.x = r.y
+)
+SELECT f.task_id, min(r.y) AS group_id, count(DISTINCT r.y) AS group_size
+FROM finished f JOIN reach r ON r.x = f.task_id
+GROUP BY f.task_id"""

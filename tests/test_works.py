@@ -18,6 +18,7 @@ CASES = [
     (works.property_conflicts, works.PROPERTY_CONFLICTS_SQL),
     (works.budget_by_work_type, works.BUDGET_BY_WORK_TYPE_SQL),
     (works.task_root_ancestor, works.TASK_ROOT_ANCESTOR_SQL),
+    (works.linked_work_groups, works.LINKED_WORK_GROUPS_SQL),
 ]
 
 
