@@ -198,3 +198,17 @@ reach(x, y) AS (
 SELECT f.task_id, min(r.y) AS group_id, count(DISTINCT r.y) AS group_size
 FROM finished f JOIN reach r ON r.x = f.task_id
 GROUP BY f.task_id"""
+
+
+PARSE_TASK_STAGES_SQL = r"""
+WITH s AS (
+  SELECT task_id, parent_id, stage,
+         json_valid(stage) AND json_type(stage) = 'ARRAY' AND json_array_length(stage) >= 2 AS pair
+  FROM tasks
+)
+SELECT task_id,
+       CASE WHEN pair AND json_type(stage, '$[0]') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(json_extract(stage, '$[0]') AS BIGINT) END AS stage_id,
+       CASE WHEN pair THEN json_extract_string(stage, '$[1]') END AS stage_name,
+       parent_id IS NULL AS is_root
+FROM s"""

@@ -8,6 +8,7 @@ from fibreline.plans import works
 from tests.oracle import assert_matches_sql
 
 CASES = [
+    (works.parse_task_stages, works.PARSE_TASK_STAGES_SQL),
     (works.finished_tasks, works.FINISHED_TASKS_SQL),
     (works.card_rows, works.CARD_ROWS_SQL),
     (works.task_descriptions, works.TASK_DESCRIPTIONS_SQL),
