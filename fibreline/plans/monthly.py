@@ -33,9 +33,14 @@ def registered_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_port_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """naps_obras after one works run from empty state."""
+    """naps_obras after a works sync and one ledger run from empty state."""
     store = jobs.new_store(spark, "port-ledger")
-    jobs.run_monthly_works(store, Extracts(spark, data_dir))
+    sources = Extracts(spark, data_dir)
+    synced = jobs.sync_finished_works(store, sources)
+    if not synced:
+        return store.read("naps_obras")
+    ledger = jobs.build_port_ledger(store, sources, synced["card_description"])
+    store.publish({**synced, "naps_obras": ledger}, job="port_ledger")
     return store.read("naps_obras")
 
 
