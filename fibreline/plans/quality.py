@@ -32,27 +32,30 @@ CHECK_SCHEMA = "table_name string, check string, violations bigint"
 
 
 def _metrics(name: str, df: DataFrame) -> DataFrame:
+    """rows, exact_duplicates, null_first and duplicate_first of one table, as long rows.
+
+    Rows, null keys and repeated keys come from one aggregate by the first
+    column (nulls form their own group); exact duplicates from one aggregate
+    by all columns.
+    """
     first = column_names(RAW_SCHEMAS[name])[0]
-    base = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col(first).isNull(), 1)).alias("null_first"),
+    by_key = df.groupBy(first).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("n"))), F.lit(0)).alias("null_first"),
+        F.coalesce(F.sum(F.when(F.col(first).isNotNull(), F.col("n") - 1)), F.lit(0)).alias("duplicate_first"),
     )
     exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("exact_duplicates")
     )
-    repeated = (
-        df.filter(F.col(first).isNotNull())
-        .groupBy(first)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_first"))
-    )
 
     def long(d: DataFrame, check: str) -> DataFrame:
-        return d.select(F.lit(name).alias("table_name"), F.lit(check).alias("check"), F.col(check).cast("bigint").alias("violations"))
+        return d.select(
+            F.lit(name).alias("table_name"), F.lit(check).alias("check"), F.col(check).cast("bigint").alias("violations")
+        )
 
     return reduce(
         DataFrame.unionByName,
-        [long(base, "rows"), long(exact, "exact_duplicates"), long(base, "null_first"), long(repeated, "duplicate_first")],
+        [long(by_key, "rows"), long(exact, "exact_duplicates"), long(by_key, "null_first"), long(by_key, "duplicate_first")],
     )
 
 
