@@ -328,11 +328,16 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str, threshold: float
 
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers with a movement in each month, with exact movement counts."""
+    """Estimated distinct customers with a movement in each month, with exact movement counts.
+
+    A DataSketches HLL sketch with 2^16 buckets per month (relative standard
+    error about 0.4%) merges map-side as a compact binary, so a month costs one
+    sketch per task whatever its number of customers.
+    """
     m = billing.distinct_movements(
         Extracts(spark, data_dir).movements.select("movement_id", "customer_id", "movement_date")
     )
     return m.groupBy(F.trunc("movement_date", "month").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd=0.005).alias("active_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 16)).alias("active_customers"),
         F.count(F.lit(1)).alias("movements"),
     )

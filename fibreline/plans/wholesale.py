@@ -134,15 +134,15 @@ FROM registrations WHERE state = 'INSTALADA' GROUP BY company"""
 def approx_distinct_customers_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per operator on the ports it installed.
 
-    HyperLogLog++ sketches with a 1% standard error merge map-side, so the
-    estimate costs one small state per operator whatever its size.
+    DataSketches HLL sketches (2^14 buckets, about 0.8% standard error) merge
+    map-side, so the estimate costs one small state per operator whatever its size.
     """
     x = Extracts(spark, data_dir)
     regs = wholesale.installed(x.registrations).select("company", F.col("connector_id").alias("port_id"))
     codes = x.ports.select("port_id", clean_code("customer_code").alias("code")).filter(F.col("code").isNotNull())
     pairs = regs.join(codes, "port_id")
     return pairs.groupBy("company").agg(
-        F.approx_count_distinct("code", rsd=0.01).alias("customers"), F.count(F.lit(1)).alias("pairs")
+        F.hll_sketch_estimate(F.hll_sketch_agg("code", 14)).alias("customers"), F.count(F.lit(1)).alias("pairs")
     )
 
 
