@@ -2,10 +2,12 @@
 
 Each job reads the current targets from a ``TableStore``, composes its merges
 as DataFrame transforms and returns the new versions; a run function
-publishes the targets of a run in one commit. Between merge steps the
-intermediate table is checkpointed, so the plan stays short and a lost
-executor recomputes one step. ``sources`` is any object whose attributes are
-the raw extract DataFrames (``Extracts`` reads them from a landing folder).
+publishes the targets of a run in one commit. Where a step reads the table
+of the step before twice (its keys and its rows), that table is checkpointed
+first, so the plan does not double per step and a lost executor recomputes
+one step; a target is otherwise materialised once, by its publish.
+``sources`` is any object whose attributes are the raw extract DataFrames
+(``Extracts`` reads them from a landing folder).
 """
 
 from __future__ import annotations
