@@ -283,3 +283,90 @@ BUILD_CONTRACT_HISTORY_SQL = contract_history_sql(config.BRAND_W, config.PERIOD_
 PENDING_ACTIVATIONS_SQL = f"""WITH {_ledger_ctes()}
 SELECT id, codigo_cliente, CASE WHEN upper(precinto) LIKE '%BWA%' THEN 'B' ELSE 'W' END AS brand
 FROM led0 WHERE fecha_alta IS NULL AND codigo_cliente IS NOT NULL AND precinto IS NOT NULL"""
+
+
+def _brand_ctes(brand: str, run_date, p: str) -> str:
+    """Per-brand CTEs (prefixed ``p``): snapshot rows, technology changes and latest amounts."""
+    return f"""{p}codes AS (
+  SELECT DISTINCT codigo_cliente FROM ledger
+  WHERE codigo_cliente IS NOT NULL AND precinto IS NOT NULL
+    AND (CASE WHEN upper(precinto) LIKE '%BWA%' THEN 'B' ELSE 'W' END) = '{brand}'
+),
+{p}cv AS (SELECT DISTINCT TRY_CAST(codigo_cliente AS BIGINT) AS code FROM {p}codes),
+{p}cu AS (SELECT * FROM customers WHERE system = '{brand}' AND code IN (SELECT code FROM {p}cv)),
+{p}snap AS (
+  SELECT DATE '{run_date}' AS fecha, CAST(cu.code AS VARCHAR) AS codigo_cliente, e.from_date AS inicio_contrato,
+         cu.total_payed AS monto_abonado, cu.total_credit AS monto_facturado, e.cont_estado, e.fin_contrato,
+         k.cus_categoria
+  FROM {p}cu cu LEFT JOIN ends e ON e.customer_id = cu.customer_id LEFT JOIN cats k ON k.customer_id = cu.customer_id
+),
+{p}tech AS (
+  SELECT CAST(customer_code AS VARCHAR) AS codigo_cliente,
+         CASE WHEN count(closed_at) = count(*) THEN max(closed_at) END AS fecha_cambio_tec
+  FROM tickets
+  WHERE category_id = 137 AND state = 'cerrado (resuelto)' AND system = '{brand}'
+    AND customer_code IN (SELECT code FROM {p}cv)
+  GROUP BY customer_code
+),
+{p}starts AS (
+  SELECT DISTINCT TRY_CAST(l.codigo_cliente AS BIGINT) AS code, greatest(l.fecha_alta, s.inicio_contrato) AS fecha_inicio
+  FROM ledger l LEFT JOIN {p}snap s ON s.codigo_cliente = l.codigo_cliente
+  WHERE l.codigo_cliente IS NOT NULL AND l.codigo_cliente <> ''
+),
+{p}amounts AS (
+  SELECT CAST(st.code AS VARCHAR) AS codigo_cliente, st.fecha_inicio,
+         sum(CASE WHEN m.kind = 'payment' THEN m.amount END) AS paid,
+         sum(CASE WHEN m.kind = 'bill' THEN m.s_amount END) AS billed
+  FROM {p}starts st
+  JOIN customers c ON c.system = '{brand}' AND c.code = st.code
+  JOIN signed m ON m.customer_id = c.customer_id AND m.movement_date >= st.fecha_inicio
+  WHERE st.fecha_inicio IS NOT NULL
+  GROUP BY st.code, st.fecha_inicio
+  HAVING count(CASE WHEN m.kind = 'payment' THEN 1 END) > 0 AND count(CASE WHEN m.kind = 'bill' THEN 1 END) > 0
+),
+{p}latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY codigo_cliente ORDER BY fecha_inicio DESC) AS rn FROM {p}amounts) WHERE rn = 1)"""
+
+
+def monthly_billing_sql(run_date) -> str:
+    """SQL statement of brand W's history run, then brand B's, from empty history.
+
+    W's updates see only W's rows; B's technology flags and amounts then also
+    land on W's rows of the same code text.
+    """
+    shared = f"""{_ledger_ctes()}, {MOVEMENTS_CTE},
+ends AS (
+  SELECT k.contract_id, k.customer_id, k.from_date, k.status AS cont_estado,
+         CASE WHEN coalesce(lower(k.status) LIKE '%low%', false) THEN dd.line_end ELSE k.to_date END AS fin_contrato
+  FROM contracts k
+  LEFT JOIN (SELECT contract_id, max(to_date) AS line_end FROM contract_details GROUP BY contract_id) dd
+         ON dd.contract_id = k.contract_id
+),
+cats AS (
+  SELECT DISTINCT customer_id, cat AS cus_categoria
+  FROM (SELECT customer_id, unnest(categories) AS cat FROM customers) WHERE cat IS NOT NULL
+)"""
+    return f"""WITH {shared}, {_brand_ctes('W', run_date, 'w_')}, {_brand_ctes('B', run_date, 'b_')},
+rows AS (
+  SELECT s.*, 'W' AS brand FROM w_snap s UNION ALL SELECT s.*, 'B' FROM b_snap s
+)
+SELECT r.fecha, r.codigo_cliente, r.inicio_contrato,
+       CAST(CASE WHEN ba.codigo_cliente IS NOT NULL THEN ba.paid
+                 WHEN r.brand = 'W' AND wa.codigo_cliente IS NOT NULL THEN wa.paid
+                 ELSE r.monto_abonado END AS DECIMAL(18,2)) AS monto_abonado,
+       CAST(CASE WHEN ba.codigo_cliente IS NOT NULL THEN ba.billed
+                 WHEN r.brand = 'W' AND wa.codigo_cliente IS NOT NULL THEN wa.billed
+                 ELSE r.monto_facturado END AS DECIMAL(18,2)) AS monto_facturado,
+       r.cont_estado, r.fin_contrato, r.cus_categoria,
+       CASE WHEN bt.codigo_cliente IS NOT NULL OR (r.brand = 'W' AND wt.codigo_cliente IS NOT NULL) THEN true END
+         AS cambio_tecnologia,
+       CASE WHEN bt.codigo_cliente IS NOT NULL THEN bt.fecha_cambio_tec
+            WHEN r.brand = 'W' AND wt.codigo_cliente IS NOT NULL THEN wt.fecha_cambio_tec END AS fecha_cambio_tec
+FROM rows r
+LEFT JOIN w_tech wt ON wt.codigo_cliente = r.codigo_cliente
+LEFT JOIN b_tech bt ON bt.codigo_cliente = r.codigo_cliente
+LEFT JOIN w_latest wa ON wa.codigo_cliente = r.codigo_cliente
+LEFT JOIN b_latest ba ON ba.codigo_cliente = r.codigo_cliente"""
+
+
+MONTHLY_BILLING_RUN_SQL = monthly_billing_sql(config.PERIOD_END)

@@ -15,6 +15,7 @@ CASES = [
     (monthly.build_contract_history, monthly.BUILD_CONTRACT_HISTORY_SQL),
     (monthly.load_fx_rates, fx.LOAD_FX_RATES_SQL),
     (wholesale.pending_activations, monthly.PENDING_ACTIVATIONS_SQL),
+    (monthly.monthly_billing_run, monthly.MONTHLY_BILLING_RUN_SQL),
 ]
 
 
