@@ -9,6 +9,7 @@ table, and the counts to a check table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,9 +70,17 @@ def check_extracts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     """Run the checks, write quarantine folders and the check table below ``out_dir``; return the checks."""
     tables = {name: read_extract(spark, data_dir, name) for name in RAW_SCHEMAS}
     parts = [_metrics(name, df) for name, df in tables.items()]
-    for child, (column, parent, key) in REFERENCES.items():
+
+    def quarantine(child: str) -> None:
+        column, parent, key = REFERENCES[child]
         bad = orphans(tables[child], tables[parent], column, key)
         bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{child}")
+
+    # The quarantine writes are independent Spark jobs; they run side by side.
+    with ThreadPoolExecutor(max_workers=len(REFERENCES)) as pool:
+        for done in [pool.submit(quarantine, child) for child in REFERENCES]:
+            done.result()
+    for child in REFERENCES:
         counted = spark.read.parquet(f"{out_dir}/quarantine/{child}").agg(F.count(F.lit(1)).alias("violations"))
         parts.append(
             counted.select(F.lit(child).alias("table_name"), F.lit("orphans").alias("check"), "violations")
