@@ -43,7 +43,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = spark or SparkSession.builder.appName(f"fibreline-{args.command}").getOrCreate()
+    spark = spark or (
+        SparkSession.builder.appName(f"fibreline-{args.command}").config("spark.ui.enabled", "false").getOrCreate()
+    )
     sources = Extracts(spark, args.landing)
     if args.command == "check":
         quality.check_extracts(spark, args.landing, args.out).show(200, truncate=False)
