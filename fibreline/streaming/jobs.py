@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fibreline.functions import is_resolved_tech_change, signed_bill_amount
 from fibreline.operators import fx, network, wholesale
 from fibreline.operators.merge import last_by_key
-from fibreline.sources.schemas import RAW_SCHEMAS
+from fibreline.sources.schemas import RAW_SCHEMAS, column_names
 from fibreline.streaming.changelog import ChangeLogTable
 
 
@@ -230,13 +230,14 @@ def stream_port_occupancy(spark: SparkSession, paths: StreamPaths, devices: Data
         ports.append(changed, batch_id)
         log = ports.log()
         landed = log.filter(F.col("batch_id") == batch_id).select("port_id", "device_id")
-        earlier = last_by_key(log.filter(F.col("batch_id") < batch_id), ["port_id"], ["batch_id"])
-        touched = (
-            landed.select("device_id")
-            .union(earlier.join(landed.select("port_id"), "port_id", "left_semi").select("device_id"))
-            .distinct()
-        )
-        current = ports.current().join(touched, "device_id", "left_semi")
+        before = log.filter(F.col("batch_id") < batch_id).join(landed.select("port_id"), "port_id", "left_semi")
+        earlier = last_by_key(before, ["port_id"], ["batch_id"])
+        touched = landed.select("device_id").union(earlier.select("device_id")).distinct()
+        # A port now on a touched box has its latest record there, so only ports
+        # ever recorded on a touched box need their latest record worked out.
+        candidates = log.join(touched, "device_id", "left_semi").select("port_id").distinct()
+        latest = last_by_key(log.join(candidates, "port_id", "left_semi"), ["port_id"], ["batch_id"])
+        current = latest.join(touched, "device_id", "left_semi").select(*column_names(PORT_STATE_SCHEMA))
         fill = network.box_fill(boxes.join(touched, "device_id", "left_semi"), current)
         box_table.append_and_maybe_compact(fill, batch_id, COMPACT_EVERY)
         if COMPACT_EVERY and batch_id > 0 and batch_id % COMPACT_EVERY == 0:
