@@ -37,3 +37,32 @@ def test_plan_has_no_slow_operators(spark, data_root, name, fn):
     assert "Scan parquet" in plan or "Scan ExistingRDD" in plan
     for op in FORBIDDEN:
         assert op not in plan, f"{name}: {op}"
+
+
+def _formatted(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    return buf.getvalue()
+
+
+def _scans_of(plan: str, table: str) -> list[str]:
+    """The detail blocks of every parquet scan of ``table`` in a formatted plan."""
+    blocks = plan.split("\n\n")
+    return [b for b in blocks if "Scan parquet" in b and f"{table}.parquet" in b]
+
+
+def test_port_detail_prunes_columns_and_pushes_the_box_filter(spark, data_root):
+    plan = _formatted(network.nap_port_detail(spark, os.path.join(data_root, "sf0.001")))
+    devices, ports = _scans_of(plan, "devices"), _scans_of(plan, "ports")
+    assert devices and ports
+    assert all("created_at" not in b for b in devices)
+    assert all("updated_at" not in b for b in ports)
+    assert any("EqualTo(type_id" in b for b in devices)
+
+
+def test_top_billed_reads_only_the_movement_columns_it_sums(spark, data_root):
+    plan = _formatted(billing.top_billed_customers(spark, os.path.join(data_root, "sf0.001")))
+    movements = _scans_of(plan, "movements")
+    assert movements
+    assert all("recorded_at" not in b for b in movements)
