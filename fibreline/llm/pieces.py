@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ _MARK = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = range(1, 7)
 _UNIGRAM, _BPE = 1, 2
 _INFINITE = float("inf")
-#: Words whose paths one Python worker remembers before it starts anew.
-_REMEMBERED = 1_000_000
+#: Words whose paths one Python worker remembers; when half of them are new, it forgets the others.
+_REMEMBERED = 600_000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -105,6 +106,7 @@ class PieceModel:
         self.text_of[self.unknown] = " ⁇ ".encode()
         self._apart: dict[tuple[int, int], bool] = {}
         self._paths: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _keeps_apart(self, left: int, right: int) -> bool:
         """Whether merging the characters of two neighbouring pieces gives back just these two."""
@@ -197,10 +199,12 @@ class PieceModel:
         return path[::-1]
 
     def _word_ids(self, word: str) -> bytes:
-        if len(self._paths) > _REMEMBERED:
-            self._paths.clear()
-        search = self._only_path if self.bpe else self._shortest_path
-        ids = self._paths[word] = np.array(search(word), "<i4").tobytes()
+        ids = self._older.get(word)
+        if ids is None:
+            ids = array("i", self._only_path(word) if self.bpe else self._shortest_path(word)).tobytes()
+        if len(self._paths) >= _REMEMBERED // 2:
+            self._older, self._paths = self._paths, {}
+        self._paths[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
