@@ -17,8 +17,10 @@ length, so a reader can fetch records in a shuffled order without scanning.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,8 +35,11 @@ from fibreline.session import scratch_path
 END_OF_DOCUMENT = 0
 _HEAD, _DATA, _SUM = struct.Struct("<QI"), struct.Struct("<qBB"), struct.Struct("<I")
 #: How byte-level BPE tokenizers split a text before they merge.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_REMEMBERED = 1_000_000
+_WORDS = regex.compile(r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for ASCII texts, by the standard library's faster engine.
+_ASCII_WORDS = re.compile(r" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+#: Words whose ids one Python worker remembers; when it has as many new ones, it forgets the older half.
+_REMEMBERED = 600_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -63,20 +68,26 @@ class TextEncoder:
             and "use_regex=True" in splitter
         )
         self._letters = _byte_letters()
+        self._code = "I" if self.wide else "H"
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _word(self, word: str) -> bytes:
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        letters = word.encode().decode("latin-1").translate(self._letters)
-        ids = self._known[word] = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], self.dtype).tobytes()
+        ids = self._older.get(word)
+        if ids is None:
+            letters = word.encode().decode("latin-1").translate(self._letters)
+            ids = array(self._code, [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
+        if len(self._known) >= _REMEMBERED // 2:
+            self._older, self._known = self._known, {}
+        self._known[word] = ids
         return ids
 
     def __call__(self, text: str) -> bytes:
         if not self.by_word:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        words = _ASCII_WORDS if text.isascii() else _WORDS
         known = self._known.get
-        return b"".join([known(word) or self._word(word) for word in _WORDS.findall(text)])
+        return b"".join([known(word) or self._word(word) for word in words.findall(text)])
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -112,16 +123,13 @@ def unframe(content: memoryview, offset: int) -> tuple[int | None, np.ndarray, i
     return doc_id if known else None, np.frombuffer(data[_DATA.size :], f"<u{width}"), start + length + _SUM.size + 1
 
 
-def write_records(docs: DataFrame, path: str, tokenizer: str, file_bytes: int = 64 << 20) -> None:
+def write_records(docs: DataFrame, path: str, tokenizer: str) -> None:
     """Encode each document's whole text, close it with id 0, and write records below ``path``.
 
     ``tokenizer`` is the text of a ``tokenizers`` file. A null text counts as empty. Documents
-    lie in ascending order of their ids, nulls first, repeated ids by a hash of their texts.
-    Files hold about ``file_bytes`` of text each.
+    lie in ascending order of their ids, nulls first, repeated ids in order of their texts.
+    Each shuffle partition makes a file, so the session's advisory partition size bounds files.
     """
-    docs = docs.select("doc_id", "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    files = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // file_bytes))
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer)
@@ -137,8 +145,8 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, file_bytes: int =
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(framed, pa.binary())], ["record"])
 
-    ordered = docs.withColumn("tie", F.xxhash64("text")).repartitionByRange(int(files), "doc_id", "tie")
-    ordered.sortWithinPartitions("doc_id", "tie").mapInArrow(records, "record binary").select(
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered.mapInArrow(records, "record binary").select(
         F.col("record").cast("string")
     ).write.text(path, lineSep="\n")
 
@@ -176,15 +184,26 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
 
 
-def read_records(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
+def _id_lists(found: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([len(ids) for ids in found])
+    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), np.concatenate(found).astype("<i4"))
+
+
+def _id_checksums(found: list[np.ndarray]) -> pa.Array:
+    return pa.array([zlib.crc32(ids.astype("<u4")) for ids in found], pa.int64())
+
+
+def read_records(spark: SparkSession, path: str, index: DataFrame, checksums: bool = False) -> DataFrame:
     """doc_id, start, n_tokens and ids of the records that ``index`` lists, fetched by their offsets.
 
     Records of one file come in the order of the column ``turn`` of ``index`` if it has one,
-    so a shuffled epoch is an index with a random ``turn``.
+    so a shuffled epoch is an index with a random ``turn``. With ``checksums`` the last column
+    is ids_crc32, the CRC-32 of the ids as little-endian 32-bit numbers, in place of the ids.
     """
     turn = F.col("turn") if "turn" in index.columns else F.col("offset")
     wanted = index.groupBy("file").agg(F.sort_array(F.collect_list(F.struct(turn.alias("turn"), "offset", "start"))).alias("places"))
     files = _files(spark, path).withColumn("file", F.element_at(F.split("path", "/"), -1))
+    last, kind, summed = ("ids_crc32", "bigint", _id_checksums) if checksums else ("ids", "array<int>", _id_lists)
 
     def fetched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,33 +212,19 @@ def read_records(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
                 offsets, starts = places.values.field("offset").to_pylist(), places.values.field("start")
                 for at in range(0, len(offsets), 1000):
                     found = [unframe(view, offset)[:2] for offset in offsets[at : at + 1000]]
-                    sizes = [len(ids) for _, ids in found]
-                    ids = pa.array(np.concatenate([ids for _, ids in found]).astype("<i8"))
                     columns = [
                         pa.array([doc_id for doc_id, _ in found], pa.int64()),
                         starts[at : at + 1000],
-                        pa.array(sizes, pa.int64()),
-                        pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), ids),
+                        pa.array([len(ids) for _, ids in found], pa.int64()),
+                        summed([ids for _, ids in found]),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", last])
 
     return files.join(wanted, "file").select("content", "places").mapInArrow(
-        fetched, "doc_id bigint, start bigint, n_tokens bigint, ids array<bigint>"
+        fetched, f"doc_id bigint, start bigint, n_tokens bigint, {last} {kind}"
     )
 
 
-def with_checksums(records: DataFrame) -> DataFrame:
-    """``records`` with ids_crc32, the CRC-32 of the ids as little-endian 32-bit numbers, in place of the ids."""
-
-    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(np.asarray(ids.values).astype("<u4")) for ids in batch.column("ids")]
-            columns = [*(batch.column(name) for name in ("doc_id", "start", "n_tokens")), pa.array(sums, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return records.mapInArrow(summed, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
-
-
 def token_record_digest(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """doc_id, start, n_tokens, ids_crc32 of every document, written to record files and read back.
 
@@ -232,4 +237,4 @@ def token_record_digest(spark: SparkSession, data_dir: str, tokenizer_path: str
     path = scratch_path(spark, "token-records")
     write_records(spark.read.parquet(f"{data_dir}/documents.parquet"), f"{path}/records", tokenizer)
     build_index(spark, f"{path}/records").write.parquet(f"{path}/index")
-    return with_checksums(read_records(spark, f"{path}/records", spark.read.parquet(f"{path}/index")))
+    return read_records(spark, f"{path}/records", spark.read.parquet(f"{path}/index"), checksums=True)
