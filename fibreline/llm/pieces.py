@@ -28,7 +28,7 @@ _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = range(1, 7)
 _UNIGRAM, _BPE = 1, 2
 _INFINITE = float("inf")
 #: Words whose paths one Python worker remembers; when half of them are new, it forgets the others.
-_REMEMBERED = 600_000
+_REMEMBERED = 900_000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
