@@ -79,7 +79,7 @@ def train(
     return ToxicityModel(np.append(weights, 0).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 6000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 4500) -> ToxicityModel:
     """Model from at most ``max_rows`` documents (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) covers.
 
     Where a document has several labels, the greater counts.
