@@ -28,7 +28,7 @@ _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = range(1, 7)
 _UNIGRAM, _BPE = 1, 2
 _INFINITE = float("inf")
 #: Words whose paths one Python worker remembers; when half of them are new, it forgets the others.
-_REMEMBERED = 900_000
+_REMEMBERED = 400_000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -104,7 +104,7 @@ class PieceModel:
             if kind == _CONTROL:
                 self.text_of[i] = b""
         self.text_of[self.unknown] = " ⁇ ".encode()
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._apart: dict[int, bool] = {}
         self._paths: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -153,9 +153,10 @@ class PieceModel:
                 if end not in dead:
                     if before < 0:
                         break
-                    apart = self._apart.get((before, piece))
+                    pair = before << 24 | piece
+                    apart = self._apart.get(pair)
                     if apart is None:
-                        apart = self._apart[before, piece] = self._keeps_apart(before, piece)
+                        apart = self._apart[pair] = self._keeps_apart(before, piece)
                     if apart:
                         break
                 piece = self.shorter[piece]
