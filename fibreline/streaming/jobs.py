@@ -24,10 +24,11 @@ from fibreline.streaming.changelog import ChangeLogTable
 
 @dataclass
 class StreamPaths:
-    """Where a stream job reads from and keeps its state and output."""
+    """Where a stream job reads from and keeps its state and output, and how many files a micro-batch takes."""
 
     landing: str
     work: str
+    files_per_batch: int = 16
 
     @property
     def checkpoint(self) -> str:
@@ -37,11 +38,11 @@ class StreamPaths:
         return f"{self.work}/tables/{name}"
 
 
-def read_landing(spark: SparkSession, table: str, landing: str, files_per_batch: int = 16) -> DataFrame:
+def read_landing(spark: SparkSession, table: str, paths: StreamPaths) -> DataFrame:
     return (
         spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
+        .option("maxFilesPerTrigger", paths.files_per_batch)
+        .parquet(paths.landing)
     )
 
 
@@ -80,7 +81,7 @@ def stream_fx_rates(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """
     rates = ChangeLogTable(spark, paths.table("dolar_oficial"), ["fecha"], RATES_SCHEMA)
     quarantine_path = paths.table("dolar_oficial_quarantine")
-    parsed = fx.parse_quotes(read_landing(spark, "fx_quotes", paths.landing))
+    parsed = fx.parse_quotes(read_landing(spark, "fx_quotes", paths))
     latest = (
         parsed.filter("valid")
         .groupBy("fecha")
@@ -103,7 +104,7 @@ ACTIVATIONS_SCHEMA = "system string, code bigint, fecha_alta date"
 def stream_activation_dates(spark: SparkSession, paths: StreamPaths, customers: DataFrame) -> DataFrame:
     """Keep each billing code's latest FTTH activation date current from the landing customer log."""
     table = ChangeLogTable(spark, paths.table("activation_dates"), ["system", "code"], ACTIVATIONS_SCHEMA)
-    log = wholesale.activation_log_rows(read_landing(spark, "customer_log", paths.landing))
+    log = wholesale.activation_log_rows(read_landing(spark, "customer_log", paths))
     dated = (
         log.join(customers.select("customer_id", "system", "code"), "customer_id")
         .groupBy("system", "code")
@@ -119,30 +120,19 @@ TOTALS_SCHEMA = (
 )
 
 
-def _distinct_stream_movements(spark: SparkSession, paths: StreamPaths, dedup_horizon: str | None) -> DataFrame:
+def _distinct_stream_movements(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Landing movements, each movement id once.
 
-    Without a horizon the state store remembers every id ever seen, so a copy
-    counts nothing however late it lands; its state grows with all history.
-    With a horizon (for example "30 days") ids are remembered until the
-    ``recorded_at`` watermark passes them, which bounds the state when copies
-    are known to land within that time of each other.
+    The state store remembers every id ever seen, so a copy counts nothing and a
+    movement always counts, however late either lands.
     """
-    landing = read_landing(spark, "movements", paths.landing)
-    if dedup_horizon is None:
-        return landing.dropDuplicates(["movement_id"])
-    timed = landing.withColumn("recorded_ts", F.col("recorded_at").cast("timestamp"))
-    return (
-        timed.withWatermark("recorded_ts", dedup_horizon)
-        .dropDuplicatesWithinWatermark(["movement_id"])
-        .drop("recorded_ts")
-    )
+    return read_landing(spark, "movements", paths).dropDuplicates(["movement_id"])
 
 
-def stream_customer_totals(spark: SparkSession, paths: StreamPaths, dedup_horizon: str | None = None) -> DataFrame:
+def stream_customer_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Running payments, net billing and balance per customer from landing movements."""
     table = ChangeLogTable(spark, paths.table("customer_totals"), ["customer_id"], TOTALS_SCHEMA)
-    m = _distinct_stream_movements(spark, paths, dedup_horizon)
+    m = _distinct_stream_movements(spark, paths)
     zero = F.lit(0).cast("decimal(38,2)")
     totals = m.groupBy("customer_id").agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "payment", F.col("amount"))), zero).cast("decimal(38,2)").alias("pagado"),
@@ -164,14 +154,14 @@ def stream_customer_totals(spark: SparkSession, paths: StreamPaths, dedup_horizo
 MONTHLY_SCHEMA = "month date, bills bigint, net_billed decimal(38,2), payments bigint, paid decimal(38,2)"
 
 
-def stream_monthly_billing(spark: SparkSession, paths: StreamPaths, dedup_horizon: str | None = None) -> DataFrame:
+def stream_monthly_billing(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Monthly bill and payment totals by movement date, late movements included.
 
     No watermark closes a month: a movement recorded months after its date
     still updates its month, whose state is one row.
     """
     table = ChangeLogTable(spark, paths.table("monthly_billing"), ["month"], MONTHLY_SCHEMA)
-    m = _distinct_stream_movements(spark, paths, dedup_horizon)
+    m = _distinct_stream_movements(spark, paths)
     bill, pay = F.col("kind") == "bill", F.col("kind") == "payment"
     zero = F.lit(0).cast("decimal(38,2)")
     monthly = m.groupBy(F.trunc("movement_date", "month").alias("month")).agg(
@@ -190,7 +180,7 @@ TECH_SCHEMA = "system string, codigo_cliente string, cambio_tecnologia boolean,
 def stream_tech_changes(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Each customer's latest resolved technology change, kept current as tickets land."""
     table = ChangeLogTable(spark, paths.table("tech_changes"), ["system", "codigo_cliente"], TECH_SCHEMA)
-    t = read_landing(spark, "tickets", paths.landing).filter(
+    t = read_landing(spark, "tickets", paths).filter(
         is_resolved_tech_change("category_id", "state") & F.col("customer_code").isNotNull()
     )
     latest = t.groupBy("system", "customer_code").agg(
@@ -220,7 +210,7 @@ def stream_port_occupancy(spark: SparkSession, paths: StreamPaths, devices: Data
     """
     ports = ChangeLogTable(spark, paths.table("port_state"), ["port_id"], PORT_STATE_SCHEMA)
     box_table = ChangeLogTable(spark, paths.table("box_fill"), ["device_id"], BOX_SCHEMA)
-    records = read_landing(spark, "ports", paths.landing)
+    records = read_landing(spark, "ports", paths)
     latest = records.groupBy("port_id").agg(F.max(F.struct("updated_at", "device_id", "state")).alias("w")).select(
         "port_id", F.col("w.device_id").alias("device_id"), F.col("w.state").alias("state"), F.col("w.updated_at").alias("updated_at")
     )
