@@ -16,6 +16,7 @@ from fibreline.functions.columns import (
     signed_bill_amount,
     stage_id,
     stage_name,
+    strict_json,
     strip_white_space,
 )
 
@@ -35,5 +36,6 @@ __all__ = [
     "signed_bill_amount",
     "stage_id",
     "stage_name",
+    "strict_json",
     "strip_white_space",
 ]

@@ -79,8 +79,19 @@ def first_of_month(d: str | Column) -> Column:
     return F.trunc(_col(d), "month")
 
 
+def strict_json(text: str | Column) -> Column:
+    """The JSON value that a text consists of, as a variant; null if the text is anything more or less.
+
+    The JSON parser ignores what follows a complete value, so the text is parsed as the only
+    element of an array.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    alone = F.variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(alone, F.variant_get(wrapped, "$[0]", "variant"))
+
+
 def _stage_array(stage: str | Column) -> Column:
-    return F.from_json(_col(stage), "array<string>")
+    return F.when(strict_json(stage).isNotNull(), F.from_json(_col(stage), "array<string>"))
 
 
 def stage_name(stage: str | Column) -> Column:

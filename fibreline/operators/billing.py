@@ -22,9 +22,15 @@ def _zero():
     return F.lit(0).cast("decimal(38,2)")
 
 
-def distinct_movements(movements: DataFrame) -> DataFrame:
-    """Movements with landed copies removed; copies are equal rows sharing a movement id."""
-    return movements.dropDuplicates(["movement_id"])
+_MOVEMENT = ["movement_id", "customer_id", "kind", "bill_type_id", "amount", "movement_date"]
+
+
+def distinct_movements(movements: DataFrame, columns: list[str] = _MOVEMENT) -> DataFrame:
+    """Movements with landed copies removed; copies are equal rows, so equal in any columns.
+
+    ``columns`` must hold the movement id. Filters on the result reach the scan.
+    """
+    return movements.select(*columns).distinct()
 
 
 def _is_payment():

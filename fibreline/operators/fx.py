@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fibreline.functions import first_of_month
+from fibreline.functions import first_of_month, strict_json
 
 RATE_TYPE = "decimal(18,4)"
 _NUMBER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
@@ -30,7 +30,7 @@ def _rate(v: Column, field: str) -> Column:
 
 def parse_quotes(fx_quotes: DataFrame) -> DataFrame:
     """fetched_at, payload, fecha, compra, venta, valid for every landed payload."""
-    v = F.try_parse_json("payload")
+    v = strict_json("payload")
     parsed = fx_quotes.select("fetched_at", "payload", v.alias("v"))
     v = F.col("v")
     fecha_type = F.schema_of_variant(F.variant_get(v, "$.fecha", "variant"))
@@ -54,14 +54,15 @@ def parse_quotes(fx_quotes: DataFrame) -> DataFrame:
     )
 
 
+def latest_quotes(quotes: DataFrame) -> DataFrame:
+    """fecha, fetched_at, payload, compra, venta: per date the quote fetched last, ties to the greatest text."""
+    last = F.max(F.struct("fetched_at", "payload", "compra", "venta")).alias("w")
+    return quotes.groupBy("fecha").agg(last).select("fecha", "w.*")
+
+
 def latest_rates(parsed: DataFrame) -> DataFrame:
-    """fecha, compra, venta: per date the valid payload fetched last, ties to the greatest text."""
-    return (
-        parsed.filter("valid")
-        .groupBy("fecha")
-        .agg(F.max(F.struct("fetched_at", "payload", "compra", "venta")).alias("w"))
-        .select("fecha", F.col("w.compra").alias("compra"), F.col("w.venta").alias("venta"))
-    )
+    """fecha, compra, venta of each date's latest valid quote."""
+    return latest_quotes(parsed.filter("valid")).select("fecha", "compra", "venta")
 
 
 def monthly_average(rates: DataFrame) -> DataFrame:

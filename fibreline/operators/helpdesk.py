@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibreline.functions import first_of_month, is_resolved_tech_change, lower_median, strip_white_space
 
 
+def _whole_hours(span: Column) -> Column:
+    """Whole hours of a time span between local times, free of any time zone."""
+    days, hours, minutes, seconds = (F.extract(F.lit(unit), span) for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return F.floor(days * 24 + hours + (minutes * 60 + seconds) / 3600)
+
+
 def tech_change_monthly(tickets: DataFrame) -> DataFrame:
     """Resolved technology-change tickets per system and month of closing, with median hours open."""
     t = tickets.filter(
@@ -16,10 +22,7 @@ def tech_change_monthly(tickets: DataFrame) -> DataFrame:
         "system",
         first_of_month("closed_at").alias("month"),
         "customer_code",
-        F.floor(
-            (F.unix_micros(F.col("closed_at").cast("timestamp")) - F.unix_micros(F.col("opened_at").cast("timestamp")))
-            / F.lit(3_600_000_000)
-        ).alias("hours"),
+        _whole_hours(F.col("closed_at") - F.col("opened_at")).alias("hours"),
     )
     return t.groupBy("system", "month").agg(
         F.count(F.lit(1)).alias("tickets"),

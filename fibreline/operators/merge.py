@@ -45,11 +45,6 @@ def last_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     return _struct_pick(df, keys, order, greatest=True)
 
 
-def restrict_to_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose ``on`` columns appear in ``keys``: a semi join, never a list through the driver."""
-    return df.join(keys.select(*on).distinct(), list(on), "left_semi")
-
-
 def insert_missing(
     target: DataFrame,
     rows: DataFrame,

@@ -317,7 +317,7 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str, threshold: float
     Counts per customer are exact and combine map-side; only their total goes
     through the driver, as one number.
     """
-    m = billing.distinct_movements(Extracts(spark, data_dir).movements.select("movement_id", "customer_id"))
+    m = billing.distinct_movements(Extracts(spark, data_dir).movements, ["movement_id", "customer_id"])
     counts = cut_lineage(m.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     if total == 0:
@@ -334,9 +334,8 @@ def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataF
     error about 0.4%) merges map-side as a compact binary, so a month costs one
     sketch per task whatever its number of customers.
     """
-    m = billing.distinct_movements(
-        Extracts(spark, data_dir).movements.select("movement_id", "customer_id", "movement_date")
-    )
+    columns = ["movement_id", "customer_id", "movement_date"]
+    m = billing.distinct_movements(Extracts(spark, data_dir).movements, columns)
     return m.groupBy(F.trunc("movement_date", "month").alias("month")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 16)).alias("active_customers"),
         F.count(F.lit(1)).alias("movements"),

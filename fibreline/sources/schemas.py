@@ -55,6 +55,7 @@ CONTRACT_HISTORY = (
     "cambio_tecnologia boolean, fecha_cambio_tec timestamp_ntz"
 )
 FX_RATES = "fecha date, compra decimal(18,4), venta decimal(18,4)"
+FX_QUOTES = "fecha date, fetched_at timestamp_ntz, payload string, compra decimal(18,4), venta decimal(18,4)"
 FX_QUARANTINE = "fetched_at timestamp_ntz, payload string"
 
 TARGET_SCHEMAS: dict[str, str] = {
@@ -64,6 +65,7 @@ TARGET_SCHEMAS: dict[str, str] = {
     "nap_ocupacion_obras": OCCUPANCY_REGISTRY,
     "evolucion_obras": CONTRACT_HISTORY,
     "dolar_oficial": FX_RATES,
+    "dolar_oficial_quotes": FX_QUOTES,
     "dolar_oficial_quarantine": FX_QUARANTINE,
 }
 
