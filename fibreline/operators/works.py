@@ -18,11 +18,6 @@ from fibreline.functions import decimal_text, is_finished_stage, stage_id, stage
 NAPS_LABEL = config.PROPERTY_LABELS["naps"]
 
 
-def task_ids(tasks: DataFrame) -> DataFrame:
-    """card_id: every task id as decimal text."""
-    return tasks.select(decimal_text("task_id").alias("card_id"))
-
-
 def new_works(finished: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Finished works without a stored description: the works a sync still has to register."""
     registered = descriptions.select(F.col("card_id").try_cast("bigint").alias("task_id"))

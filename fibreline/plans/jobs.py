@@ -38,8 +38,8 @@ def _has_rows(df: DataFrame) -> bool:
 def sync_finished_works(store: TableStore, sources, on_step: StepHook = _noop) -> dict[str, DataFrame]:
     """New versions of ``cards`` and ``card_description``; empty when no work is finished.
 
-    Works already described are skipped; new ones get a card (existing cards
-    win) and a description upserted by card id, nulls overwriting.
+    Works that are new get a card (existing cards win). Every finished work,
+    known or new, gets its current description, nulls overwriting.
     """
     finished = works.finished_works(sources.tasks)
     on_step("finished_works")
@@ -48,7 +48,7 @@ def sync_finished_works(store: TableStore, sources, on_step: StepHook = _noop) -
     new = works.new_works(finished, store.read("card_description"))
     cards = merge.insert_missing(store.read("cards"), works.card_rows(new), ["card_id"], order=["card_id"])
     descriptions = merge.upsert(
-        store.read("card_description"), works.describe_tasks(new, sources.task_properties), ["card_id"]
+        store.read("card_description"), works.describe_tasks(finished, sources.task_properties), ["card_id"]
     )
     # Descriptions feed the ledger and the registry, so they are materialised once;
     # cards are only published.
@@ -111,7 +111,7 @@ def build_occupancy_registry(
     """New version of ``nap_ocupacion_obras``: one row per listed label, refreshed from inventory."""
     rows = works.nap_registry_rows(_box_lists_of(descriptions), id_col="card_id").select(
         "card_id", "nap", F.lit(None).cast("bigint").alias("ocupacion"), F.lit(None).cast("int").alias("bocas")
-    )
+    ).filter(F.col("nap") != F.lit(""))
     registry = merge.insert_missing(store.read("nap_ocupacion_obras"), rows, ["nap"], order=["card_id"])
     refresh = network.label_refresh(sources.devices, sources.ports).filter(F.col("nap") != F.lit(""))
     registry = merge.update_by_key(registry, refresh, ["nap"], ["ocupacion", "bocas"])
@@ -194,21 +194,29 @@ def append_snapshot_once(store: TableStore, snapshot: DataFrame, brand: str, run
 
 
 def load_fx_rates(store: TableStore, sources, run_date=None) -> dict[str, DataFrame]:
-    """New versions of ``dolar_oficial`` (upserted by date) and its quarantine of invalid payloads."""
+    """New versions of ``dolar_oficial``, the quotes behind it, and its quarantine of invalid payloads.
+
+    The quotes keep when each rate was fetched, so a quote that lands late
+    never replaces one that was fetched after it.
+    """
     parsed = fx.parse_quotes(sources.fx_quotes)
-    rates = fx.latest_rates(parsed)
+    landed = parsed.filter("valid").select("fecha", "fetched_at", "payload", "compra", "venta")
     if run_date is not None:
-        rates = rates.filter(F.col("fecha") == F.date_sub(F.lit(run_date).cast("date"), 1))
-    table = merge.upsert(store.read("dolar_oficial"), rates, ["fecha"])
+        landed = landed.filter(F.col("fecha") == F.date_sub(F.lit(run_date).cast("date"), 1))
+    quotes = cut_lineage(fx.latest_quotes(store.read("dolar_oficial_quotes").unionByName(landed)))
+    table = merge.upsert(store.read("dolar_oficial"), quotes.select("fecha", "compra", "venta"), ["fecha"])
     bad = parsed.filter(~F.col("valid")).select("fetched_at", "payload")
     quarantine = store.read("dolar_oficial_quarantine").unionByName(bad).distinct()
-    return {"dolar_oficial": table, "dolar_oficial_quarantine": quarantine}
+    return {"dolar_oficial": table, "dolar_oficial_quotes": quotes, "dolar_oficial_quarantine": quarantine}
 
 
 def run_monthly_works(
     store: TableStore, sources, dry_run: bool = False, on_step: StepHook = _noop, run_date=None
 ) -> dict[str, DataFrame]:
-    """Sync works, then the port ledger, then the registry; publish all four targets together.
+    """Sync works, then the port ledger, then the registry; publish the run's targets together.
+
+    A month without a finished work leaves cards and descriptions alone and
+    still refreshes the ledger and the registry of the works described so far.
 
     With ``dry_run`` the same tables are computed and returned, and nothing is
     written. With a ``run_date`` the run is recorded, and a run date already
@@ -217,10 +225,9 @@ def run_monthly_works(
     if run_date is not None and store.published("monthly_works", None, run_date):
         return {name: store.read(name) for name in ("cards", "card_description", "naps_obras", "nap_ocupacion_obras")}
     synced = sync_finished_works(store, sources, on_step)
-    if not synced:
-        return {}
-    ledger = build_port_ledger(store, sources, synced["card_description"], on_step)
-    registry = build_occupancy_registry(store, sources, synced["card_description"], on_step)
+    descriptions = synced["card_description"] if synced else store.read("card_description")
+    ledger = build_port_ledger(store, sources, descriptions, on_step)
+    registry = build_occupancy_registry(store, sources, descriptions, on_step)
     targets = {**synced, "naps_obras": ledger, "nap_ocupacion_obras": registry}
     if not dry_run:
         store.publish(targets, job="monthly_works", run_date=run_date)

@@ -204,7 +204,8 @@ MONTHLY_WORKS_RUN_SQL = BUILD_PORT_LEDGER_SQL
 def _registry_sql() -> str:
     return f"""WITH {BOX_LISTS_CTE}, {OCCUPANCY_CTE},
 cap AS (SELECT label AS nap, max(capacity) AS bocas FROM devices WHERE type_id = 3 GROUP BY label),
-reg AS (SELECT replace(nap, '.', '') AS nap, CAST(min(task_id) AS VARCHAR) AS card_id FROM labels GROUP BY 1)
+reg AS (SELECT replace(nap, '.', '') AS nap, CAST(min(task_id) AS VARCHAR) AS card_id FROM labels
+        WHERE replace(nap, '.', '') <> '' GROUP BY 1)
 SELECT r.card_id, r.nap, CASE WHEN c.nap IS NOT NULL THEN coalesce(o.ocupacion, 0) END AS ocupacion, c.bocas
 FROM reg r LEFT JOIN cap c ON c.nap = r.nap LEFT JOIN label_occ o ON o.nap = r.nap"""
 

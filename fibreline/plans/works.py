@@ -40,28 +40,6 @@ def task_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return works.describe_tasks(x.tasks, x.task_properties)
 
 
-_DESCRIPTION_SELECT = r"""
-SELECT CAST(t.task_id AS VARCHAR) AS card_id, t.name AS nombre_obra,
-  max(CASE WHEN p.label = 'Tipo de obra' THEN coalesce(p.selection_label, p.value_text) END) AS tipo_obra,
-  max(CASE WHEN p.label = 'Coordenadas' THEN p.value_text END) AS geo,
-  CAST(NULL AS VARCHAR) AS cantidad,
-  max(CASE WHEN p.label = 'Permisos OK' THEN CASE WHEN p.value_boolean THEN '1' WHEN NOT p.value_boolean THEN '0' END END) AS posteo,
-  max(CASE WHEN p.label = 'Fecha solicitud cotización' THEN strftime(p.value_date, '%Y-%m-%d') END) AS fecha_presupuesto,
-  max(CASE WHEN p.label = 'Cotización OBRA USD:' THEN CAST(p.value_number AS VARCHAR) END) AS valor_presupuesto,
-  max(CASE WHEN p.label = 'Nomenclatura NAPs' THEN p.value_text END) AS naps,
-  CAST(NULL AS VARCHAR) AS solicitado_por
-FROM {tasks} t JOIN task_properties p ON p.task_id = t.task_id
-WHERE p.type IS NOT NULL AND p.type <> 'separator'
-GROUP BY t.task_id, t.name"""
-
-TASK_DESCRIPTIONS_SQL = _DESCRIPTION_SELECT.format(tasks="tasks")
-
-FINISHED_DESCRIPTIONS_SQL = f"WITH {FINISHED_CTE} " + _DESCRIPTION_SELECT.format(tasks="finished")
-
-
-REGISTERED_CARDS_SQL = f"SELECT DISTINCT card_id FROM ({FINISHED_DESCRIPTIONS_SQL})"
-
-
 def finished_tasks_without_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished works lacking any usable property: they count as new on every run."""
     x = Extracts(spark, data_dir)
@@ -127,14 +105,6 @@ def budget_by_work_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return works.budget_by_work_type(works.describe_tasks(works.finished_works(x.tasks), x.task_properties))
 
 
-BUDGET_BY_WORK_TYPE_SQL = f"""WITH d AS ({FINISHED_DESCRIPTIONS_SQL})
-SELECT tipo_obra, count(*) AS works, count(valor_presupuesto) AS budgeted,
-       CAST(sum(CAST(valor_presupuesto AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS total_usd,
-       CASE WHEN count(valor_presupuesto) > 0
-            THEN CAST(sum(CAST(valor_presupuesto AS DECIMAL(38,2))) AS DOUBLE) / count(valor_presupuesto) END AS avg_usd
-FROM d GROUP BY tipo_obra"""
-
-
 def task_root_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's top-level work, the depth below it, and whether that work is finished."""
     tasks = Extracts(spark, data_dir).tasks

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from fibreline.plans import fx, jobs, monthly, wholesale, works
+from fibreline.plans import fx, jobs, monthly, wholesale
 from fibreline.sources.extracts import Extracts
 from tests.oracle import assert_matches_sql, normalise
 
 CASES = [
-    (monthly.sync_finished_works, works.FINISHED_DESCRIPTIONS_SQL),
     (monthly.build_port_ledger, monthly.BUILD_PORT_LEDGER_SQL),
     (monthly.build_occupancy_registry, monthly.BUILD_OCCUPANCY_REGISTRY_SQL),
     (monthly.build_contract_history, monthly.BUILD_CONTRACT_HISTORY_SQL),
@@ -50,3 +49,43 @@ def test_dry_run_writes_nothing(spark, sf001):
     preview = monthly.preview_changes_of(store, targets)
     assert preview.filter("action <> 'insert'").count() == 0
     assert store.current() == {}
+
+
+def _month(spark, box_list, finished=True):
+    """Made-up extracts with one work, its box list, and two boxes with a port each."""
+    from fibreline.sources.extracts import ExtractFrames
+    from fibreline.sources.schemas import RAW_SCHEMAS
+
+    stage = '[3, "Obras finalizadas"]' if finished else "false"
+    rows = {
+        "tasks": [(1, "Work", None, stage, None)],
+        "task_properties": [(1, "Nomenclatura NAPs", "text", None, box_list, None, None, None)],
+        "devices": [(1, "A", 3, 8, None), (2, "B", 3, 8, None)],
+        "ports": [(10, 1, 1, "OCUPADO", None, None, None), (20, 2, 1, "OCUPADO" if finished else "LIBRE", None, None, None)],
+    }
+    return ExtractFrames(**{name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in RAW_SCHEMAS.items()})
+
+
+def test_each_month_refreshes_described_works(spark):
+    store = jobs.new_store(spark, "months")
+    jobs.run_monthly_works(store, _month(spark, "A,."))
+    assert [r["nap"] for r in store.read("nap_ocupacion_obras").collect()] == ["A"]
+    jobs.run_monthly_works(store, _month(spark, "A,B"))
+    assert store.read("card_description").first()["naps"] == "A,B"
+    assert {r["id"]: r["ocupacion"] for r in store.read("naps_obras").collect()} == {"10": 1, "20": 1}
+    jobs.run_monthly_works(store, _month(spark, "A", finished=False))
+    assert store.read("card_description").first()["naps"] == "A,B"
+    assert {r["id"]: r["ocupacion"] for r in store.read("naps_obras").collect()} == {"10": 1, "20": 0}
+
+
+def test_a_quote_that_lands_late_does_not_replace_a_newer_one(spark):
+    import datetime as dt
+    from types import SimpleNamespace
+
+    store = jobs.new_store(spark, "rates")
+    for day, rate in ((9, "2.5"), (3, "1.5")):
+        payload = f'{{"fecha": "2024-01-02", "compra": 1, "venta": {rate}}}'
+        rows = [(dt.datetime(2024, 1, day), payload), (dt.datetime(2024, 1, 20), payload.replace(rate, "9") + " x")]
+        quotes = spark.createDataFrame(rows, "fetched_at timestamp_ntz, payload string")
+        store.publish(jobs.load_fx_rates(store, SimpleNamespace(fx_quotes=quotes)), job="load_fx_rates", run_date=None)
+    assert [float(r["venta"]) for r in store.read("dolar_oficial").collect()] == [2.5]
