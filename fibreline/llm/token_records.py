@@ -21,7 +21,7 @@ import re
 import struct
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +38,21 @@ _HEAD, _DATA, _SUM = struct.Struct("<QI"), struct.Struct("<qBB"), struct.Struct(
 _WORDS = regex.compile(r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: The same for ASCII texts, by the standard library's faster engine.
 _ASCII_WORDS = re.compile(r" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
-#: Words whose ids one Python worker remembers; when it has as many new ones, it forgets the older half.
+#: Words whose ids one Python worker remembers; when half of them are new, it forgets the others.
 _REMEMBERED = 600_000
 
 
+class _Remembered(dict):
+    """Ids by word; those of a new word are worked out and kept."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.find(word)
+        return ids
+
+
 def _byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -61,6 +72,7 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
         self.dtype = "<u4" if self.wide else "<u2"
+        self._model = self.tokenizer.model
         splitter = str(self.tokenizer.pre_tokenizer)
         self.by_word = (
             self.tokenizer.normalizer is None
@@ -69,25 +81,23 @@ class TextEncoder:
         )
         self._letters = _byte_letters()
         self._code = "I" if self.wide else "H"
-        self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._known = _Remembered(self._merge)
 
-    def _word(self, word: str) -> bytes:
+    def _merge(self, word: str) -> bytes:
         ids = self._older.get(word)
         if ids is None:
             letters = word.encode().decode("latin-1").translate(self._letters)
-            ids = array(self._code, [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
-        if len(self._known) >= _REMEMBERED // 2:
-            self._older, self._known = self._known, {}
-        self._known[word] = ids
+            ids = array(self._code, [token.id for token in self._model.tokenize(letters)]).tobytes()
         return ids
 
     def __call__(self, text: str) -> bytes:
         if not self.by_word:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        if len(self._known) >= _REMEMBERED // 2:
+            self._older, self._known = self._known, _Remembered(self._merge)
         words = _ASCII_WORDS if text.isascii() else _WORDS
-        known = self._known.get
-        return b"".join([known(word) or self._word(word) for word in words.findall(text)])
+        return b"".join(map(self._known.__getitem__, words.findall(text)))
 
 
 _encoders: dict[str, TextEncoder] = {}
