@@ -55,9 +55,11 @@ def labelled_frequencies(
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "buckets", "shares", "label"])
 
     schema = f"doc_id bigint, buckets array<int>, shares array<float>, label {kind}"
-    table = texts.mapInArrow(features, schema).toArrow().sort_by("doc_id")
+    table = texts.mapInArrow(features, schema).toArrow()
     rows = [
         (np.asarray(b.values), np.asarray(s.values))
         for b, s in zip(table.column("buckets"), table.column("shares"), strict=True)
     ]
-    return rows, table.column("label").to_pylist()
+    order = np.argsort(table.column("doc_id").to_numpy())
+    labels = table.column("label").to_pylist()
+    return [rows[i] for i in order], [labels[i] for i in order]
