@@ -247,3 +247,31 @@ def top_billed_customers(movements: DataFrame, customers: DataFrame, start, end,
     return ranked.join(systems, "customer_id", "left").select(
         F.col("rank").cast("int").alias("rank"), "customer_id", "system", "facturado"
     )
+
+
+def receivables_aging(movements: DataFrame, as_of) -> DataFrame:
+    """What each customer still owes at ``as_of``, by the age of the open bills.
+
+    Payments and credit notes settle the oldest charges first. Charges of one day age alike, so
+    they are added up before the running sum, and a customer has one row per day at most there.
+    """
+    end = F.lit(as_of).cast("date")
+    signed = F.when(_is_payment(), -F.col("amount")).otherwise(signed_bill_amount("amount", "bill_type_id"))
+    days = distinct_movements(movements).filter(F.col("movement_date") <= end).groupBy("customer_id", "movement_date").agg(
+        F.coalesce(F.sum(F.when(signed > 0, signed)), _zero()).alias("charged"),
+        F.coalesce(F.sum(F.when(signed < 0, -signed)), _zero()).alias("credited"),
+    )
+    whole = Window.partitionBy("customer_id")
+    running = whole.orderBy("movement_date").rowsBetween(Window.unboundedPreceding, 0)
+    left = F.sum("charged").over(running) - F.sum("credited").over(whole)
+    open_days = days.withColumn("left", left).withColumn("open", F.greatest(_zero(), F.least("charged", "left")))
+    age = F.datediff(end, "movement_date")
+    due = lambda low, high: F.coalesce(F.sum(F.when(age.between(low, high), F.col("open"))), _zero()).cast("decimal(38,2)")
+    return open_days.groupBy("customer_id").agg(
+        due(0, 30).alias("due_30"),
+        due(31, 60).alias("due_60"),
+        due(61, 90).alias("due_90"),
+        due(91, 1 << 30).alias("due_older"),
+        F.greatest(_zero(), F.sum("credited") - F.sum("charged")).cast("decimal(38,2)").alias("unapplied"),
+        F.min(F.when(F.col("open") > 0, F.col("movement_date"))).alias("oldest_open"),
+    )

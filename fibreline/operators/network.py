@@ -211,3 +211,30 @@ def work_fill_summary(box_lists_labels: DataFrame, devices: DataFrame, ports: Da
         "busy_ports",
         F.when(F.col("ports") > 0, F.col("busy_ports").cast("double") / F.col("ports")).alias("fill_ratio"),
     )
+
+
+def unknown_box_labels(labels: DataFrame, devices: DataFrame, ports: DataFrame) -> DataFrame:
+    """Labels in ``labels`` (card_id, nap) that no access box has, with the label probably meant.
+
+    Labels are alike if they are equal without spaces, dots and case. ``missing_ports`` counts the
+    ports of the suggested label that no listed label covers.
+    """
+    alike = lambda name: F.upper(F.regexp_replace(name, "[ .]", ""))
+    listed = labels.groupBy("nap").agg(F.countDistinct("card_id").alias("works"))
+    box = boxes(devices).filter(F.col("label").isNotNull())
+    known = box.select(F.col("label").alias("nap")).distinct()
+    suggestions = known.groupBy(alike("nap").alias("form")).agg(F.count("*").alias("candidates"), F.min("nap").alias("suggested"))
+    uncovered = (
+        ports.join(box.select("device_id", F.col("label").alias("suggested")), "device_id")
+        .groupBy("suggested")
+        .agg(F.count("*").alias("missing_ports"))
+        .join(listed.select(F.col("nap").alias("suggested")), "suggested", "left_anti")
+    )
+    unknown = listed.join(known, "nap", "left_anti").withColumn("form", F.when(alike("nap") != "", alike("nap")))
+    return unknown.join(suggestions, "form", "left").join(uncovered, "suggested", "left").select(
+        "nap",
+        "works",
+        F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        "suggested",
+        F.coalesce("missing_ports", F.lit(0)).alias("missing_ports"),
+    )

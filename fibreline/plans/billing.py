@@ -340,3 +340,31 @@ def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataF
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 16)).alias("active_customers"),
         F.count(F.lit(1)).alias("movements"),
     )
+
+
+def receivables_aging(spark: SparkSession, data_dir: str, as_of=config.PERIOD_END) -> DataFrame:
+    """Open debts per customer and age, after payments and credit notes settled the oldest bills."""
+    return billing.receivables_aging(Extracts(spark, data_dir).movements, as_of)
+
+
+RECEIVABLES_AGING_SQL = f"""WITH {MOVEMENTS_CTE},
+m AS (
+  SELECT customer_id, movement_id, movement_date, CASE WHEN kind = 'payment' THEN -amount ELSE s_amount END AS a
+  FROM signed WHERE movement_date <= DATE '{config.PERIOD_END}'
+),
+paid AS (SELECT customer_id, coalesce(-sum(a) FILTER (a < 0), 0) AS credit, sum(a) AS balance FROM m GROUP BY customer_id),
+charge AS (
+  SELECT customer_id, movement_date, a, DATE '{config.PERIOD_END}' - movement_date AS age,
+         sum(a) OVER (PARTITION BY customer_id ORDER BY movement_date, movement_id) AS upto
+  FROM m WHERE a > 0
+),
+rest AS (SELECT c.*, greatest(0, least(a, upto - credit)) AS open FROM charge c JOIN paid USING (customer_id))
+SELECT p.customer_id,
+       CAST(coalesce(sum(open) FILTER (age <= 30), 0) AS DECIMAL(38,2)) AS due_30,
+       CAST(coalesce(sum(open) FILTER (age BETWEEN 31 AND 60), 0) AS DECIMAL(38,2)) AS due_60,
+       CAST(coalesce(sum(open) FILTER (age BETWEEN 61 AND 90), 0) AS DECIMAL(38,2)) AS due_90,
+       CAST(coalesce(sum(open) FILTER (age > 90), 0) AS DECIMAL(38,2)) AS due_older,
+       CAST(greatest(0, -p.balance) AS DECIMAL(38,2)) AS unapplied,
+       min(movement_date) FILTER (open > 0) AS oldest_open
+FROM paid p LEFT JOIN rest r ON r.customer_id = p.customer_id
+GROUP BY p.customer_id, p.balance"""

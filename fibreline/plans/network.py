@@ -208,3 +208,25 @@ def sample_ports_for_audit(spark: SparkSession, data_dir: str, seed: int = 17, f
     return ports.filter(u < F.lit(fraction)).select("port_id", "device_id", "state", stratum.alias("stratum"))
 
 
+
+
+def unknown_box_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box labels of finished works that the inventory doesn't know, to be corrected in the works' box lists."""
+    x = Extracts(spark, data_dir)
+    box_lists = works.work_box_lists(works.finished_works(x.tasks), x.task_properties)
+    return network.unknown_box_labels(works.nap_labels(box_lists), x.devices, x.ports)
+
+
+UNKNOWN_BOX_LABELS_SQL = f"""WITH {BOX_LISTS_CTE},
+box AS (SELECT device_id, label, upper(replace(replace(label, ' ', ''), '.', '')) AS form FROM devices WHERE type_id = 3),
+unknown AS (
+  SELECT nap, count(DISTINCT task_id) AS works, upper(replace(nap, '.', '')) AS form
+  FROM labels WHERE nap NOT IN (SELECT label FROM box WHERE label IS NOT NULL) GROUP BY nap
+),
+meant AS (
+  SELECT u.nap, u.works, count(DISTINCT b.label) AS candidates, min(b.label) AS suggested
+  FROM unknown u LEFT JOIN box b ON b.form = u.form AND u.form <> '' GROUP BY u.nap, u.works
+)
+SELECT m.*, CASE WHEN suggested IN (SELECT nap FROM labels) THEN 0
+                 ELSE (SELECT count(*) FROM ports p JOIN box b ON b.device_id = p.device_id WHERE b.label = m.suggested) END AS missing_ports
+FROM meant m"""

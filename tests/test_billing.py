@@ -10,6 +10,7 @@ from fibreline.plans import billing, helpdesk, wholesale
 from tests.oracle import assert_matches_sql, duck_rows
 
 CASES = [
+    (billing.receivables_aging, billing.RECEIVABLES_AGING_SQL),
     (billing.contract_end_dates, billing.CONTRACT_END_DATES_SQL),
     (billing.customer_categories, billing.CUSTOMER_CATEGORIES_SQL),
     (billing.contract_snapshot, billing.CONTRACT_SNAPSHOT_SQL),

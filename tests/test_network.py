@@ -8,6 +8,7 @@ from fibreline.plans import network, wholesale
 from tests.oracle import assert_matches_sql, duck_rows
 
 CASES = [
+    (network.unknown_box_labels, network.UNKNOWN_BOX_LABELS_SQL),
     (network.nap_occupancy, network.NAP_OCCUPANCY_SQL),
     (network.nap_port_detail, network.NAP_PORT_DETAIL_SQL),
     (network.port_inventory_rows, network.PORT_INVENTORY_ROWS_SQL),
