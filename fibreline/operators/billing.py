@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fibreline import config
-from fibreline.functions import decimal_text, is_resolved_tech_change, signed_bill_amount
-
+from fibreline.functions import brand_of_seal, code_value, decimal_text, is_resolved_tech_change, signed_bill_amount
 
 
 def _zero():
@@ -275,3 +274,60 @@ def receivables_aging(movements: DataFrame, as_of) -> DataFrame:
         F.greatest(_zero(), F.sum("credited") - F.sum("charged")).cast("decimal(38,2)").alias("unapplied"),
         F.min(F.when(F.col("open") > 0, F.col("movement_date"))).alias("oldest_open"),
     )
+
+
+def work_payback(budgets: DataFrame, ledger: DataFrame, customers: DataFrame, movements: DataFrame, rates: DataFrame) -> DataFrame:
+    """card_id, budget_usd, ports, collected_usd, payback_date: when a work's customers had paid its budget.
+
+    ``budgets`` has card_id and budget_usd, ``rates`` day and venta. A payment is shared equally by
+    all ledger ports that its customer had on that day. Payments are first added up per billing
+    code and day, and ports per code, work and dates, so what meets in the join is at most a row
+    per day for each work a customer is connected through.
+    """
+    billed = ["system", "code"]
+    spans = (
+        ledger.select(
+            brand_of_seal("precinto").alias("system"), code_value("codigo_cliente").alias("code"), "card_id", "fecha_alta", "fecha_baja"
+        )
+        .filter("system is not null and code is not null and fecha_alta is not null")
+        .groupBy(*billed, "card_id", "fecha_alta", "fecha_baja")
+        .agg(F.count("*").alias("ports"))
+    )
+    per_customer = (
+        distinct_movements(movements, ["movement_id", "customer_id", "kind", "amount", "movement_date"])
+        .filter(_is_payment())
+        .groupBy("customer_id", F.col("movement_date").alias("day"))
+        .agg(F.sum("amount").alias("paid"))
+    )
+    paid = (
+        per_customer.join(customers.select("customer_id", *billed), "customer_id")
+        .groupBy(*billed, "day")
+        .agg(F.sum("paid").alias("paid"))
+        .join(rates.filter("venta is not null"), "day")
+        .select(*billed, "day", (F.col("paid").cast("double") / F.col("venta").cast("double")).alias("usd"))
+    )
+    active = (F.col("day") >= F.col("fecha_alta")) & (F.col("fecha_baja").isNull() | (F.col("day") < F.col("fecha_baja")))
+    shares = (
+        paid.join(spans, billed)
+        .filter(active)
+        .groupBy(*billed, "day", "card_id")
+        .agg(F.first("usd").alias("usd"), F.sum("ports").alias("ports"))
+        .withColumn("usd", F.col("usd") * F.col("ports") / F.sum("ports").over(Window.partitionBy(*billed, "day")))
+    )
+    by_day = Window.partitionBy("card_id").orderBy("day")
+    collected = (
+        shares.groupBy("card_id", "day")
+        .agg(F.sum("usd").alias("usd"))
+        .withColumn("so_far", F.sum("usd").over(by_day))
+        .join(budgets, "card_id")
+        .groupBy("card_id")
+        .agg(F.sum("usd").alias("collected_usd"), F.min(F.when(F.col("so_far") >= F.col("budget_usd"), F.col("day"))).alias("payback_date"))
+    )
+    ports = ledger.groupBy("card_id").agg(F.count("*").alias("ports"))
+    return budgets.join(ports, "card_id", "left").join(collected, "card_id", "left").select(
+        "card_id",
+        "budget_usd",
+        F.coalesce("ports", F.lit(0)).alias("ports"),
+        F.coalesce("collected_usd", F.lit(0.0)).alias("collected_usd"),
+        "payback_date",
+    )

@@ -210,3 +210,39 @@ def operator_port_share(registrations: DataFrame, period_end) -> DataFrame:
     return per_company.select(
         "company", "installed", "connectors", "active", (F.col("installed") / total).alias("share")
     )
+
+
+def port_days(registrations: DataFrame, period_end) -> DataFrame:
+    """month, company, connectors, port_days, disputed_days: how long each operator held ports.
+
+    A registration holds its connector from ``date_from`` to the day before ``date_cancel``, and to
+    ``period_end`` at most. The days of a month are the bits of a number, so overlapping
+    registrations unite in a map-side aggregate and no row per day is ever made. A day is disputed
+    when another company holds the connector too.
+    """
+    last = F.least(F.date_sub("date_cancel", 1), F.lit(period_end).cast("date"))
+    held = installed(registrations).filter(F.col("connector_id").isNotNull() & (F.col("date_from") <= last))
+    months = held.select(
+        "company",
+        "connector_id",
+        "date_from",
+        last.alias("last"),
+        F.explode(F.sequence(first_of_month("date_from"), first_of_month(last), F.expr("interval 1 month"))).alias("month"),
+    )
+    from_day = F.dayofmonth(F.greatest("date_from", "month"))
+    to_day = F.dayofmonth(F.least("last", F.last_day("month")))
+    days = months.withColumns({"from_day": from_day, "to_day": to_day}).select(
+        "company", "connector_id", "month", F.expr("shiftleft(1L, to_day) - shiftleft(1L, from_day - 1)").alias("days")
+    )
+    per_port = days.groupBy("month", "connector_id", "company").agg(F.bit_or("days").alias("days"))
+    port = Window.partitionBy("month", "connector_id")
+    others = [
+        F.coalesce(F.bit_or("days").over(port.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        for order in (F.asc("company"), F.desc("company"))
+    ]
+    disputed = F.col("days").bitwiseAND(others[0].bitwiseOR(others[1]))
+    return per_port.withColumn("disputed", disputed).groupBy("month", "company").agg(
+        F.count("*").alias("connectors"),
+        F.sum(F.bit_count("days")).alias("port_days"),
+        F.sum(F.bit_count("disputed")).alias("disputed_days"),
+    )

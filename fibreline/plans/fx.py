@@ -24,7 +24,7 @@ def rate_series(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
     return rates
 
 
-_RATES_CTE = r"""
+RATES_CTE = r"""
 parsed AS (
   SELECT fetched_at, payload, TRY_CAST(payload AS JSON) AS j FROM fx_quotes
 ),
@@ -52,9 +52,9 @@ rates AS (
     FROM quotes WHERE valid) WHERE rn = 1
 )"""
 
-PARSE_FX_QUOTES_SQL = f"WITH {_RATES_CTE} SELECT fetched_at, fecha, compra, venta, valid FROM quotes"
+PARSE_FX_QUOTES_SQL = f"WITH {RATES_CTE} SELECT fetched_at, fecha, compra, venta, valid FROM quotes"
 
-LOAD_FX_RATES_SQL = f"WITH {_RATES_CTE} SELECT fecha, compra, venta FROM rates"
+LOAD_FX_RATES_SQL = f"WITH {RATES_CTE} SELECT fecha, compra, venta FROM rates"
 
 
 def fx_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def fx_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.monthly_average(rate_series(spark, data_dir))
 
 
-FX_MONTHLY_AVERAGE_SQL = f"""WITH {_RATES_CTE}
+FX_MONTHLY_AVERAGE_SQL = f"""WITH {RATES_CTE}
 SELECT date_trunc('month', fecha)::DATE AS month, count(*) AS quoted_days,
        avg(CAST(compra AS DOUBLE)) AS avg_compra, avg(CAST(venta AS DOUBLE)) AS avg_venta,
        min(venta) AS min_venta, max(venta) AS max_venta
@@ -74,7 +74,7 @@ def fx_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.series_gaps(rate_series(spark, data_dir))
 
 
-FX_SERIES_GAPS_SQL = f"""WITH {_RATES_CTE},
+FX_SERIES_GAPS_SQL = f"""WITH {RATES_CTE},
 days AS (
   SELECT CAST(d AS DATE) AS day
   FROM (SELECT min(fecha) AS lo, max(fecha) AS hi FROM rates) b, range(b.lo, b.hi, INTERVAL 1 DAY) t(d)
@@ -92,7 +92,7 @@ def fx_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.trend_fit(rate_series(spark, data_dir), config.FX_TREND_ORIGIN)
 
 
-FX_TREND_FIT_SQL = f"""WITH {_RATES_CTE},
+FX_TREND_FIT_SQL = f"""WITH {RATES_CTE},
 pts AS (SELECT CAST(fecha - DATE '2019-01-01' AS DOUBLE) AS x, ln(CAST(venta AS DOUBLE)) AS y FROM rates WHERE venta > 0)
 SELECT count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, regr_r2(y, x) AS r2,
        exp(regr_slope(y, x)) - 1 AS daily_growth
@@ -123,7 +123,7 @@ def billing_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-BILLING_IN_USD_SQL = f"""WITH {_RATES_CTE},
+BILLING_IN_USD_SQL = f"""WITH {RATES_CTE},
 mv AS (SELECT DISTINCT movement_id, customer_id, kind, bill_type_id, amount, movement_date FROM movements),
 bills AS (
   SELECT m.movement_date, c.system,

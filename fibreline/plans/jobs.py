@@ -13,8 +13,9 @@ one step; a target is otherwise materialised once, by its publish.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fibreline import config
@@ -284,6 +285,35 @@ def new_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, scratch_path(spark, purpose))
 
 
+def ledger_changes(store: TableStore) -> DataFrame:
+    """One row per published ledger version: ports inserted, updated and unchanged since the version before.
+
+    Versions are compared as published, in one join of all of them on the port and the commit
+    number of the version before.
+    """
+    versions = store.read_versions("naps_obras")
+    commits = Window.orderBy("seq")
+    order = versions.select("seq").distinct().select("seq", F.lag("seq").over(commits).alias("seq_before"))
+    values = [c for c in versions.columns if c not in ("seq", "run_date", "id")]
+    before = versions.select(F.col("seq").alias("seq_before"), "id", F.struct(*values).alias("old"))
+    both = versions.join(order, "seq").join(before, ["seq_before", "id"], "left")
+    known = F.col("old").isNotNull()
+    changed = lambda *names: reduce(
+        Column.__or__, [~F.col(name).eqNullSafe(F.col(f"old.{name}")) for name in names]
+    )
+    ports = lambda condition: F.count(F.when(condition, 1))
+    anything = changed(*values)
+    return both.groupBy("seq", "run_date").agg(
+        ports(~known).alias("inserted"),
+        ports(known & anything).alias("updated"),
+        ports(known & ~anything).alias("unchanged"),
+        ports(known & changed("codigo_cliente")).alias("customer_changed"),
+        ports(known & changed("empresa")).alias("operator_changed"),
+        ports(known & changed("fecha_alta")).alias("activation_changed"),
+        ports(known & changed("ocupacion", "bocas")).alias("occupancy_changed"),
+    ).drop("seq")
+
+
 def sources_of(spark: SparkSession, data_dir: str) -> Extracts:
     return Extracts(spark, data_dir)
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibreline import config
-from fibreline.operators import merge
+from fibreline.operators import billing, fx, merge
 from fibreline.plans import jobs
+from fibreline.plans.fx import RATES_CTE, rate_series
 from fibreline.plans.sql_parts import BOX_LISTS_CTE, MOVEMENTS_CTE, OCCUPANCY_CTE
 from fibreline.sources.extracts import Extracts
 from fibreline.sources.schemas import TARGET_SCHEMAS, column_names
@@ -32,16 +33,31 @@ def registered_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync_finished_works(spark, data_dir).select("card_id").distinct()
 
 
-def build_port_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """naps_obras after a works sync and one ledger run from empty state."""
+def _ledger_store(spark: SparkSession, data_dir: str):
     store = jobs.new_store(spark, "port-ledger")
     sources = Extracts(spark, data_dir)
     synced = jobs.sync_finished_works(store, sources)
-    if not synced:
-        return store.read("naps_obras")
-    ledger = jobs.build_port_ledger(store, sources, synced["card_description"])
-    store.publish({**synced, "naps_obras": ledger}, job="port_ledger")
-    return store.read("naps_obras")
+    if synced:
+        ledger = jobs.build_port_ledger(store, sources, synced["card_description"])
+        store.publish({**synced, "naps_obras": ledger}, job="port_ledger")
+    return store
+
+
+def build_port_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """naps_obras after a works sync and one ledger run from empty state."""
+    return _ledger_store(spark, data_dir).read("naps_obras")
+
+
+def work_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finished work's budget against what its ports' customers have paid since, in dollars."""
+    x = Extracts(spark, data_dir)
+    store = _ledger_store(spark, data_dir)
+    budgets = store.read("card_description").select(
+        "card_id", F.col("valor_presupuesto").try_cast("decimal(18,2)").alias("budget_usd")
+    ).filter("budget_usd is not null")
+    days = x.movements.select(F.col("movement_date").alias("day")).distinct()
+    rates = fx.rates_in_force(rate_series(spark, data_dir), days)
+    return billing.work_payback(budgets, store.read("naps_obras"), x.customers, x.movements, rates)
 
 
 def build_occupancy_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +216,34 @@ BUILD_PORT_LEDGER_SQL = f"WITH {_ledger_ctes()} SELECT * FROM ledger"
 
 MONTHLY_WORKS_RUN_SQL = BUILD_PORT_LEDGER_SQL
 
+WORK_PAYBACK_SQL = f"""WITH {_ledger_ctes()}, {RATES_CTE},
+budget AS (
+  SELECT CAST(p.task_id AS VARCHAR) AS card_id, CAST(max(CAST(p.value_number AS VARCHAR)) AS DECIMAL(18,2)) AS budget_usd
+  FROM task_properties p JOIN finished f ON f.task_id = p.task_id
+  WHERE p.label = 'Cotización OBRA USD:' AND p.type <> 'separator' AND p.value_number IS NOT NULL
+  GROUP BY p.task_id
+),
+paid AS (
+  SELECT m.movement_id, m.movement_date, c.system, c.code, CAST(m.amount AS DOUBLE) / CAST(q.venta AS DOUBLE) AS usd
+  FROM (SELECT DISTINCT movement_id, customer_id, amount, movement_date FROM movements WHERE kind = 'payment') m
+  JOIN customers c ON c.customer_id = m.customer_id
+  ASOF JOIN (SELECT fecha, venta FROM rates WHERE venta IS NOT NULL) q ON m.movement_date >= q.fecha
+),
+shares AS (
+  SELECT p.movement_date, l.card_id, p.usd / count(*) OVER (PARTITION BY p.movement_id) AS usd
+  FROM paid p JOIN ledger l ON TRY_CAST(l.codigo_cliente AS BIGINT) = p.code
+       AND CASE WHEN upper(l.precinto) LIKE '%BWA%' THEN 'B' WHEN l.precinto IS NOT NULL THEN 'W' END = p.system
+       AND p.movement_date >= l.fecha_alta AND (l.fecha_baja IS NULL OR p.movement_date < l.fecha_baja)
+),
+series AS (
+  SELECT card_id, movement_date, sum(sum(usd)) OVER (PARTITION BY card_id ORDER BY movement_date) AS so_far
+  FROM shares GROUP BY card_id, movement_date
+)
+SELECT b.card_id, b.budget_usd, (SELECT count(*) FROM ledger l WHERE l.card_id = b.card_id) AS ports,
+       coalesce((SELECT sum(usd) FROM shares s WHERE s.card_id = b.card_id), 0) AS collected_usd,
+       (SELECT min(movement_date) FROM series s WHERE s.card_id = b.card_id AND s.so_far >= b.budget_usd) AS payback_date
+FROM budget b"""
+
 
 def _registry_sql() -> str:
     return f"""WITH {BOX_LISTS_CTE}, {OCCUPANCY_CTE},

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibreline.functions import brand_of_seal, busy_port, clean_code, code_value, free_port
-from fibreline.operators import network, works
+from fibreline.operators import network, port_log, works
 from fibreline.plans.sql_parts import BOX_LISTS_CTE, OCCUPANCY_CTE
 from fibreline.sources.extracts import Extracts
 
@@ -230,3 +230,60 @@ meant AS (
 SELECT m.*, CASE WHEN suggested IN (SELECT nap FROM labels) THEN 0
                  ELSE (SELECT count(*) FROM ports p JOIN box b ON b.device_id = p.device_id WHERE b.label = m.suggested) END AS missing_ports
 FROM meant m"""
+
+
+def box_occupancy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busy ports of every access box at each month's end, with the ports taken and released in the month."""
+    x = Extracts(spark, data_dir)
+    return port_log.box_occupancy_by_month(x.port_history, x.ports, x.devices)
+
+
+BOX_OCCUPANCY_BY_MONTH_SQL = r"""
+WITH log AS (
+  SELECT DISTINCT h.*, p.device_id FROM port_history h JOIN ports p ON p.port_id = h.port_id
+  JOIN devices d ON d.device_id = p.device_id AND d.type_id = 3
+),
+span AS (
+  SELECT device_id, CAST(unnest(generate_series(date_trunc('month', min(changed_at)),
+         (SELECT date_trunc('month', max(changed_at)) FROM port_history), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM log GROUP BY device_id
+),
+state_at AS (
+  SELECT s.device_id, s.month, l.port_id,
+         arg_max(coalesce(upper(l.state) IN ('RESERVADO', 'OCUPADO'), false), (l.changed_at, l.change_id)) AS busy
+  FROM span s JOIN log l ON l.device_id = s.device_id AND l.changed_at < s.month + INTERVAL 1 MONTH
+  GROUP BY ALL
+),
+compared AS (
+  SELECT *, coalesce(lag(busy) OVER (PARTITION BY port_id, device_id ORDER BY month), false) AS was FROM state_at
+)
+SELECT c.device_id, c.month, d.label AS nap, count(*) AS ports, count(*) FILTER (busy) AS busy_ports,
+       count(*) FILTER (busy AND NOT was) AS taken, count(*) FILTER (was AND NOT busy) AS released
+FROM compared c JOIN devices d ON d.device_id = c.device_id
+GROUP BY ALL"""
+
+
+def tickets_by_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Help-desk tickets on the access boxes their customers were connected to when they called."""
+    x = Extracts(spark, data_dir)
+    return port_log.tickets_by_box(x.tickets, x.port_history, x.ports, x.devices)
+
+
+TICKETS_BY_BOX_SQL = r"""
+WITH held AS (
+  SELECT p.device_id, CASE WHEN upper(h.seal) LIKE '%BWA%' THEN 'B' WHEN h.seal IS NOT NULL THEN 'W' END AS system,
+         CASE WHEN regexp_full_match(h.customer_code, '[0-9]+') THEN TRY_CAST(h.customer_code AS BIGINT) END AS code,
+         h.changed_at AS since, h.until
+  FROM (SELECT *, lead(changed_at) OVER (PARTITION BY port_id ORDER BY changed_at, change_id) AS until
+        FROM (SELECT DISTINCT * FROM port_history)) h
+  JOIN ports p ON p.port_id = h.port_id
+),
+hits AS (
+  SELECT DISTINCT h.device_id, t.ticket_id, t.system, t.customer_code, t.opened_at
+  FROM tickets t JOIN held h ON h.system = t.system AND h.code = t.customer_code
+       AND t.opened_at >= h.since AND (h.until IS NULL OR t.opened_at < h.until)
+)
+SELECT d.device_id, d.label AS nap, count(h.ticket_id) AS tickets,
+       count(DISTINCT (h.system, h.customer_code)) FILTER (h.ticket_id IS NOT NULL) AS customers, max(h.opened_at) AS last_opened
+FROM devices d LEFT JOIN hits h ON h.device_id = d.device_id
+WHERE d.type_id = 3 GROUP BY d.device_id, d.label"""

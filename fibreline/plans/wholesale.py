@@ -209,3 +209,20 @@ FROM registrations r JOIN ports p ON p.port_id = r.connector_id
 JOIN devices d ON d.device_id = p.device_id AND d.type_id = 3
 WHERE r.date_cancel IS NOT NULL
 GROUP BY 1, 2, 3"""
+
+
+def wholesale_port_days(spark: SparkSession, data_dir: str, period_end=config.PERIOD_END) -> DataFrame:
+    """Days each operator held ports, per month, with those another operator claims too: the basis of its invoice."""
+    return wholesale.port_days(Extracts(spark, data_dir).registrations, period_end)
+
+
+WHOLESALE_PORT_DAYS_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT company, connector_id, CAST(unnest(generate_series(date_from,
+         least(coalesce(date_cancel - 1, DATE '{config.PERIOD_END}'), DATE '{config.PERIOD_END}'), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM registrations WHERE state = 'INSTALADA' AND connector_id IS NOT NULL AND date_from IS NOT NULL
+),
+claims AS (SELECT *, count(*) OVER (PARTITION BY connector_id, day) AS companies FROM held)
+SELECT date_trunc('month', day)::DATE AS month, company, count(DISTINCT connector_id) AS connectors,
+       count(*) AS port_days, count(*) FILTER (companies > 1) AS disputed_days
+FROM claims GROUP BY 1, 2"""

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fibreline.sources.schemas import RAW_SCHEMAS, struct_of
+from fibreline.sources.schemas import LOG_SCHEMAS, RAW_SCHEMAS, struct_of
+
+_SCHEMAS = RAW_SCHEMAS | LOG_SCHEMAS
 
 
 class ExtractSchemaError(ValueError):
@@ -24,7 +26,7 @@ def extract_path(data_dir: str, table: str) -> str:
 
 def check_schema(df: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of ``table`` in declared order, or raise."""
-    declared = struct_of(RAW_SCHEMAS[table])
+    declared = struct_of(_SCHEMAS[table])
     landed = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in declared.fields:
@@ -54,7 +56,7 @@ class Extracts:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, table: str) -> DataFrame:
-        if table.startswith("_") or table not in RAW_SCHEMAS:
+        if table.startswith("_") or table not in _SCHEMAS:
             raise AttributeError(table)
         if table not in self._cache:
             self._cache[table] = read_extract(self.spark, self.data_dir, table)

@@ -38,6 +38,13 @@ RAW_SCHEMAS: dict[str, str] = {
     "fx_quotes": "fetched_at timestamp_ntz, payload string",
 }
 
+# Logs that reports over time read; the monthly jobs do without them.
+LOG_SCHEMAS: dict[str, str] = {
+    "port_history": (
+        "change_id bigint, port_id bigint, changed_at timestamp_ntz, state string, seal string, customer_code string"
+    ),
+}
+
 # Published targets.
 CARDS = "list_id string, card_id string, list_name string, card_name string"
 CARD_DESCRIPTION = (

@@ -18,6 +18,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,19 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
+    def read_versions(self, target: str) -> DataFrame:
+        """Every published version of a target under each other, with ``seq`` and ``run_date`` of its commit."""
+        schema = struct_of(TARGET_SCHEMAS[target])
+        versions = [
+            self.spark.read.schema(schema).parquet(r["path"]).select(
+                F.lit(r["seq"]).cast("bigint").alias("seq"), F.lit(r["run_date"]).cast("date").alias("run_date"), *schema.fieldNames()
+            )
+            for r in sorted(self._log_rows(), key=lambda r: r["seq"])
+            if r["target"] == target
+        ]
+        none = self.spark.createDataFrame([], f"seq bigint, run_date date, {TARGET_SCHEMAS[target]}")
+        return reduce(DataFrame.unionByName, versions, none)
+
     def published(self, job: str, brand: str | None, run_date) -> bool:
         """True when a commit of ``job`` for this brand and run date exists."""
         day = None if run_date is None else dt.date.fromisoformat(str(run_date))

@@ -6,10 +6,12 @@ import pytest
 
 from fibreline.plans import fx, jobs, monthly, wholesale
 from fibreline.sources.extracts import Extracts
+from fibreline.sources.schemas import TARGET_SCHEMAS
 from tests.oracle import assert_matches_sql, normalise
 
 CASES = [
     (monthly.build_port_ledger, monthly.BUILD_PORT_LEDGER_SQL),
+    (monthly.work_payback, monthly.WORK_PAYBACK_SQL),
     (monthly.build_occupancy_registry, monthly.BUILD_OCCUPANCY_REGISTRY_SQL),
     (monthly.build_contract_history, monthly.BUILD_CONTRACT_HISTORY_SQL),
     (monthly.load_fx_rates, fx.LOAD_FX_RATES_SQL),
@@ -89,3 +91,17 @@ def test_a_quote_that_lands_late_does_not_replace_a_newer_one(spark):
         quotes = spark.createDataFrame(rows, "fetched_at timestamp_ntz, payload string")
         store.publish(jobs.load_fx_rates(store, SimpleNamespace(fx_quotes=quotes)), job="load_fx_rates", run_date=None)
     assert [float(r["venta"]) for r in store.read("dolar_oficial").collect()] == [2.5]
+
+
+def test_ledger_changes_compare_published_versions(spark):
+    store = jobs.new_store(spark, "versions")
+    assert jobs.ledger_changes(store).count() == 0
+    row = lambda port, code, busy, company=None: (port, "N1", 8, busy, "S1", code, company, None, None, "1")
+    versions = {
+        "2026-01-28": [row("1", "10", 2), row("2", "20", 2), row("3", None, 2)],
+        "2026-02-28": [row("1", "10", 2), row("2", "21", 3, "X"), row("3", None, 2), row("4", "30", 3)],
+    }
+    for day, rows in versions.items():
+        store.publish({"naps_obras": spark.createDataFrame(rows, TARGET_SCHEMAS["naps_obras"])}, job="ledger", run_date=day)
+    got = {str(r["run_date"]): tuple(r)[1:] for r in jobs.ledger_changes(store).collect()}
+    assert got == {"2026-01-28": (3, 0, 0, 0, 0, 0, 0), "2026-02-28": (1, 1, 2, 1, 1, 0, 1)}
