@@ -69,8 +69,8 @@ def customer_net_position(movements: DataFrame) -> DataFrame:
     )
 
 
-def contract_end_dates(contracts: DataFrame, details: DataFrame) -> DataFrame:
-    """contract_id, customer_id, cont_estado, fin_contrato.
+def contract_end_dates(contracts: DataFrame, details: DataFrame, *others: str) -> DataFrame:
+    """contract_id, customer_id, cont_estado, fin_contrato, and the ``others`` columns of the contracts.
 
     Cancelled contracts (status containing the cancelled mark, any case) end
     at their latest line end; all others, null status included, at their own
@@ -85,14 +85,19 @@ def contract_end_dates(contracts: DataFrame, details: DataFrame) -> DataFrame:
         F.when(F.coalesce(cancelled, F.lit(False)), F.col("line_end"))
         .otherwise(F.col("to_date"))
         .alias("fin_contrato"),
+        *others,
     )
 
 
+def _distinct_categories():
+    return F.array_distinct(F.filter("categories", lambda c: c.isNotNull()))
+
+
 def customer_categories(customers: DataFrame) -> DataFrame:
     """customer_id, cus_categoria: distinct non-null categories per customer."""
     return customers.select(
         "customer_id",
-        F.explode(F.array_distinct(F.filter("categories", lambda c: c.isNotNull()))).alias("cus_categoria"),
+        F.explode(_distinct_categories()).alias("cus_categoria"),
     )
 
 
@@ -119,17 +124,9 @@ def contract_snapshot(
     summing amounts over a snapshot counts them several times.
     """
     chosen = brand_customers_for_codes(customers, codes, brand).select(
-        "customer_id", "code", "total_payed", "total_credit"
-    )
-    ends = contract_end_dates(contracts, details)
-    with_contracts = chosen.join(
-        contracts.select("contract_id", "customer_id", "from_date").join(
-            ends.select("contract_id", "cont_estado", "fin_contrato"), "contract_id"
-        ),
-        "customer_id",
-        "left",
+        "customer_id", "code", "total_payed", "total_credit", F.explode_outer(_distinct_categories()).alias("cus_categoria")
     )
-    rows = with_contracts.join(customer_categories(customers), "customer_id", "left")
+    rows = chosen.join(contract_end_dates(contracts, details, "from_date"), "customer_id", "left")
     return rows.select(
         F.lit(run_date).cast("date").alias("fecha"),
         decimal_text("code").alias("codigo_cliente"),

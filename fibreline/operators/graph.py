@@ -36,32 +36,34 @@ def root_ancestors(nodes: DataFrame) -> DataFrame:
         F.when(F.col("ptr").isNull(), F.lit(0)).cast("bigint").alias("depth"),
     )
     state = cut_lineage(state)
-    resolved = state.filter(F.col("root_id").isNotNull()).count()
-    while True:
-        target = state.select(
+    resolved = F.col("root_id").isNotNull()
+    # Resolved rows leave the rounds: they are only looked up, and kept as they are.
+    done, open_ = state.filter(resolved), state.filter(~resolved)
+    count = open_.count()
+    while count:
+        target = done.unionByName(open_).select(
             F.col("id").alias("ptr"),
             F.col("ptr").alias("t_ptr"),
             F.col("hops").alias("t_hops"),
             F.col("root_id").alias("t_root"),
             F.col("depth").alias("t_depth"),
         )
-        j = state.join(target, "ptr", "left")
-        open_ = F.col("root_id").isNull()
-        hit = open_ & F.col("t_root").isNotNull()
-        state = cut_lineage(
-            j.select(
+        hit = F.col("t_root").isNotNull()
+        moved = cut_lineage(
+            open_.join(target, "ptr", "left").select(
                 "id",
-                F.when(hit, F.lit(None)).when(open_, F.col("t_ptr")).otherwise(F.col("ptr")).alias("ptr"),
-                F.when(open_ & ~hit, F.col("hops") + F.col("t_hops")).otherwise(F.col("hops")).alias("hops"),
-                F.when(hit, F.col("t_root")).otherwise(F.col("root_id")).alias("root_id"),
-                F.when(hit, F.col("hops") + F.col("t_depth")).otherwise(F.col("depth")).alias("depth"),
+                F.when(~hit, F.col("t_ptr")).alias("ptr"),
+                (F.col("hops") + F.when(hit, F.lit(0)).otherwise(F.col("t_hops"))).alias("hops"),
+                F.col("t_root").alias("root_id"),
+                F.when(hit, F.col("hops") + F.col("t_depth")).otherwise(F.lit(0)).alias("depth"),
             )
         )
-        now = state.filter(F.col("root_id").isNotNull()).count()
-        if now == resolved:
+        done, open_ = done.unionByName(moved.filter(resolved)), moved.filter(~resolved)
+        left = open_.count()
+        if left == count:
             break
-        resolved = now
-    return state.select("id", "root_id", "depth")
+        count = left
+    return done.unionByName(open_.withColumns({"root_id": F.lit(None).cast("bigint"), "depth": F.lit(None).cast("bigint")})).select("id", "root_id", "depth")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -85,10 +85,13 @@ def nap_port_detail(devices: DataFrame, ports: DataFrame) -> DataFrame:
     )
 
 
-def inventory_rows(devices: DataFrame, ports: DataFrame, labels: DataFrame) -> DataFrame:
+def inventory_rows(
+    devices: DataFrame, ports: DataFrame, labels: DataFrame, occupancy: DataFrame | None = None
+) -> DataFrame:
     """Ports of access boxes whose label is in ``labels.nap``, one row per port.
 
-    ocupacion is the greatest group count of the label, 0 without a group.
+    ocupacion is the greatest group count of the label, 0 without a group; ``occupancy`` (nap,
+    ocupacion) gives the counts if they are known already.
     """
     wanted = labels.select("nap").distinct()
     box = (
@@ -96,7 +99,8 @@ def inventory_rows(devices: DataFrame, ports: DataFrame, labels: DataFrame) -> D
         .select("device_id", F.col("label").alias("nap"), F.col("capacity").alias("bocas"))
         .join(wanted, "nap", "left_semi")
     )
-    occupancy = label_occupancy(devices, ports).join(wanted, "nap", "left_semi")
+    counts = label_occupancy(devices, ports) if occupancy is None else occupancy.select("nap", "ocupacion")
+    occupancy = counts.join(wanted, "nap", "left_semi")
     return (
         box.join(ports.select("device_id", "port_id", "seal", "customer_code"), "device_id")
         .join(occupancy, "nap", "left")

@@ -124,32 +124,28 @@ def fill_activation_dates(ledger: DataFrame, activations: DataFrame, brands=conf
     ``fecha_alta``. In a pass for brand X the codes of undated ports of brand
     X are looked up by integer value among X's activations; every port whose
     code text equals the found value (no leading zeros) then takes the date,
-    dated or not, of either brand.
+    dated or not, of either brand. All passes are worked out per code, from one
+    aggregate of the ledger.
     """
-    result = ledger
+    plain = F.col("codigo_cliente") == decimal_text(code_value("codigo_cliente"))
+    seal_brand = brand_of_seal("precinto")
+    undated = ledger.filter(F.col("fecha_alta").isNull()).groupBy(code_value("codigo_cliente").alias("code")).agg(
+        *[F.bool_or(plain & (seal_brand == brand)).alias(f"plain_{brand}") for brand in brands],
+        *[F.bool_or(~plain & (seal_brand == brand)).alias(f"padded_{brand}") for brand in brands],
+    )
+    known = activations.groupBy("code").agg(
+        *[F.max(F.when(F.col("system") == brand, F.col("fecha_alta"))).alias(f"log_{brand}") for brand in brands]
+    )
+    # Ports of the plain code are dated from the first pass that finds them; padded codes stay undated.
+    date = F.lit(None).cast("date")
     for brand in brands:
-        candidates = (
-            result.filter(F.col("fecha_alta").isNull() & (brand_of_seal("precinto") == F.lit(brand)))
-            .select(code_value("codigo_cliente").alias("code"))
-            .filter(F.col("code").isNotNull())
-            .distinct()
-        )
-        found = (
-            activations.filter(F.col("system") == F.lit(brand))
-            .select("code", F.col("fecha_alta").alias("__new"))
-            .join(candidates, "code", "left_semi")
-            .select(decimal_text("code").alias("codigo_cliente"), "__new", F.lit(True).alias("__hit"))
-        )
-        joined = result.join(found, "codigo_cliente", "left")
-        result = joined.select(
-            *[
-                F.when(F.col("__hit").isNotNull(), F.col("__new")).otherwise(F.col("fecha_alta")).alias("fecha_alta")
-                if c == "fecha_alta"
-                else F.col(c)
-                for c in result.columns
-            ]
-        )
-    return result
+        asked = F.col(f"padded_{brand}") | (F.col(f"plain_{brand}") & date.isNull())
+        date = F.when(asked & F.col(f"log_{brand}").isNotNull(), F.col(f"log_{brand}")).otherwise(date)
+    found = undated.join(known, "code").select(decimal_text("code").alias("__code"), date.alias("__new")).filter("__new is not null")
+    # A port without a code gets a key of its own that matches nothing, so such ports don't meet in one task.
+    no_code = F.concat(F.lit("-"), F.xxhash64(*ledger.columns).cast("string"))
+    joined = ledger.withColumn("__code", F.coalesce("codigo_cliente", no_code)).join(found, "__code", "left")
+    return joined.withColumn("fecha_alta", F.coalesce("__new", "fecha_alta")).select(ledger.columns)
 
 
 def port_activation_dates(

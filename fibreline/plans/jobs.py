@@ -62,15 +62,23 @@ def _box_lists_of(descriptions: DataFrame) -> DataFrame:
     return descriptions.select("card_id", "naps").filter(F.col("naps").isNotNull())
 
 
+def box_occupancy(sources) -> DataFrame:
+    """nap, bocas, ocupacion of every access-box label, counted once for all steps of a works run."""
+    return cut_lineage(network.label_refresh(sources.devices, sources.ports))
+
+
 def build_port_ledger(
-    store: TableStore, sources, descriptions: DataFrame, on_step: StepHook = _noop
+    store: TableStore, sources, descriptions: DataFrame, on_step: StepHook = _noop, occupancy: DataFrame | None = None
 ) -> DataFrame:
-    """New version of ``naps_obras``: every port of the boxes listed by described works."""
+    """New version of ``naps_obras``: every port of the boxes listed by described works.
+
+    ``occupancy`` is the result of ``box_occupancy`` if the run has it already.
+    """
+    occupancy = box_occupancy(sources) if occupancy is None else occupancy
     box_lists = _box_lists_of(descriptions)
     labels = works.nap_labels(box_lists, id_col="card_id")
-    devices, ports = sources.devices, sources.ports
 
-    inventory = network.inventory_rows(devices, ports, labels)
+    inventory = network.inventory_rows(sources.devices, sources.ports, labels, occupancy)
     ledger = merge.upsert_columns(
         store.read("naps_obras"), inventory, ["id"], ["nap", "ocupacion", "precinto", "codigo_cliente"]
     )
@@ -100,21 +108,22 @@ def build_port_ledger(
     ledger = merge.update_by_key(ledger, owners, ["nap"], ["card_id"])
     on_step("assign_cards")
 
-    refresh = network.label_refresh(devices, ports).join(labels.select("nap").distinct(), "nap", "left_semi")
+    refresh = occupancy.join(labels.select("nap").distinct(), "nap", "left_semi")
     ledger = merge.update_by_key(ledger, refresh, ["nap"], ["bocas", "ocupacion"])
     on_step("refresh_port_occupancy")
     return ledger
 
 
 def build_occupancy_registry(
-    store: TableStore, sources, descriptions: DataFrame, on_step: StepHook = _noop
+    store: TableStore, sources, descriptions: DataFrame, on_step: StepHook = _noop, occupancy: DataFrame | None = None
 ) -> DataFrame:
     """New version of ``nap_ocupacion_obras``: one row per listed label, refreshed from inventory."""
     rows = works.nap_registry_rows(_box_lists_of(descriptions), id_col="card_id").select(
         "card_id", "nap", F.lit(None).cast("bigint").alias("ocupacion"), F.lit(None).cast("int").alias("bocas")
     ).filter(F.col("nap") != F.lit(""))
     registry = merge.insert_missing(store.read("nap_ocupacion_obras"), rows, ["nap"], order=["card_id"])
-    refresh = network.label_refresh(sources.devices, sources.ports).filter(F.col("nap") != F.lit(""))
+    occupancy = network.label_refresh(sources.devices, sources.ports) if occupancy is None else occupancy
+    refresh = occupancy.filter(F.col("nap") != F.lit(""))
     registry = merge.update_by_key(registry, refresh, ["nap"], ["ocupacion", "bocas"])
     on_step("refresh_registry_occupancy")
     return registry
@@ -173,11 +182,13 @@ def build_contract_history(
     amounts = billing.paid_vs_billed(starts, sources.customers, daily, brand)
     latest = merge.last_by_key(amounts, ["codigo_cliente"], ["fecha_inicio"]).select(
         "codigo_cliente",
-        F.lit(run_date).cast("date").alias("fecha"),
         F.col("monto_abonado").cast("decimal(18,2)").alias("monto_abonado"),
         F.col("monto_facturado").cast("decimal(18,2)").alias("monto_facturado"),
     )
-    history = merge.update_by_key(history, latest, ["codigo_cliente", "fecha"], ["monto_abonado", "monto_facturado"])
+    # Only the run date's rows take amounts; the filters reach the dated folders of the history.
+    today = F.col("fecha") == F.lit(run_date).cast("date")
+    dated = merge.update_by_key(history.filter(today), latest, ["codigo_cliente"], ["monto_abonado", "monto_facturado"])
+    history = history.filter(~today).unionByName(dated)
     on_step(f"apply_amounts_{brand}")
     return history
 
@@ -227,8 +238,9 @@ def run_monthly_works(
         return {name: store.read(name) for name in ("cards", "card_description", "naps_obras", "nap_ocupacion_obras")}
     synced = sync_finished_works(store, sources, on_step)
     descriptions = synced["card_description"] if synced else store.read("card_description")
-    ledger = build_port_ledger(store, sources, descriptions, on_step)
-    registry = build_occupancy_registry(store, sources, descriptions, on_step)
+    occupancy = box_occupancy(sources)
+    ledger = build_port_ledger(store, sources, descriptions, on_step, occupancy)
+    registry = build_occupancy_registry(store, sources, descriptions, on_step, occupancy)
     targets = {**synced, "naps_obras": ledger, "nap_ocupacion_obras": registry}
     if not dry_run:
         store.publish(targets, job="monthly_works", run_date=run_date)

@@ -119,10 +119,11 @@ class TableStore:
 
         def write(name: str) -> None:
             schema = struct_of(TARGET_SCHEMAS[name])
-            writer = targets[name].select(*schema.fieldNames()).write.mode("errorifexists")
-            if name in PARTITIONS:
-                writer = writer.partitionBy(*PARTITIONS[name])
-            writer.parquet(paths[name])
+            rows, folders = targets[name].select(*schema.fieldNames()), PARTITIONS.get(name, [])
+            if folders:
+                # Rows of a folder come together, in tasks of even size, so a folder gets few files.
+                rows = rows.hint("rebalance", *folders)
+            rows.write.mode("errorifexists").partitionBy(*folders).parquet(paths[name])
 
         # The targets of a run are independent Spark jobs; they are written side
         # by side, and only the commit row below makes them current.
