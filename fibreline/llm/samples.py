@@ -18,22 +18,27 @@ def fold(doc_id: str | Column, folds: int) -> Column:
 
 
 def labelled_frequencies(
-    docs: DataFrame, labels: DataFrame, orders: range, bits: int, max_rows: int
+    docs: DataFrame, labels: DataFrame, orders: range, bits: int, max_rows: int, even: bool = False
 ) -> tuple[list[tuple[np.ndarray, np.ndarray]], list]:
     """N-gram frequencies and labels of at most ``max_rows`` documents, the same ones on every run.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and label. Documents are taken in the
-    order of a hash of their ids. Null ids, texts and labels are left out; of repeated ids
+    order of a hash of their ids; with ``even``, so that each label gets as many rows as the others
+    while it has any. Null ids, texts and labels are left out; of repeated ids
     the greatest text and label count.
     """
-    picked = (
+    marked = (
         labels.filter(F.col("doc_id").isNotNull() & F.col("label").isNotNull())
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    place = F.xxhash64("doc_id")
+    if even:
+        # Places from 0 to the number of rows with the label, so rare labels come as early as common ones.
+        marked = marked.join(marked.groupBy("label").agg(F.count("*").alias("rows")), "label")
+        place = F.pmod(place, F.lit(1 << 40)) * F.col("rows").cast("double")
+    picked = marked.orderBy(place, "doc_id").limit(max_rows).select("doc_id", "label")
     texts = (
         docs.select("doc_id", "text")
         .filter(F.col("text").isNotNull())

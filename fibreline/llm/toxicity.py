@@ -11,7 +11,7 @@ its part in the difference of the two logits, and scoring is one table look-up p
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -79,13 +79,22 @@ def train(
     return ToxicityModel(np.append(weights, 0).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 4500) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 4500, miss_cost: float = 2.0) -> ToxicityModel:
     """Model from at most ``max_rows`` documents (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) covers.
 
+    Toxic documents are rare, so as many of them are taken as of others, if there are enough. The
+    bias is then set back to how common they are, with a toxic document that is missed weighing
+    ``miss_cost`` times as much as a clean one that is flagged.
     Where a document has several labels, the greater counts.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).filter("label in (0, 1)")
-    return train(*labelled_frequencies(docs, marked, ORDERS, BITS, max_rows))
+    rows, taken = labelled_frequencies(docs, marked, ORDERS, BITS, max_rows, even=True)
+    model = train(rows, taken)
+    if not 0 < sum(taken) < len(taken):
+        return model
+    common = marked.join(docs.select("doc_id"), "doc_id", "left_semi").agg(F.avg("label")).first()[0]
+    odds = lambda share: np.log(share / (1 - share))
+    return replace(model, bias=float(model.bias + odds(common) - odds(sum(taken) / len(taken)) + np.log(miss_cost)))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
