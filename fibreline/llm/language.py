@@ -27,6 +27,10 @@ _SCALE = 20.0
 _LETTER = regex.compile(r"\p{L}")
 
 
+def _have_letters(texts: list[str | None]) -> np.ndarray:
+    return np.array([bool(text and _LETTER.search(text)) for text in texts], bool)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights``: for each language, a weight per n-gram bucket and a 0; ``biases``: one per language."""
@@ -41,7 +45,7 @@ class LanguageModel:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         logits = weight_means([text or "" for text in texts], ORDERS, BITS, self.weights) + self.biases
         likely = np.exp(logits - logits.max(axis=1, keepdims=True))
-        known = np.array([bool(text and _LETTER.search(text)) for text in texts], bool)
+        known = _have_letters(texts)
         best = logits.argmax(axis=1)
         names = [self.languages[k] if ok else UNKNOWN for k, ok in zip(best, known, strict=True)]
         return names, np.where(known, 1 / likely.sum(axis=1), 0.0)
@@ -118,12 +122,19 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text is in a language the model can name."""
+    """The rows of ``docs``, with all their columns, whose text is in a language the model can name.
+
+    A model that learned no language, as from documents without any label, can't tell texts
+    apart; then every text with a letter stays.
+    """
 
     def identified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = model.predict(batch.column("text").to_pylist())
-            yield batch.filter(pc.not_equal(pa.array(names, pa.string()), UNKNOWN))
+            texts = batch.column("text").to_pylist()
+            if model.languages:
+                yield batch.filter(pc.not_equal(pa.array(model.predict(texts)[0], pa.string()), UNKNOWN))
+            else:
+                yield batch.filter(pa.array(_have_letters(texts)))
 
     return docs.mapInArrow(identified, docs.schema)
 

@@ -51,6 +51,13 @@ def test_odd_rows(spark):
     assert toxicity.drop_toxic(docs, toxic).collect() == docs.collect()
 
 
+def test_texts_stay_when_no_document_has_a_language(spark):
+    docs = spark.createDataFrame(ODD, "doc_id bigint, text string, score string")
+    model = language.fit(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert [r["lang_pred"] for r in language.identify(docs, model).collect()] == ["und"] * 6
+    assert language.drop_unidentified(docs, model).collect() == docs.collect()[3:]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, lang string")
     assert language.identify(docs, language.fit(docs)).count() == 0
