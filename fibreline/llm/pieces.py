@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding with a model file, as a weighted transducer.
 
-The model compiles to a transducer from characters to piece ids: spaces become the mark
-``▁`` (the normaliser), a trie reads the pieces, and characters outside the vocabulary pass as
-their UTF-8 bytes. Composed with a text it gives a lattice of segmentations, and the encoding
+The model compiles to a transducer from characters to piece ids: characters are replaced as the
+model's character map says and spaces become the mark ``▁`` (the normaliser), a trie reads the
+pieces, and characters outside the vocabulary pass as their UTF-8 bytes. Composed with a text it gives a lattice of segmentations, and the encoding
 is the lattice's shortest path. In a unigram model an arc costs its piece's negative score. In
 a BPE model an arc costs nothing, but two pieces can follow each other only where the merge
 rules keep them apart, else the cost is infinite. That leaves one finite path, the segmentation
@@ -57,6 +57,48 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
+class _CharacterMap:
+    """A normaliser's replacements; where several apply, the longest string is replaced.
+
+    They are stored as a double-array trie over UTF-8 bytes, whose leaves say where in the bytes
+    after it a replacement begins. A zero byte ends each.
+    """
+
+    def __init__(self, stored: bytes):
+        size = int.from_bytes(stored[:4], "little")
+        units, after = np.frombuffer(stored, "<u4", size // 4, 4), stored[4 + size :]
+        offset = lambda unit: unit >> 10 << ((unit & 512) >> 6)
+        labels = np.arange(1, 256)
+        self.replaced: dict[str, str] = {}
+        rest = [(offset(int(units[0])), b"")]
+        while rest:
+            node, key = rest.pop()
+            for label in labels[units[node ^ labels] & 0x800000FF == labels].tolist():
+                unit = int(units[node ^ label])
+                child, name = node ^ label ^ offset(unit), key + bytes([label])
+                if unit >> 8 & 1:
+                    start = int(units[child]) & 0x7FFFFFFF
+                    self.replaced[name.decode()] = after[start : after.index(0, start)].decode()
+                rest.append((child, name))
+        self.longest = max(map(len, self.replaced))
+        # A longer string can only be in a run of characters that occur after the first of some string.
+        later = "".join({char for name in self.replaced for char in name[1:]})
+        single = "".join(name for name in self.replaced if len(name) == 1)
+        runs = [f"(?s:.)[{re.escape(later)}]+"] * bool(later) + [f"[{re.escape(single)}]"] * bool(single)
+        self.runs = re.compile("|".join(runs))
+
+    def _replace(self, run: re.Match) -> str:
+        text, at, parts = run[0], 0, []
+        while at < len(text):
+            size = next((n for n in range(self.longest, 0, -1) if text[at : at + n] in self.replaced), 0)
+            parts.append(self.replaced[text[at : at + size]] if size else text[at])
+            at += size or 1
+        return "".join(parts)
+
+    def __call__(self, text: str) -> str:
+        return self.runs.sub(self._replace, text)
+
+
 class PieceModel:
     """The transducer of one model file, given as its bytes."""
 
@@ -70,8 +112,9 @@ class PieceModel:
             elif field == 3:
                 normalizer = dict(_fields(value))
         self.bpe = trainer.get(3, _UNIGRAM) == _BPE
-        if trainer.get(3, _UNIGRAM) not in (_UNIGRAM, _BPE) or normalizer.get(2) or trainer.get(24):
-            raise ValueError("only unigram and BPE models without a character map or suffix marks are supported")
+        if trainer.get(3, _UNIGRAM) not in (_UNIGRAM, _BPE) or trainer.get(24):
+            raise ValueError("only unigram and BPE models without suffix marks are supported")
+        self.replace = _CharacterMap(normalizer[2]) if normalizer.get(2) else None
         self.prefix = bool(normalizer.get(3, 1))
         self.squeeze = bool(normalizer.get(4, 1))
         self.names = [piece[1].decode() for piece in pieces]
@@ -210,6 +253,8 @@ class PieceModel:
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text; none for an empty one."""
+        if self.replace:
+            text = self.replace(text)
         if self.squeeze:
             text = " ".join(part for part in text.split(" ") if part)
         if not text:
@@ -244,7 +289,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """doc_id, ids, n_tokens and ``decoded`` for each document's whole text.
 
     A null text counts as empty and has no ids. ``decoded`` is the text that the ids give back;
-    it equals the text unless the model's normaliser drops spaces or the text holds ``▁`` itself.
+    it equals the text unless the model's normaliser replaces characters or drops spaces, or the
+    text holds ``▁`` itself.
     """
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

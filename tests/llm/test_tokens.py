@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import random
 import zlib
@@ -31,6 +32,21 @@ def test_pieces_equal_the_library(spark):
         assert model.decode(model.encode(text)) == text
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_character_map_equals_the_library(kind):
+    written, odd = io.BytesIO(), "ﬁ①ｶﾞe\u0301A\u030aÅ㌔\u200b\x01\u1112\u1161\u11ab▁ ²a\u0323\u0302\t\u3000…"
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(_random_texts(2000)), model_writer=written, model_type=kind, vocab_size=350,
+        byte_fallback=True, hard_vocab_limit=False, minloglevel=2,
+    )
+    library = sentencepiece.SentencePieceProcessor(model_proto=written.getvalue())
+    model, rng = pieces.PieceModel(written.getvalue()), random.Random(2)
+    made_up = ["".join(rng.choice(odd) for _ in range(rng.randint(1, 12))) for _ in range(3000)]
+    for text in [*TEXTS, *odd, *made_up]:
+        assert model.decode(model.encode(text)) == library.decode(library.encode(text)), text
+        assert model.encode(text).tolist() == library.encode(text), text
+
+
 def test_unigram_path_is_the_cheapest():
     piece = lambda name, score, kind: bytes([10, len(name.encode())]) + name.encode() + b"\x15" + np.float32(score).tobytes() + bytes([24, kind])
     listed = [("<unk>", 0, 2), ("▁", -2, 1), ("a", -3, 1), ("b", -3, 1), ("▁a", -4, 1), ("ab", -3.5, 1)]
