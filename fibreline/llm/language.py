@@ -9,7 +9,7 @@ fitted on rows kept out of training then makes the scores honest probabilities.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +64,7 @@ def train(
     l1: float = 0.02,
     l2: float = 0.1,
 ) -> LanguageModel:
-    """Weights from four in five rows, the temperature from the rest; no languages without rows."""
+    """Weights from four in five rows of each language, the temperature from the rest; no languages without rows."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], [], np.zeros(0))
@@ -82,8 +82,8 @@ def train(
         shrunk = np.sign(pull) * np.maximum(np.abs(pull) - l1, 0)
         return -shrunk / ((1 + np.sqrt(squares[at])) / alpha + l2)
 
-    aside = [i for i in range(len(rows)) if i % 5 == 4]
-    learned = [i for i in range(len(rows)) if i % 5 != 4]
+    place = (np.cumsum(truth, axis=0) * truth).sum(axis=1)
+    aside, learned = np.flatnonzero(place % 5 == 0), np.flatnonzero(place % 5)
     rng = np.random.default_rng(7)
     for _ in range(epochs):
         for i in rng.permutation(learned):
@@ -95,7 +95,7 @@ def train(
             squares[at] = grown
     final = weights(slice(None))
     temperature = 1.0
-    if aside:
+    if len(aside):
         logits = np.array([vectors[i][1] @ final[vectors[i][0]] for i in aside])
         loss = lambda t: -np.log(np.maximum((_softmax(logits / t) * truth[aside]).sum(axis=1), 1e-12)).mean()
         temperature = min(np.geomspace(0.1, 10, 81), key=loss)
@@ -105,8 +105,19 @@ def train(
 
 
 def fit(docs: DataFrame, max_rows: int = 3000) -> LanguageModel:
-    """Model from at most ``max_rows`` of the documents (doc_id, text, lang) that have a language."""
-    return train(*labelled_frequencies(docs, docs.select("doc_id", F.col("lang").alias("label")), ORDERS, BITS, max_rows))
+    """Model from at most ``max_rows`` of the documents (doc_id, text, lang) that have a language.
+
+    Each language gets as many rows as the others while it has any, so that rare ones are learned
+    too. The biases are then set back to how common the languages are.
+    """
+    marked = docs.select("doc_id", F.col("lang").alias("label"))
+    rows, taken = labelled_frequencies(docs, marked, ORDERS, BITS, max_rows, even=True)
+    model = train(rows, taken)
+    if not model.languages:
+        return model
+    common = dict(marked.filter(F.col("label").isin(model.languages)).groupBy("label").count().collect())
+    shift = [np.log(common[name] / taken.count(name)) for name in model.languages]
+    return replace(model, biases=model.biases + shift)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

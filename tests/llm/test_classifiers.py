@@ -39,6 +39,14 @@ def test_languages_of_documents_never_seen(spark, documents):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_rare_language_is_learned(spark):
+    words = {"en": "the thing with which they were", "de": "und nicht aber auch der über", "eu": "eta zuen baina ere dute izan"}
+    names = ["eu" if i % 2000 == 7 else "de" if i % 3 else "en" for i in range(8000)]
+    rows = [(i, f"{words[name]} {i}", name) for i, name in enumerate(names)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), 300)
+    assert model.predict([text for _, text, _ in rows])[0] == names
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(ODD, "doc_id bigint, text string, score string")
     model = language.fit(docs.withColumn("lang", F.lit("en")))
