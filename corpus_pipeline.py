@@ -14,7 +14,11 @@ from fibreline.session import scratch_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language that can be named: null, or without a letter."""
+    """Drop documents whose text is null or has no letter, and no others.
+
+    The score decides nothing: clean texts score as low as 0.34, while a single letter among
+    digits can score 1, so no minimum would part them.
+    """
     return language.drop_unidentified(docs, language.fit(docs))
 
 
