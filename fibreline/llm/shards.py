@@ -24,6 +24,8 @@ from fibreline.session import cut_lineage
 _UNITS = 4000
 #: Units above a shard's fair size divided by this are heavy; so there are at most shards times this.
 _HEAVY = 1000
+#: Pieces for each shard that a split group fills: small enough that differencing levels them.
+_PIECES = 16
 _KEYS = ["text_hash", "text_crc32", "size", "piece"]
 
 
@@ -79,7 +81,7 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     groups = rows.groupBy("text_hash", "text_crc32", "size").agg((F.count("*") * F.col("size")).alias("bytes"))
     # Fewer groups than shards can each be larger than a shard.
     large = groups.filter(F.col("bytes") * shards > total).select(
-        "text_hash", "text_crc32", "size", F.ceil(F.col("bytes") * shards / total).alias("pieces")
+        "text_hash", "text_crc32", "size", F.ceil(F.col("bytes") * shards * _PIECES / total).alias("pieces")
     )
     piece = F.pmod(F.xxhash64("doc_id", "text_hash"), F.coalesce("pieces", F.lit(1)))
     rows = rows.join(F.broadcast(large), ["text_hash", "text_crc32", "size"], "left").withColumn("piece", piece).drop("pieces")

@@ -82,6 +82,12 @@ def test_shards_are_level_and_keep_groups(spark):
     assert (found[found["size"] != 308].groupby(["text_crc32", "size"])["shard"].nunique() == 1).all()
 
 
+def test_copies_that_fill_many_shards_are_level(spark):
+    rows = [(i, "hot" * 100, None, "x") for i in range(3300)] + [(9000 + i, f"{i:0300}", None, "x") for i in range(6700)]
+    sizes = shards.assign_shards(spark.createDataFrame(rows, DOCS), 24).groupBy("shard").agg(F.sum("size").alias("size")).toPandas()["size"]
+    assert len(sizes) == 24 and sizes.max() < 1.005 * sizes.mean()
+
+
 def test_differencing_fills_around_a_large_unit():
     sizes = [100, *([1] * 200)]
     found = shards.differencing(sizes, 3)
