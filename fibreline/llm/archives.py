@@ -102,6 +102,13 @@ def _header(head: bytes, name: str) -> str | None:
     return found[1].decode("utf-8", "replace") if found else None
 
 
+def _whole_number(text: str) -> int | None:
+    """The number that a text holds, if it is whole and fits a signed 64-bit integer."""
+    found = re.fullmatch(r"(-?)0*(\d{1,19})", text)
+    number = int(found[1] + found[2]) if found else None
+    return number if number is not None and -(1 << 63) <= number < 1 << 63 else None
+
+
 def captures(archives: DataFrame) -> DataFrame:
     """One row per record of ARC files given as rows with ``content``, as Spark's ``binaryFile`` source reads them."""
 
@@ -112,11 +119,10 @@ def captures(archives: DataFrame) -> DataFrame:
                 for record in read_arc(archive.as_buffer().to_pybytes()):
                     is_http = record.content[:5] == b"HTTP/"
                     head, _, payload = record.content.partition(_END) if is_http else (b"", b"", record.content)
-                    number = _header(head, CAPTURE_HEADER) or ""
                     fields = record.fields
                     rows.append(
                         (
-                            int(number) if re.fullmatch(r"-?\d{1,18}", number) else None,
+                            _whole_number(_header(head, CAPTURE_HEADER) or ""),
                             fields["url"],
                             fields.get("ip-address"),
                             _iso_date(fields.get("archive-date", "")),

@@ -166,6 +166,18 @@ def test_arc_becomes_warc(spark):
     assert (other["record_type"], bytes(other["payload"])) == ("resource", b"192.0.2.1")
 
 
+def test_capture_numbers_of_64_bits(spark):
+    page = b"long " * 40
+    numbers = [b"9223372036854775807", b"1000000000000000000", b"9223372036854775808", b"-9223372036854775808", b"0" * 5000 + b"12"]
+    records = [(f"http://{i}/", "2001", b"HTTP/1.1 200 OK\r\nX-Capture-Number: " + n + b"\r\n\r\n" + page) for i, n in enumerate(numbers)]
+    found = archives.captures(spark.createDataFrame([(_arc(1, records),)], "content binary")).collect()
+    assert [r["capture"] for r in found] == [(1 << 63) - 1, 10**18, None, -(1 << 63), 12]
+    path = scratch_path(spark, "test-warc-numbers")
+    archives.convert(spark.createDataFrame([(_arc(1, records[:2]),)], "content binary"), path)
+    kinds = {r["uri"]: (r["record_type"], r["refers_to"]) for r in archives.read_warc(spark, path).collect()}
+    assert kinds == {"http://1/": ("response", None), "http://0/": ("revisit", f"<urn:capture:{10**18}>")}
+
+
 def test_tables_without_documents(spark):
     docs = spark.createDataFrame([], DOCS)
     for result in (simhash.near_duplicates(docs), simhash.keep_one_of_each(docs), mixing.mix(docs), mixing.mix_plan(docs), shards.assign_shards(docs)):
