@@ -23,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fibreline.llm.counting import added_up
+from fibreline.llm.counting import NumberTable, added_up
 from fibreline.llm.samples import fold
 from fibreline.session import scratch_path
 
 DEPTH = 5
 #: Words and n-grams sent to the executors; the rest is joined.
-MOST_WORDS, MOST_GRAMS = 300_000, 2_000_000
+MOST_WORDS, MOST_GRAMS = 300_000, 1_000_000
 _END = b"\n"
 _COUNTED_WORDS = 500_000
 #: Bytes of text worked on at once.
@@ -200,23 +200,20 @@ def score_texts(
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = few_words.value
         weights = dict(zip(common.column("word").to_pylist(), np.log10(common.column("n").to_numpy() + 0.1).tolist(), strict=True))
-        known, values = few_grams.value.column("gram").to_numpy(), few_grams.value.column("log10_p").to_numpy()
-        order = np.argsort(known)
-        known, values = np.append(known[order], -1), np.append(values[order], 0.0)
+        chances = NumberTable(few_grams.value.column("gram").to_numpy(), few_grams.value.column("log10_p").to_numpy())
         for batch in batches:
             rows = []
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 found = tokens(text)
-                rare = [word for word in found if word not in weights]
-                base = math.fsum(weights[word] for word in found if word in weights)
+                known = [weight for weight in map(weights.get, found) if weight is not None]
+                rare = [word for word in found if word not in weights] if len(known) < len(found) else []
                 total, size, rare_grams = 0.0, 0, []
                 for part in _grams(found, depth):
-                    at = np.searchsorted(known[:-1], part)
-                    hit = known[at] == part
-                    total += values[at[hit]].sum()
+                    values, hit = chances.find(part)
+                    total += values.sum()
                     size += len(part)
                     rare_grams.append(part[~hit])
-                rows.append((len(found), len(found) - len(rare), base, total, size, rare, np.concatenate(rare_grams)))
+                rows.append((len(found), len(known), math.fsum(known), total, size, rare, np.concatenate(rare_grams)))
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], kind) for kind in kinds]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fibreline.llm.counting import added_up
+from fibreline.llm.counting import NumberTable, added_up
 from fibreline.session import cut_lineage, scratch_path
 
 _BREAK = b"\xff"  # no byte of UTF-8 text
@@ -133,15 +133,11 @@ def _word_finder(words: pa.Table) -> Callable:
 
 
 def _pair_finder(groups: pa.Table) -> Callable:
-    pairs, numbers = groups.column("pair").to_numpy(), groups.column("id").to_numpy()
-    order = np.argsort(pairs)
-    pairs, numbers = np.append(pairs[order], 0), np.append(numbers[order], 0)
+    known = NumberTable(groups.column("pair").to_numpy(), groups.column("id").to_numpy())
 
     def find(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         column = batch.column("shorter")
-        wanted = _adjacent(column)
-        at = np.searchsorted(pairs[:-1], wanted)
-        return np.where(pairs[at] == wanted, numbers[at], 0), column.value_lengths().to_numpy()
+        return known.find(_adjacent(column))[0].astype(np.int32), column.value_lengths().to_numpy()
 
     return find
 
