@@ -61,12 +61,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         store.publish(jobs.load_fx_rates(store, sources, args.run_date), job="load_fx_rates", run_date=args.run_date)
     elif args.command == "preview":
         targets = jobs.run_monthly_works(store, sources, dry_run=True)
-        if targets:
-            history = jobs.run_monthly_billing(
-                store, sources, args.run_date, dry_run=True, ledger=jobs.target(targets["naps_obras"], "naps_obras")
-            )
-            changes = monthly.preview_changes_of(store, {**targets, "evolucion_obras": history})
-            changes.groupBy("target", "action").count().orderBy("target", "action").show(truncate=False)
+        changes = monthly.preview_monthly_run(store, sources, args.run_date, targets)
+        changes.groupBy("target", "action").count().orderBy("target", "action").show(truncate=False)
     return 0
 
 

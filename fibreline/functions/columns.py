@@ -82,12 +82,14 @@ def first_of_month(d: str | Column) -> Column:
 def strict_json(text: str | Column) -> Column:
     """The JSON value that a text consists of, as a variant; null if the text is anything more or less.
 
-    The JSON parser ignores what follows a complete value, so the text is parsed as the only
-    element of an array.
+    The JSON parser ignores what follows a complete value, so the text is parsed in two places: as
+    the only element of an array, and as the only member of an object. What closes one of them
+    early is an error in the other, so nothing can follow the value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
-    alone = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(alone, F.variant_get(wrapped, "$[0]", "variant"))
+    element = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), _col(text), F.lit("}")))
+    alone = F.variant_get(element, "$[1]", "variant").isNull() & member.isNotNull()
+    return F.when(alone, F.variant_get(element, "$[0]", "variant"))
 
 
 def _stage_array(stage: str | Column) -> Column:

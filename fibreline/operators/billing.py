@@ -2,10 +2,9 @@
 
 Movements are the largest table. Landed copies share a movement id, so they
 are removed first; then movements are reduced to one row per customer and
-day. Every "since a start date" sum is a range join of those daily rows with
-the starts on the customer id, so its cost follows customers times days
-with movements, not raw movements, and a wholesale account holding a large
-share of the movements still adds at most one row per day.
+day. Every "since a start date" sum is read off a running total over those
+days, from the latest back to the start, so an account with many contracts
+costs one row for each day and each start, not one for each pair of them.
 """
 
 from __future__ import annotations
@@ -181,6 +180,22 @@ def billing_start_dates(port_dates: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+_DAILY = ["paid", "payments", "net_billed", "bills"]
+
+
+def totals_since(starts: DataFrame, daily: DataFrame, start: str) -> DataFrame:
+    """The rows of ``starts`` with the sums of ``daily_totals`` from their date ``start`` on, joined by customer_id.
+
+    Days and starts of a customer are put in one order, latest first and a day before the starts
+    on it, and each start takes the running total. Sums are null without a movement.
+    """
+    days = daily.select("customer_id", F.col("movement_date").alias("day"), *_DAILY, F.lit(None).cast(starts.select(F.struct("*")).schema[0].dataType).alias("of"))
+    asked = starts.select("customer_id", F.col(start).alias("day"), *(F.lit(None).cast(daily.schema[c].dataType).alias(c) for c in _DAILY), F.struct("*").alias("of"))
+    back = Window.partitionBy("customer_id").orderBy(F.col("day").desc(), F.col("of").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    running = days.unionAll(asked).select("of", *(F.sum(c).over(back).alias(c) for c in _DAILY))
+    return running.filter("of is not null").select("of.*", *_DAILY)
+
+
 def paid_vs_billed(starts: DataFrame, customers: DataFrame, daily: DataFrame, brand: str) -> DataFrame:
     """codigo_cliente, fecha_inicio, monto_abonado, monto_facturado for one brand.
 
@@ -191,11 +206,7 @@ def paid_vs_billed(starts: DataFrame, customers: DataFrame, daily: DataFrame, br
         F.col("code").isNotNull()
     ).distinct()
     owners = customers.filter(F.col("system") == F.lit(brand)).select("customer_id", "code").join(keyed, "code")
-    joined = owners.join(
-        daily.withColumnRenamed("customer_id", "cid"),
-        (F.col("customer_id") == F.col("cid")) & (F.col("movement_date") >= F.col("fecha_inicio")),
-    )
-    sums = joined.groupBy("code", "fecha_inicio").agg(
+    sums = totals_since(owners, daily, "fecha_inicio").groupBy("code", "fecha_inicio").agg(
         F.sum("paid").alias("paid"),
         F.sum("payments").alias("payments"),
         F.sum("net_billed").alias("billed"),
@@ -213,13 +224,12 @@ def sums_since_contract_start(contracts: DataFrame, daily: DataFrame, kind: str)
     """contract_id, customer_id, from_date, total, count of ``kind`` movements on or after the start."""
     amount, count = ("paid", "payments") if kind == "payment" else ("net_billed", "bills")
     started = contracts.filter(F.col("from_date").isNotNull()).select("contract_id", "customer_id", "from_date")
-    d = daily.select(F.col("customer_id").alias("cid"), "movement_date", F.col(amount).alias("a"), F.col(count).alias("n"))
-    joined = started.join(
-        d, (F.col("customer_id") == F.col("cid")) & (F.col("movement_date") >= F.col("from_date")), "left"
-    )
-    return joined.groupBy("contract_id", "customer_id", "from_date").agg(
-        F.coalesce(F.sum("a"), _zero()).cast("decimal(38,2)").alias("total"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("count"),
+    return totals_since(started, daily, "from_date").select(
+        "contract_id",
+        "customer_id",
+        "from_date",
+        F.coalesce(amount, _zero()).cast("decimal(38,2)").alias("total"),
+        F.coalesce(count, F.lit(0)).cast("bigint").alias("count"),
     )
 
 

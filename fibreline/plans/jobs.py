@@ -12,8 +12,10 @@ one step; a target is otherwise materialised once, by its publish.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -129,7 +131,18 @@ def build_occupancy_registry(
     return registry
 
 
-def build_contract_history(
+class DatedRows(NamedTuple):
+    """All rows that a dated table now has for some dates; its other dates stay as they are."""
+
+    rows: DataFrame
+    dates: list[dt.date]
+
+    def over(self, table: DataFrame) -> DataFrame:
+        """``table`` with the rows of these dates replaced."""
+        return table.filter(~F.col("fecha").isin(self.dates)).unionByName(self.rows) if self.dates else table
+
+
+def contract_history_changes(
     store: TableStore,
     sources,
     ledger: DataFrame,
@@ -138,16 +151,16 @@ def build_contract_history(
     run_date,
     on_step: StepHook = _noop,
     daily: DataFrame | None = None,
-) -> DataFrame:
-    """New version of ``evolucion_obras`` for one brand and run date.
+) -> DatedRows:
+    """What one brand's run changes in ``evolucion_obras``, by date.
 
     Appends the brand's dated snapshot unless that (brand, run date) was
     already published, flags technology changes on every dated row of each
     affected customer, and overwrites amounts since start on the run date's
-    rows. Start dates pair the ledger's activation dates with this run's
-    snapshot rows, so a brand's amounts do not depend on which brand ran
-    first or on a repeated run. Without codes for the brand the history is
-    returned unchanged.
+    rows. Earlier dates come along only if a flag changes on them. Start dates pair
+    the ledger's activation dates with this run's snapshot rows, so a brand's amounts do not
+    depend on which brand ran first or on a repeated run. Without codes for the brand nothing
+    changes.
     """
     codes = (
         ledger.filter(
@@ -160,21 +173,28 @@ def build_contract_history(
     )
     codes = cut_lineage(codes)
     if not _has_rows(codes):
-        return history
+        return DatedRows(history.limit(0), [])
     snapshot = cut_lineage(
         billing.contract_snapshot(codes, sources.customers, sources.contracts, sources.contract_details, brand, run_date)
     )
-    if not store.published("contract_history", brand, run_date):
-        history = history.unionByName(snapshot)
-    on_step(f"append_snapshot_{brand}")
-
     values = codes.select(code_value("codigo_cliente").alias("customer_code")).distinct()
     changes = (
         billing.latest_tech_change(sources.tickets)
         .filter(F.col("system") == F.lit(brand))
         .join(values.select(F.col("customer_code").cast("string").alias("codigo_cliente")), "codigo_cliente", "left_semi")
     )
-    history = merge.update_by_key(history, changes, ["codigo_cliente"], ["cambio_tecnologia", "fecha_cambio_tec"])
+    changes = cut_lineage(changes)
+    today = F.col("fecha") == F.lit(run_date).cast("date")
+    flags = ["cambio_tecnologia", "fecha_cambio_tec"]
+    new = changes.select("codigo_cliente", F.struct(*flags).alias("new"))
+    stale = history.filter(~today).join(new, "codigo_cliente").filter(~F.struct(*flags).eqNullSafe(F.col("new")))
+    # One date for each month at most.
+    dates = [r["fecha"] for r in stale.select("fecha").distinct().collect()] + [dt.date.fromisoformat(str(run_date))]
+    rows = history.filter(F.col("fecha").isin(dates))
+    if not store.published("contract_history", brand, run_date):
+        rows = rows.unionByName(snapshot)
+    on_step(f"append_snapshot_{brand}")
+    rows = merge.update_by_key(rows, changes, ["codigo_cliente"], flags)
     on_step(f"apply_tech_changes_{brand}")
 
     starts = billing.billing_start_dates(ledger.select("codigo_cliente", "fecha_alta"), snapshot)
@@ -185,23 +205,20 @@ def build_contract_history(
         F.col("monto_abonado").cast("decimal(18,2)").alias("monto_abonado"),
         F.col("monto_facturado").cast("decimal(18,2)").alias("monto_facturado"),
     )
-    # Only the run date's rows take amounts; the filters reach the dated folders of the history.
-    today = F.col("fecha") == F.lit(run_date).cast("date")
-    dated = merge.update_by_key(history.filter(today), latest, ["codigo_cliente"], ["monto_abonado", "monto_facturado"])
-    history = history.filter(~today).unionByName(dated)
+    dated = merge.update_by_key(rows.filter(today), latest, ["codigo_cliente"], ["monto_abonado", "monto_facturado"])
     on_step(f"apply_amounts_{brand}")
-    return history
+    return DatedRows(rows.filter(~today).unionByName(dated), dates)
 
 
 def append_snapshot_once(store: TableStore, snapshot: DataFrame, brand: str, run_date) -> bool:
     """Append a dated snapshot to the published history unless this (brand, run date) is already there.
 
-    Returns True when it appended. The history is written partitioned by date.
+    Returns True when it appended. Only the run date's folder is written.
     """
     if store.published("contract_history", brand, run_date):
         return False
-    history = merge.append_snapshot(store.read("evolucion_obras"), snapshot.drop("fecha"), run_date)
-    store.publish({"evolucion_obras": history}, job="contract_history", brand=brand, run_date=run_date)
+    dated = merge.append_snapshot(store.read("evolucion_obras", [run_date]), snapshot.drop("fecha"), run_date)
+    store.publish({"evolucion_obras": dated}, job="contract_history", brand=brand, run_date=run_date, dates=[run_date])
     return True
 
 
@@ -248,37 +265,36 @@ def run_monthly_works(
     return targets
 
 
-def run_monthly_billing(
-    store: TableStore,
-    sources,
-    run_date,
-    brands=config.BRANDS,
-    dry_run: bool = False,
-    on_step: StepHook = _noop,
-    ledger: DataFrame | None = None,
-) -> DataFrame:
-    """Contract history for each brand in order over the port ledger, published per brand.
+def run_monthly_billing(store: TableStore, sources, run_date, brands=config.BRANDS, on_step: StepHook = _noop) -> DataFrame:
+    """Contract history for each brand in order over the current port ledger, published per brand.
 
     A (brand, run date) already published is a finished step and is skipped,
     so repeating a run changes nothing and a run stopped between brands
-    resumes with the next one. ``ledger`` defaults to the store's current
-    port ledger; a dry run passes the ledger its own dry works run computed.
+    resumes with the next one. Dates that a brand leaves alone are not written again.
     """
-    ledger = store.read("naps_obras") if ledger is None else ledger
-    history = store.read("evolucion_obras")
     pending = [b for b in brands if not store.published("contract_history", b, run_date)]
-    if not pending:
-        return history
-    # Movements are the largest extract: remove copies and reduce them to
-    # customer-day totals once for all brands of the run.
-    daily = cut_lineage(billing.daily_totals(sources.movements))
+    if pending:
+        ledger = store.read("naps_obras")
+        # Movements are the largest extract: remove copies and reduce them to
+        # customer-day totals once for all brands of the run.
+        daily = cut_lineage(billing.daily_totals(sources.movements))
+    for brand in pending:
+        history = store.read("evolucion_obras")
+        rows, dates = contract_history_changes(store, sources, ledger, history, brand, run_date, on_step, daily)
+        store.publish({"evolucion_obras": rows}, job="contract_history", brand=brand, run_date=run_date, dates=dates)
+        on_step(f"publish_history_{brand}")
+    return store.read("evolucion_obras")
+
+
+def planned_billing(store: TableStore, sources, run_date, ledger: DataFrame, brands=config.BRANDS) -> DatedRows:
+    """What ``run_monthly_billing`` would change over the port ledger of a dry works run; nothing is written."""
+    history, dates = store.read("evolucion_obras"), set()
+    pending = [b for b in brands if not store.published("contract_history", b, run_date)]
+    daily = cut_lineage(billing.daily_totals(sources.movements)) if pending else None
     for brand in pending:
-        history = build_contract_history(store, sources, ledger, history, brand, run_date, on_step, daily)
-        if not dry_run:
-            store.publish({"evolucion_obras": history}, job="contract_history", brand=brand, run_date=run_date)
-            on_step(f"publish_history_{brand}")
-            history = store.read("evolucion_obras")
-    return history
+        changes = contract_history_changes(store, sources, ledger, history, brand, run_date, daily=daily)
+        history, dates = changes.over(history), dates | set(changes.dates)
+    return DatedRows(history.filter(F.col("fecha").isin(list(dates))), sorted(dates))
 
 
 def run_monthly(store: TableStore, sources, run_date, on_step: StepHook = _noop) -> DataFrame:

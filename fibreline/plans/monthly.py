@@ -119,11 +119,14 @@ _KEYS = {
 }
 
 
-def preview_changes_of(store, targets: dict[str, DataFrame]) -> DataFrame:
-    """One row per insert, update or delete the given new target versions would make against ``store``."""
+def preview_changes_of(store, targets: dict[str, DataFrame], dates=None) -> DataFrame:
+    """One row per insert, update or delete the given new target versions would make against ``store``.
+
+    With ``dates``, a dated target holds these dates only, and no other is read.
+    """
     parts = []
     for name, after in targets.items():
-        before = store.read(name)
+        before = store.read(name, dates)
         after = jobs.target(after, name)
         if name in _KEYS:
             keys = _KEYS[name]
@@ -153,12 +156,13 @@ def preview_monthly_changes(spark: SparkSession, data_dir: str, run_date=config.
     store = jobs.new_store(spark, "preview")
     sources = Extracts(spark, data_dir)
     targets = jobs.run_monthly_works(store, sources, dry_run=True)
-    if not targets:
-        return spark.createDataFrame([], "target string, key string, action string, changed_columns array<string>")
-    history = jobs.run_monthly_billing(
-        store, sources, run_date, dry_run=True, ledger=jobs.target(targets["naps_obras"], "naps_obras")
-    )
-    return preview_changes_of(store, {**targets, "evolucion_obras": history})
+    return preview_monthly_run(store, sources, run_date, targets)
+
+
+def preview_monthly_run(store, sources, run_date, targets: dict[str, DataFrame]) -> DataFrame:
+    """Changes of a works run's ``targets`` and of the billing run that would follow."""
+    history = jobs.planned_billing(store, sources, run_date, jobs.target(targets["naps_obras"], "naps_obras"))
+    return preview_changes_of(store, {**targets, "evolucion_obras": history.rows}, history.dates)
 
 
 def _ledger_ctes() -> str:

@@ -8,6 +8,10 @@ commit, written as a single file in one Spark write. A run that fails before
 its commit leaves the prior versions current, and readers never see part of
 a run.
 
+A dated target is a set of folders, one for each date, which its commit rows list.
+A version that changes few dates writes only those and lists the folders of the
+others again, so its cost follows what changed and not all that was ever stored.
+
 The commit log also records which (job, brand, run date) triples were
 published, so a repeated dated run can be recognised and skipped.
 """
@@ -17,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +31,12 @@ from pyspark.sql.utils import AnalysisException
 from fibreline.sources.schemas import TARGET_SCHEMAS, struct_of
 
 LOG_SCHEMA = (
-    "seq bigint, target string, path string, job string, brand string, run_date date, committed_at timestamp_ntz"
+    "seq bigint, target string, path string, job string, brand string, run_date date, committed_at timestamp_ntz, "
+    "folders map<string,string>"
 )
 
-# Targets written partitioned by a column, so dated snapshots land in their own folders.
-PARTITIONS = {"evolucion_obras": ["fecha"]}
+# Targets with a folder for each value of a date column.
+DATED = {"evolucion_obras": "fecha"}
 
 
 class TableStore:
@@ -73,13 +78,22 @@ class TableStore:
                 latest[r["target"]] = (r["seq"], r["path"])
         return {t: p for t, (_, p) in latest.items()}
 
-    def read(self, target: str) -> DataFrame:
-        """The current version of a target; an empty table of its schema when never published."""
+    def folders(self, target: str) -> dict[str, str]:
+        """Date to folder of a dated target's current version."""
+        versions = [r for r in self._log_rows() if r["target"] == target]
+        return dict(max(versions, key=lambda r: r["seq"])["folders"]) if versions else {}
+
+    def read(self, target: str, dates: Iterable | None = None) -> DataFrame:
+        """The current version of a target, or of a dated one the given dates only; empty when never published."""
         schema = struct_of(TARGET_SCHEMAS[target])
-        path = self.current().get(target)
-        if path is None:
+        if target in DATED:
+            wanted = None if dates is None else {str(day) for day in dates}
+            paths = [path for day, path in sorted(self.folders(target).items()) if wanted is None or day in wanted]
+        else:
+            paths = [path for name, path in self.current().items() if name == target]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read_versions(self, target: str) -> DataFrame:
         """Every published version of a target under each other, with ``seq`` and ``run_date`` of its commit."""
@@ -107,8 +121,13 @@ class TableStore:
         job: str,
         brand: str | None = None,
         run_date=None,
+        dates: Iterable | None = None,
     ) -> int:
-        """Write new versions of ``targets`` and make them current together; return the commit number."""
+        """Write new versions of ``targets`` and make them current together; return the commit number.
+
+        With ``dates``, a dated target holds all rows of these dates and of no other, and the
+        other dates of its version before stay as they are.
+        """
         if not targets:
             return -1
         self.refresh()
@@ -116,24 +135,30 @@ class TableStore:
         seq = 1 + max((r["seq"] for r in rows), default=0)
         token = uuid.uuid4().hex[:8]
         paths = {name: f"{self.root}/{name}/v{seq:06d}-{token}" for name in targets}
-
-        def write(name: str) -> None:
-            schema = struct_of(TARGET_SCHEMAS[name])
-            rows, folders = targets[name].select(*schema.fieldNames()), PARTITIONS.get(name, [])
-            if folders:
-                # Rows of a folder come together, in tasks of even size, so a folder gets few files.
-                rows = rows.hint("rebalance", *folders)
-            rows.write.mode("errorifexists").partitionBy(*folders).parquet(paths[name])
+        replaced = {str(day) for day in dates or ()}
+
+        def write(name: str) -> dict[str, str] | None:
+            """Write one target; of a dated one, return the folders of its new version."""
+            rows = targets[name].select(*struct_of(TARGET_SCHEMAS[name]).fieldNames())
+            if name not in DATED:
+                rows.write.mode("errorifexists").parquet(paths[name])
+                return None
+            # Rows of a folder come together, in tasks of even size, so a folder gets few files.
+            dated = rows.withColumn("day", F.col(DATED[name]).cast("string")).hint("rebalance", "day")
+            dated.write.mode("errorifexists").partitionBy("day").parquet(paths[name])
+            schema = f"{TARGET_SCHEMAS[name]}, day string"
+            written = self.spark.read.schema(schema).parquet(paths[name]).select("day").distinct().collect()
+            kept = {} if dates is None else {d: p for d, p in self.folders(name).items() if d not in replaced}
+            return kept | {r["day"]: f"{paths[name]}/day={r['day']}" for r in written}
 
         # The targets of a run are independent Spark jobs; they are written side
         # by side, and only the commit row below makes them current.
         with ThreadPoolExecutor(max_workers=len(targets)) as pool:
-            for done in [pool.submit(write, name) for name in targets]:
-                done.result()
+            folders = dict(zip(targets, pool.map(write, targets), strict=True))
         day = None if run_date is None else dt.date.fromisoformat(str(run_date))
         now = dt.datetime.now().replace(microsecond=0)
         commit = self.spark.createDataFrame(
-            [(seq, name, path, job, brand, day, now) for name, path in paths.items()], LOG_SCHEMA
+            [(seq, name, path, job, brand, day, now, folders[name]) for name, path in paths.items()], LOG_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self.log_path)
         self._rows = None

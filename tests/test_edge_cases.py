@@ -187,8 +187,9 @@ def test_brand_without_codes_leaves_history_unchanged(spark):
     history = spark.createDataFrame(
         [(D(2026, 11, 28), "5", None, None, None, None, None, None, None, None)], store.read("evolucion_obras").schema
     )
-    out = jobs.build_contract_history(store, x, ledger, history, "B", D(2026, 12, 28))
-    assert out.collect() == history.collect()
+    changes = jobs.contract_history_changes(store, x, ledger, history, "B", D(2026, 12, 28))
+    assert changes.dates == []
+    assert changes.over(history).collect() == history.collect()
     assert store.current() == {}
 
 
@@ -242,7 +243,7 @@ def test_bills_without_payment_keep_balance_figures(spark):
     ledger = spark.createDataFrame(
         [("1", "N", 8, 1, "W-1", "5", None, D(2023, 1, 1), None, "1")], store.read("naps_obras").schema
     )
-    out = jobs.build_contract_history(store, x, ledger, store.read("evolucion_obras"), "W", D(2026, 12, 28)).collect()
+    out = jobs.contract_history_changes(store, x, ledger, store.read("evolucion_obras"), "W", D(2026, 12, 28)).rows.collect()
     assert [(r["monto_abonado"], r["monto_facturado"]) for r in out] == [(decimal.Decimal("10.00"), decimal.Decimal("2.00"))]
 
 

@@ -105,3 +105,31 @@ def test_ledger_changes_compare_published_versions(spark):
         store.publish({"naps_obras": spark.createDataFrame(rows, TARGET_SCHEMAS["naps_obras"])}, job="ledger", run_date=day)
     got = {str(r["run_date"]): tuple(r)[1:] for r in jobs.ledger_changes(store).collect()}
     assert got == {"2026-01-28": (3, 0, 0, 0, 0, 0, 0), "2026-02-28": (1, 1, 2, 1, 1, 0, 1)}
+
+
+def test_a_run_writes_only_the_dates_that_change(spark):
+    import datetime as dt
+
+    store = jobs.new_store(spark, "dates")
+    ports = [("1", "N", 8, 1, "W-1", "5", None, dt.date(2023, 1, 1), None, "1")]
+    store.publish({"naps_obras": spark.createDataFrame(ports, TARGET_SCHEMAS["naps_obras"])}, job="ledger")
+
+    def month(run_date, *tickets):
+        from fibreline.sources.extracts import ExtractFrames
+        from fibreline.sources.schemas import RAW_SCHEMAS
+
+        rows = {"customers": [(1, "W", 5, None, None, [], None)], "tickets": list(tickets)}
+        sources = ExtractFrames(**{n: spark.createDataFrame(rows.get(n, []), s) for n, s in RAW_SCHEMAS.items()})
+        planned = jobs.planned_billing(store, sources, run_date, store.read("naps_obras"))
+        expected = normalise(planned.over(store.read("evolucion_obras")).collect())
+        assert normalise(jobs.run_monthly_billing(store, sources, run_date).collect()) == expected
+        return store.folders("evolucion_obras"), [str(day) for day in planned.dates]
+
+    change = lambda at: (at.day, "W", 5, 137, "cerrado (resuelto)", at, at)
+    first, _ = month("2026-10-28")
+    second, dates = month("2026-11-28")
+    assert dates == ["2026-11-28"] and second["2026-10-28"] == first["2026-10-28"]
+    third, dates = month("2026-12-28", change(dt.datetime(2026, 12, 3)))
+    assert dates == ["2026-10-28", "2026-11-28", "2026-12-28"] and third["2026-10-28"] != first["2026-10-28"]
+    assert {r["fecha_cambio_tec"] for r in store.read("evolucion_obras").collect()} == {dt.datetime(2026, 12, 3)}
+    assert {str(r["fecha"]) for r in store.read("evolucion_obras", ["2026-11-28"]).collect()} == {"2026-11-28"}

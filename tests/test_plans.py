@@ -66,3 +66,10 @@ def test_top_billed_reads_only_the_movement_columns_it_sums(spark, data_root):
     movements = _scans_of(plan, "movements")
     assert movements
     assert all("recorded_at" not in b for b in movements)
+
+
+def test_sums_since_a_start_pair_no_days_with_starts(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    for report in (billing.paid_vs_billed, billing.payments_since_contract_start, billing.net_billed_since_contract_start):
+        joins = [line for line in _formatted(report(spark, data_dir)).splitlines() if line.startswith("Join condition")]
+        assert all("movement_date" not in line for line in joins)

@@ -60,3 +60,14 @@ def test_only_a_whole_json_text_is_a_stage(spark, stage, name):
     from fibreline.functions import stage_name
 
     assert spark.createDataFrame([(stage,)], "stage string").select(stage_name("stage")).first()[0] == name
+
+
+def test_nothing_may_follow_a_json_value(spark):
+    from fibreline.functions import stage_name, strict_json
+
+    good = ['[3, "A]"]', ' {"a": [1]} ', "7", '"]}"']
+    bad = ["[3, 4]] x", "[3, 4]]", "[1] [2]", "1, 2", '{"a": 1}]', '{"a": 1}] junk', '{"a": 1}}', '1, "b": 2', '1], "b": [2', "", "x", None]
+    rows = spark.createDataFrame([(text,) for text in good + bad], "text string")
+    kept = rows.filter(strict_json("text").isNotNull()).collect()
+    assert sorted(r["text"] for r in kept) == sorted(good)
+    assert rows.filter(stage_name("text").isNotNull()).count() == 1
