@@ -1,4 +1,4 @@
-"""What the log of port changes tells about the past: occupancy by month, and tickets by box.
+"""What the log of port changes tells about the past: occupancy, connections, and tickets by box.
 
 A port's values hold from one log record to the next; of several records at one instant the
 greatest change id counts. Repeated records are equal rows and change nothing here.
@@ -57,8 +57,8 @@ def box_occupancy_by_month(port_history: DataFrame, ports: DataFrame, devices: D
 def connected_spans(port_history: DataFrame, ports: DataFrame, devices: DataFrame) -> DataFrame:
     """device_id, system, customer_code, since, until: when a box had a port of a customer.
 
-    The spans of one customer on one box don't overlap, however many ports they had there. A span
-    that still lasts has no ``until``.
+    The spans of one customer on one box neither overlap nor touch, however many ports they had
+    there. A span that still lasts has no ``until``.
     """
     of_port = Window.partitionBy("port_id").orderBy("changed_at", "change_id")
     held = (
@@ -77,12 +77,25 @@ def connected_spans(port_history: DataFrame, ports: DataFrame, devices: DataFram
     customer = ["device_id", "system", "customer_code"]
     steps = held.select(*customer, edges.alias("edge")).select(*customer, "edge.*").filter("at is not null")
     in_time = Window.partitionBy(*customer).orderBy("at")
-    return (
-        steps.groupBy(*customer, "at")
-        .agg(F.sum("step").alias("step"))
-        .select(*customer, F.col("at").alias("since"), F.lead("at").over(in_time).alias("until"), F.sum("step").over(in_time).alias("held"))
-        .filter("held > 0")
-        .drop("held")
+    held = steps.groupBy(*customer, "at").agg(F.sum("step").alias("step")).withColumn("held", F.sum("step").over(in_time) > 0)
+    turns = held.withColumn("was", F.lag("held", 1, False).over(in_time)).filter("held != was")
+    return turns.select(*customer, F.col("at").alias("since"), F.lead("at").over(in_time).alias("until"), "held").filter("held").drop("held")
+
+
+def customer_connections(port_history: DataFrame, ports: DataFrame, devices: DataFrame) -> DataFrame:
+    """system, customer_code, device_id, connected_at, disconnected_at, previous_device_id: stays on access boxes.
+
+    A customer's stays are put in the order in which they began; a stay whose ``previous_device_id`` is
+    another box is a move or a further connection, and one that ended without a later one a loss.
+    """
+    customer = ["system", "customer_code"]
+    stays = Window.partitionBy(*customer).orderBy("since", "device_id")
+    return connected_spans(port_history, ports, devices).select(
+        *customer,
+        "device_id",
+        F.col("since").alias("connected_at"),
+        F.col("until").alias("disconnected_at"),
+        F.lag("device_id").over(stays).alias("previous_device_id"),
     )
 
 

@@ -242,3 +242,57 @@ def port_days(registrations: DataFrame, period_end) -> DataFrame:
         F.sum(F.bit_count("days")).alias("port_days"),
         F.sum(F.bit_count("disputed")).alias("disputed_days"),
     )
+
+
+def registration_survival(registrations: DataFrame, period_end) -> DataFrame:
+    """company, days, at_risk, ended, survival: the share of an operator's registrations still held after so many days.
+
+    The product-limit estimate: registrations that are open at ``period_end`` count as held for as long as
+    they have lasted. Those cancelled on or before their start take no part. Registrations are added up by
+    length first, so the order within an operator covers its different lengths only.
+    """
+    end = F.lit(period_end).cast("date")
+    ended = F.coalesce(F.col("date_cancel") <= end, F.lit(False))
+    held = installed(registrations).filter((F.col("date_from") <= end) & (F.col("date_cancel").isNull() | (F.col("date_cancel") > F.col("date_from"))))
+    lengths = (
+        held.select("company", F.datediff(F.when(ended, F.col("date_cancel")).otherwise(end), "date_from").alias("days"), ended.cast("int").alias("ended"))
+        .groupBy("company", "days")
+        .agg(F.count("*").alias("held"), F.sum("ended").alias("ended"))
+    )
+    company = Window.partitionBy("company")
+    at_risk = F.sum("held").over(company.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0))
+    so_far = company.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        lengths.withColumn("at_risk", at_risk)
+        .filter("ended > 0")
+        .select("company", "days", "at_risk", "ended", F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far).alias("survival"))
+    )
+
+
+def activation_cohorts(activations: DataFrame, customers: DataFrame, payments: DataFrame, rates: DataFrame) -> DataFrame:
+    """system, cohort, month, customers, paying, paid_usd: how those activated in a month went on paying.
+
+    ``activations`` has system, code and fecha_alta, ``payments`` customer_id, day and paid, one row for each
+    customer and day, ``rates`` day and venta. Every month from the cohort's own to that of the last
+    payment has a row.
+    """
+    code = ["system", "code"]
+    cohort = activations.select(*code, "fecha_alta", first_of_month("fecha_alta").alias("cohort"))
+    usd = F.sum(F.col("paid").cast("double") / F.col("venta").cast("double"))
+    paid = (
+        payments.join(rates, "day", "left")
+        .join(customers.select("customer_id", *code), "customer_id")
+        .join(cohort, code)
+        .filter(F.col("day") >= F.col("fecha_alta"))
+        .groupBy(*code, "cohort", first_of_month("day").alias("month"))
+        .agg(usd.alias("usd"))
+        .groupBy("system", "cohort", "month")
+        .agg(F.count("*").alias("paying"), F.sum("usd").alias("paid_usd"))
+    )
+    last = first_of_month(payments.agg(F.max("day")).scalar())
+    months = F.explode(F.sequence("cohort", last, F.expr("interval 1 month")))
+    sizes = cohort.groupBy("system", "cohort").agg(F.count("*").alias("customers")).filter(F.col("cohort") <= last)
+    calendar = sizes.select("system", "cohort", months.alias("month"), "customers")
+    return calendar.join(paid, ["system", "cohort", "month"], "left").select(
+        "system", "cohort", "month", "customers", F.coalesce("paying", F.lit(0)).alias("paying"), F.coalesce("paid_usd", F.lit(0.0)).alias("paid_usd")
+    )

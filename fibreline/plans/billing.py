@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fibreline import config
 from fibreline.functions import credit_note
-from fibreline.operators import billing, network, wholesale
+from fibreline.operators import billing, network, settlement, wholesale
 from fibreline.plans.sql_parts import MOVEMENTS_CTE
 from fibreline.session import cut_lineage
 from fibreline.sources.extracts import Extracts
@@ -368,3 +368,25 @@ SELECT p.customer_id,
        min(movement_date) FILTER (open > 0) AS oldest_open
 FROM paid p LEFT JOIN rest r ON r.customer_id = p.customer_id
 GROUP BY p.customer_id, p.balance"""
+
+
+def match_payments_to_bills(spark: SparkSession, data_dir: str, as_of=config.PERIOD_END) -> DataFrame:
+    """Which payment or credit note settled which bill, oldest first, and after how many days."""
+    return settlement.settlements(Extracts(spark, data_dir).movements, as_of)
+
+
+MATCH_PAYMENTS_TO_BILLS_SQL = f"""WITH {MOVEMENTS_CTE},
+m AS (
+  SELECT customer_id, movement_id, movement_date, CASE WHEN kind = 'payment' THEN -amount ELSE s_amount END AS a
+  FROM signed WHERE movement_date <= DATE '{config.PERIOD_END}'
+),
+laid AS (
+  SELECT *, sum(abs(a)) OVER (PARTITION BY customer_id, a > 0 ORDER BY movement_date, movement_id) AS upto FROM m WHERE a <> 0
+),
+met AS (
+  SELECT b.customer_id, b.movement_id AS charge_id, p.movement_id AS credit_id, p.movement_date - b.movement_date AS days,
+         least(b.upto, p.upto) - greatest(b.upto - b.a, p.upto + p.a) AS settled
+  FROM laid b JOIN laid p ON p.customer_id = b.customer_id AND b.a > 0 AND p.a < 0
+       AND b.upto > p.upto + p.a AND p.upto > b.upto - b.a
+)
+SELECT customer_id, charge_id, credit_id, CAST(settled AS DECIMAL(38,2)) AS settled, CAST(days AS INT) AS days FROM met"""

@@ -287,3 +287,36 @@ SELECT d.device_id, d.label AS nap, count(h.ticket_id) AS tickets,
        count(DISTINCT (h.system, h.customer_code)) FILTER (h.ticket_id IS NOT NULL) AS customers, max(h.opened_at) AS last_opened
 FROM devices d LEFT JOIN hits h ON h.device_id = d.device_id
 WHERE d.type_id = 3 GROUP BY d.device_id, d.label"""
+
+
+def customer_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken stay of a customer on an access box, with the box before, to tell moves from losses."""
+    x = Extracts(spark, data_dir)
+    return port_log.customer_connections(x.port_history, x.ports, x.devices)
+
+
+CUSTOMER_CONNECTIONS_SQL = r"""
+WITH held AS (
+  SELECT p.device_id, CASE WHEN upper(h.seal) LIKE '%BWA%' THEN 'B' WHEN h.seal IS NOT NULL THEN 'W' END AS system,
+         CASE WHEN regexp_full_match(h.customer_code, '[0-9]+') THEN TRY_CAST(h.customer_code AS BIGINT) END AS customer_code,
+         h.changed_at AS since, coalesce(h.until, TIMESTAMP '9999-01-01') AS until
+  FROM (SELECT *, lead(changed_at) OVER (PARTITION BY port_id ORDER BY changed_at, change_id) AS until
+        FROM (SELECT DISTINCT * FROM port_history)) h
+  JOIN ports p ON p.port_id = h.port_id JOIN devices d ON d.device_id = p.device_id AND d.type_id = 3
+),
+known AS (
+  SELECT *, max(until) OVER (PARTITION BY device_id, system, customer_code ORDER BY since, until
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
+  FROM held WHERE system IS NOT NULL AND customer_code IS NOT NULL AND until > since
+),
+stays AS (
+  SELECT *, count(*) FILTER (covered IS NULL OR since > covered)
+            OVER (PARTITION BY device_id, system, customer_code ORDER BY since, until ROWS UNBOUNDED PRECEDING) AS stay
+  FROM known
+),
+united AS (
+  SELECT system, customer_code, device_id, min(since) AS connected_at, nullif(max(until), TIMESTAMP '9999-01-01') AS disconnected_at
+  FROM stays GROUP BY system, customer_code, device_id, stay
+)
+SELECT *, lag(device_id) OVER (PARTITION BY system, customer_code ORDER BY connected_at, device_id) AS previous_device_id
+FROM united"""

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from fibreline import config
 from fibreline.functions import brand_of_seal, clean_code
-from fibreline.operators import network, wholesale, works
+from fibreline.operators import billing, network, wholesale, works
+from fibreline.operators.fx import rates_in_force
+from fibreline.plans.fx import RATES_CTE, rate_series
 from fibreline.sources.extracts import Extracts
 
 
@@ -226,3 +228,59 @@ claims AS (SELECT *, count(*) OVER (PARTITION BY connector_id, day) AS companies
 SELECT date_trunc('month', day)::DATE AS month, company, count(DISTINCT connector_id) AS connectors,
        count(*) AS port_days, count(*) FILTER (companies > 1) AS disputed_days
 FROM claims GROUP BY 1, 2"""
+
+
+def registration_survival(spark: SparkSession, data_dir: str, period_end=config.PERIOD_END) -> DataFrame:
+    """How long wholesale operators keep a port: the share of their registrations still held after so many days."""
+    return wholesale.registration_survival(Extracts(spark, data_dir).registrations, period_end)
+
+
+REGISTRATION_SURVIVAL_SQL = f"""
+WITH held AS (
+  SELECT company, coalesce(date_cancel <= DATE '{config.PERIOD_END}', false) AS over,
+         least(coalesce(date_cancel, DATE '{config.PERIOD_END}'), DATE '{config.PERIOD_END}') - date_from AS days
+  FROM registrations
+  WHERE state = 'INSTALADA' AND date_from <= DATE '{config.PERIOD_END}' AND (date_cancel IS NULL OR date_cancel > date_from)
+),
+ends AS (SELECT company, days, count(*) AS ended FROM held WHERE over GROUP BY ALL),
+risk AS (
+  SELECT e.company, e.days, e.ended, count(*) AS at_risk
+  FROM ends e JOIN held h ON h.company IS NOT DISTINCT FROM e.company AND h.days >= e.days GROUP BY ALL
+)
+SELECT company, CAST(days AS INT) AS days, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY company ORDER BY days) AS survival
+FROM risk"""
+
+
+def activation_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers activated on fibre by month, and how many of them paid how much in each later month."""
+    x = Extracts(spark, data_dir)
+    columns = ["movement_id", "customer_id", "kind", "amount", "movement_date"]
+    payments = (
+        billing.distinct_movements(x.movements, columns)
+        .filter("kind = 'payment'")
+        .groupBy("customer_id", F.col("movement_date").alias("day"))
+        .agg(F.sum("amount").alias("paid"))
+    )
+    rates = rates_in_force(rate_series(spark, data_dir), payments.select("day").distinct())
+    return wholesale.activation_cohorts(wholesale.activation_dates(x.customers, x.customer_log), x.customers, payments, rates)
+
+
+ACTIVATION_COHORTS_SQL = f"""WITH {RATES_CTE},
+active AS (SELECT *, date_trunc('month', fecha_alta)::DATE AS cohort FROM ({ACTIVATION_DATES_SQL})),
+mv AS (SELECT DISTINCT movement_id, customer_id, amount, movement_date FROM movements WHERE kind = 'payment'),
+paid AS (
+  SELECT a.system, a.cohort, a.code, date_trunc('month', m.movement_date)::DATE AS month,
+         CAST(m.amount AS DOUBLE) / CAST(q.venta AS DOUBLE) AS usd
+  FROM mv m JOIN customers c ON c.customer_id = m.customer_id
+  JOIN active a ON a.system = c.system AND a.code = c.code AND m.movement_date >= a.fecha_alta
+  ASOF LEFT JOIN (SELECT fecha, venta FROM rates WHERE venta IS NOT NULL) q ON m.movement_date >= q.fecha
+),
+calendar AS (
+  SELECT system, cohort, count(*) AS customers, CAST(unnest(generate_series(cohort,
+         (SELECT date_trunc('month', max(movement_date)) FROM mv), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM active GROUP BY system, cohort
+)
+SELECT k.system, k.cohort, k.month, k.customers, count(DISTINCT p.code) AS paying, coalesce(sum(p.usd), 0) AS paid_usd
+FROM calendar k LEFT JOIN paid p ON p.system = k.system AND p.cohort = k.cohort AND p.month = k.month
+GROUP BY k.system, k.cohort, k.month, k.customers"""

@@ -7,9 +7,13 @@ import math
 import pytest
 
 from fibreline.plans import billing, helpdesk, wholesale
-from tests.oracle import assert_matches_sql, duck_rows
+from fibreline.sources.schemas import RAW_SCHEMAS
+from tests.oracle import assert_matches_sql, duck_rows, normalise
 
 CASES = [
+    (billing.match_payments_to_bills, billing.MATCH_PAYMENTS_TO_BILLS_SQL),
+    (wholesale.registration_survival, wholesale.REGISTRATION_SURVIVAL_SQL),
+    (wholesale.activation_cohorts, wholesale.ACTIVATION_COHORTS_SQL),
     (billing.receivables_aging, billing.RECEIVABLES_AGING_SQL),
     (billing.contract_end_dates, billing.CONTRACT_END_DATES_SQL),
     (billing.customer_categories, billing.CUSTOMER_CATEGORIES_SQL),
@@ -87,3 +91,21 @@ def test_monthly_active_customers_estimate(spark, sf001):
         row = got[month]
         assert row["movements"] == moves
         assert abs(row["active_customers"] - active) <= (3 if active < 150 else 0.02 * active)
+
+
+def test_settlements_of_one_account_over_many_parts(spark):
+    import datetime as dt
+    import decimal
+    import random
+
+    from fibreline.operators.settlement import settlements
+
+    draw = random.Random(3)
+    rows = [
+        (i, draw.choice([1, 2]), draw.choice(["bill", "payment"]), draw.choice([None, 1, 4]), decimal.Decimal(draw.randint(-300, 900)) / 100, dt.date(2024, draw.randint(1, 12), 3), None)
+        for i in range(400)
+    ]
+    movements = spark.createDataFrame([*rows, *rows[:9]], RAW_SCHEMAS["movements"])
+    assert settlements(movements, "2024-11-30", 7).count() > 100
+    in_parts, at_once = (normalise(settlements(movements, "2024-11-30", n).collect()) for n in (7, 10_000))
+    assert in_parts == at_once

@@ -29,6 +29,7 @@ CASES = [
     (wholesale.unbilled_connected_ports, wholesale.UNBILLED_CONNECTED_PORTS_SQL),
     (network.box_occupancy_by_month, network.BOX_OCCUPANCY_BY_MONTH_SQL),
     (network.tickets_by_box, network.TICKETS_BY_BOX_SQL),
+    (network.customer_connections, network.CUSTOMER_CONNECTIONS_SQL),
     (wholesale.wholesale_port_days, wholesale.WHOLESALE_PORT_DAYS_SQL),
     (wholesale.cancellations_by_box, wholesale.CANCELLATIONS_BY_BOX_SQL),
 ]
