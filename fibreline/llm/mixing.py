@@ -4,6 +4,10 @@ Each source gets a share of the corpus by its weight, but no more than ``limit``
 size, and what that cuts off goes to the others by weight. A source's rate is its target over
 its size: a document is taken ``floor(rate)`` times, and once more with a probability equal to
 the rate's fraction, decided by a hash of its id and text, so a rerun takes the same copies.
+
+On a source with few documents, one long text more or less would miss the target. So the draw below which a
+source's documents get their further copy is not the fraction itself but the step near it up to which their
+sizes, added up in the order of their draws, come closest to what is still to be taken.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from fibreline.session import cut_lineage
 
 #: Sources up to this number are sent to every executor; more are joined by a shuffle.
 _BROADCAST_ROWS = 100_000
+#: Steps in which draws from 0 to 1 are added up.
+_STEPS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -61,14 +67,32 @@ def _planned(docs: DataFrame, weight, limit: int, seed: int) -> DataFrame:
         word_count(F.col("text")).alias("size"),
         (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / (1 << 40)).alias("draw"),
     )
-    sizes = sized.groupBy(F.col("of").alias("source")).agg(F.sum("size").alias("source_size"))
-    targets = cut_lineage(source_targets(sizes, weight, limit))
+    step = F.floor(F.col("draw") * _STEPS).alias("step")
+    steps = cut_lineage(sized.groupBy(F.col("of").alias("source"), step).agg(F.sum("size").alias("words")))
+    sizes = steps.groupBy("source").agg(F.sum("words").alias("source_size"))
+    targets = cut_lineage(_bounds(source_targets(sizes, weight, limit), steps))
     if targets.count() <= _BROADCAST_ROWS:
         targets = F.broadcast(targets)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
-    extra = (F.col("draw") < rate - F.floor(rate)).cast("int")
+    copies = F.col("whole") + (F.col("draw") < F.col("bound")).cast("int")
     return sized.join(targets, F.col("of").eqNullSafe(F.col("source"))).select(
-        "row", "size", "source_size", "target", (F.floor(rate) + extra).cast("int").alias("copies")
+        "row", "size", "source_size", "target", copies.cast("int").alias("copies")
+    )
+
+
+def _bounds(targets: DataFrame, steps: DataFrame) -> DataFrame:
+    """``targets`` with whole, the copies that each document gets, and bound, below which draw it gets one more."""
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
+    rated = targets.withColumn("whole", F.floor(rate)).withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size"))
+    in_order = Window.partitionBy("of").orderBy("step")
+    so_far = steps.withColumnRenamed("source", "of").withColumn("words", F.sum("words").over(in_order))
+    missed = F.struct(F.abs(F.col("words") - F.col("wanted")).alias("missed"), ((F.col("step") + 1) / _STEPS).alias("bound"))
+    none = F.struct(F.col("wanted").alias("missed"), F.lit(0.0).alias("bound"))
+    return (
+        rated.join(so_far, F.col("of").eqNullSafe(F.col("source")))
+        .groupBy("source", "source_size", "target", "whole", "wanted")
+        .agg(F.min(missed).alias("nearest"))
+        .withColumn("bound", F.least("nearest", none)["bound"])
+        .drop("wanted", "nearest")
     )
 
 

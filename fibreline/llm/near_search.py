@@ -32,6 +32,11 @@ def _directions(width: int) -> np.ndarray:
     return np.sqrt(width) * np.hstack(sets)
 
 
+def _scaled(matrix: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two that brings its largest component near 1, so that squares are in range."""
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]) if matrix.size else matrix
+
+
 def cosines(matrix: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Cosine of each row with ``query``, summed alike for every row wherever it stands."""
     lengths = np.sqrt((matrix * matrix).sum(axis=1)) * np.sqrt((query * query).sum())
@@ -40,6 +45,7 @@ def cosines(matrix: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 def near_cosines(ids: np.ndarray, matrix: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int):
     """For each query, positions and cosines of the ``k`` nearest vectors found in a block."""
+    matrix, queries = _scaled(matrix), _scaled(queries)
     directions = _directions(matrix.shape[1])
     project = lambda m: (m / np.sqrt((m * m).sum(axis=1, keepdims=True)) @ directions).T
     values = project(matrix)

@@ -29,6 +29,8 @@ _UNIGRAM, _BPE = 1, 2
 _INFINITE = float("inf")
 #: Words whose paths one Python worker remembers; when half of them are new, it forgets the others.
 _REMEMBERED = 400_000
+#: Longest word that is remembered, in characters, and pairs of pieces after which those known are forgotten.
+_LONGEST, _PAIRS = 64, 1_000_000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -248,7 +250,10 @@ class PieceModel:
             ids = array("i", self._only_path(word) if self.bpe else self._shortest_path(word)).tobytes()
         if len(self._paths) >= _REMEMBERED // 2:
             self._older, self._paths = self._paths, {}
-        self._paths[word] = ids
+        if len(self._apart) > _PAIRS:
+            self._apart = {}
+        if len(word) <= _LONGEST:
+            self._paths[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:

@@ -40,16 +40,20 @@ _WORDS = regex.compile(r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}
 _ASCII_WORDS = re.compile(r" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 #: Words whose ids one Python worker remembers; when half of them are new, it forgets the others.
 _REMEMBERED = 600_000
+#: Longest word that is remembered, in characters; where no spaces are written, a word can be a whole text.
+_LONGEST = 64
 
 
 class _Remembered(dict):
-    """Ids by word; those of a new word are worked out and kept."""
+    """Ids by word; those of a new word are worked out, and kept unless it is long."""
 
     def __init__(self, find: Callable[[str], bytes]):
         self.find = find
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.find(word)
+        ids = self.find(word)
+        if len(word) <= _LONGEST:
+            self[word] = ids
         return ids
 
 
@@ -61,15 +65,15 @@ def _byte_letters() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Token ids of texts by a ``tokenizers`` file; special tokens inside a text are ordinary text.
+    """Token ids of texts by a ``tokenizers`` file, as the library gives them without special tokens around a text.
 
     Byte-level BPE merges within words only. There the library's model encodes each distinct
-    word once and a text is put together from its words; other tokenizers encode whole texts.
+    word once and a text is put together from its words. Other tokenizers encode whole texts, and so
+    do texts that hold a token which was added to the vocabulary.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
         self.dtype = "<u4" if self.wide else "<u2"
         self._model = self.tokenizer.model
@@ -79,6 +83,7 @@ class TextEncoder:
             and splitter.startswith("ByteLevel(add_prefix_space=False")
             and "use_regex=True" in splitter
         )
+        self._added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._letters = _byte_letters()
         self._code = "I" if self.wide else "H"
         self._older: dict[str, bytes] = {}
@@ -92,7 +97,7 @@ class TextEncoder:
         return ids
 
     def __call__(self, text: str) -> bytes:
-        if not self.by_word:
+        if not self.by_word or any(token in text for token in self._added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         if len(self._known) >= _REMEMBERED // 2:
             self._older, self._known = self._known, _Remembered(self._merge)
@@ -180,16 +185,23 @@ def build_index(spark: SparkSession, path: str) -> DataFrame:
     records = _files(spark, path).mapInArrow(
         scanned, "file string, offset bigint, length bigint, doc_id bigint, n_tokens bigint, before bigint"
     )
-    # One row per file, whose size is bounded from below, so this window stays small.
     totals = records.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    first = totals.select(
-        "file", (F.sum("total").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, 0)) - F.col("total")).alias("first")
-    )
-    return records.join(first, "file").select(
+    return records.join(file_starts(totals), "file").select(
         "file", "offset", "length", "doc_id", "n_tokens", (F.col("first") + F.col("before")).alias("start")
     )
 
 
+def file_starts(totals: DataFrame) -> DataFrame:
+    """file and first, the token ids in all files before it, from each file's ``total``.
+
+    Files come in the order of the number in their name, which has more than its usual five digits from file
+    100,000 on. There is one row per file, whose size is bounded from below, so the window stays small.
+    """
+    number = F.regexp_extract("file", r"part-(\d+)", 1).cast("bigint")
+    before = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first"))
+
+
 def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
 

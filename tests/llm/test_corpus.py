@@ -59,6 +59,16 @@ def test_shares_are_filled_up_to_the_limit(spark):
     assert found == {"a": pytest.approx(270), "b": 30, "c": pytest.approx(810), None: 0}
 
 
+def test_small_sources_come_near_their_targets(spark):
+    draw = np.random.default_rng(8)
+    rows = [(i, "w " * int(draw.pareto(1.2) * 20 + 1), f"s{i % 20:02}", "x") for i in range(1000)]
+    plan = mixing.mix_plan(spark.createDataFrame(rows, DOCS))
+    largest, most = F.max("size").alias("largest"), F.max(F.col("taken") / F.col("size")).alias("most")
+    per = plan.groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), largest, most).collect()
+    # Half a document is as close as whole copies in the order of their draws can come for sure.
+    assert all(abs(r["taken"] - r["target"]) <= r["largest"] / 2 + 1 and r["most"] <= 3 for r in per)
+
+
 def test_mix_takes_what_the_plan_says(spark):
     rows = [(i, "w " * (i % 7), "abc"[i % 3], "x") for i in range(3000)] + [(1, None, None, "x")] * 2
     docs = spark.createDataFrame(rows, DOCS)
@@ -128,12 +138,18 @@ def test_near_neighbours_recall(spark):
     hits = 0
     for query, group in found.groupby("query_id"):
         scores = np.round(unit @ unit[query], 12)
-        expected = {i for i in np.lexsort((np.arange(3000), -scores))[:7] if i != query}
-        hits += len(set(group["vec_id"]) & set(list(expected)))
+        expected = {i for i in np.lexsort((np.arange(3000), -scores))[:6] if i != query}
+        hits += len(set(group["vec_id"]) & expected)
         assert np.allclose(group["score"], scores[group["vec_id"]]) and list(group["rank"]) == [1, 2, 3, 4, 5]
     assert hits >= 0.9 * 5 * 60
 
 
+def test_cosines_of_tiny_and_huge_vectors(spark):
+    rows = [(0, [1e-200, 0.0]), (1, [3e200, 4e200]), (2, [5.0, 0.0]), (3, [0.0, -1e-320])]
+    found = near_search.nearest_by_cosine(spark.createDataFrame(rows, "vec_id bigint, v array<double>"), "vec_id", "v")
+    assert [(r["vec_id"], r["score"]) for r in found.orderBy("rank").collect()] == [(2, 1.0), (1, pytest.approx(0.6)), (3, 0.0)]
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert exact_search.nearest_by_product(empty, "vec_id", "embedding").count() == 0

@@ -72,7 +72,7 @@ def tokenizer():
 
 def test_word_ids_equal_whole_text_ids(tokenizer):
     encode, library = token_records.TextEncoder(tokenizer), Tokenizer.from_str(tokenizer)
-    for text in TEXTS + _random_texts(3000):
+    for text in [*TEXTS, *_random_texts(3000), "one<|endoftext|> two", "<|endoftext|>"]:
         assert np.frombuffer(encode(text), "<u2").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
@@ -89,6 +89,27 @@ def test_records_come_back_in_order_and_by_index(spark, tokenizer):
     assert [r["ids_crc32"] for r in sums] == [zlib.crc32(np.array(r["ids"], "<u4")) for r in found if r["doc_id"] == 5]
 
 
+def test_files_come_in_the_order_of_their_numbers(spark):
+    totals = [("part-100000-x.txt", 5), ("part-99999-x.txt", 3), ("part-00000-x.txt", 2)]
+    starts = token_records.file_starts(spark.createDataFrame(totals, "file string, total bigint"))
+    assert {r["file"]: r["first"] for r in starts.collect()} == {"part-00000-x.txt": 0, "part-99999-x.txt": 2, "part-100000-x.txt": 5}
+
+
+def test_memory_of_words_is_bounded(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_records, "_REMEMBERED", 100)
+    monkeypatch.setattr(pieces, "_REMEMBERED", 100)
+    monkeypatch.setattr(pieces, "_PAIRS", 50)
+    encode, model = token_records.TextEncoder(tokenizer), pieces.PieceModel(pieces.read_model(pieces.default_model()))
+    rng = random.Random(6)
+    for _ in range(200):
+        text = "".join(rng.choice("漢字日本語") for _ in range(rng.choice([5, 90])))  # no spaces
+        encode(text)
+        model.encode(text)
+    assert len(encode._known) + len(encode._older) <= 100
+    assert len(model._paths) + len(model._older) <= 100 and len(model._apart) < 200
+    assert max(map(len, [*encode._known, *model._paths])) <= 64
+
+
 def test_damaged_record_is_refused():
     record = bytearray(token_records.frame(1, b"\x01\x00", 2))
     assert token_records.unframe(memoryview(record), 0)[1].tolist() == [1]
