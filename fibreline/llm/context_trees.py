@@ -30,6 +30,8 @@ from fibreline.session import scratch_path
 DEPTH = 5
 #: Words and n-grams sent to the executors; the rest is joined.
 MOST_WORDS, MOST_GRAMS = 300_000, 1_000_000
+#: Rarer ones are always joined: they are many, and each is of use to few texts.
+_COMMON = 8
 _END = b"\n"
 _COUNTED_WORDS = 500_000
 #: Bytes of text worked on at once.
@@ -167,8 +169,8 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """Rows with the greatest ``n``, cut at a power of two so that there are ``most`` at the most."""
-    sizes = counts.filter("n > 0").groupBy(F.floor(F.log2("n")).alias("power")).count().collect()
+    """Common rows with the greatest ``n``, cut at a power of two so that there are ``most`` at the most."""
+    sizes = counts.filter(F.col("n") >= _COMMON).groupBy(F.floor(F.log2("n")).alias("power")).count().collect()
     total, least = 0, 63
     for power, rows in sorted(sizes, reverse=True):
         total += rows

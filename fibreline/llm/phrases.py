@@ -27,7 +27,7 @@ from fibreline.session import cut_lineage, scratch_path
 _BREAK = b"\xff"  # no byte of UTF-8 text
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + _BREAK * 10)
 #: Different words that a task counts before it passes them on.
-_COUNTED = 1_000_000
+_COUNTED = 500_000
 #: Frequent groups sent to the executors at once; with more, the relation is gone through again.
 GROUPS_AT_ONCE = 500_000
 
