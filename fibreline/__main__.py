@@ -28,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
         ("monthly", "works, then each brand's contract history, for one run date"),
         ("works", "works sync, port ledger and occupancy registry"),
         ("billing", "contract history of each brand over the current port ledger"),
+        ("close", "publish the monthly billing closes that are due"),
         ("fx", "load the rate of the day before the run date"),
         ("preview", "list the changes a monthly run would make, writing nothing"),
     ):
@@ -57,6 +58,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         jobs.run_monthly_works(store, sources, run_date=args.run_date)
     elif args.command == "billing":
         jobs.run_monthly_billing(store, sources, args.run_date)
+    elif args.command == "close":
+        jobs.close_billing(store, sources, args.run_date)
     elif args.command == "fx":
         store.publish(jobs.load_fx_rates(store, sources, args.run_date), job="load_fx_rates", run_date=args.run_date)
     elif args.command == "preview":

@@ -58,6 +58,9 @@ PROPERTY_LABELS = {
 # Property type that only separates groups in the project tool and carries no value.
 SEPARATOR_TYPE = "separator"
 
+# Day of the month on which billing closes.
+CLOSE_DAY = 28
+
 # Last day of the extracts' period; reports "at the end of the period" use it.
 PERIOD_END = _dt.date(2026, 12, 28)
 

@@ -9,7 +9,7 @@ costs one row for each day and each start, not one for each pair of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fibreline import config
@@ -338,3 +338,35 @@ def work_payback(budgets: DataFrame, ledger: DataFrame, customers: DataFrame, mo
         F.coalesce("collected_usd", F.lit(0.0)).alias("collected_usd"),
         "payback_date",
     )
+
+
+def _close_of(day: Column) -> Column:
+    """The first close day on or after a day."""
+    month = F.trunc(day, "month")
+    late = F.dayofmonth(day) > config.CLOSE_DAY
+    return F.date_add(F.when(late, F.add_months(month, 1)).otherwise(month), config.CLOSE_DAY - 1)
+
+
+def monthly_closes(movements: DataFrame, customers: DataFrame) -> DataFrame:
+    """run_date, period, system, bills, net_billed, payments, paid: what each monthly close books.
+
+    A movement belongs to the period that its date falls in, and is booked by the first close after it was
+    recorded; rows with a later ``run_date`` than ``period`` correct a period closed before. So what a close
+    books never depends on anything recorded after it. Movements are added up per customer before they meet the
+    customers' systems.
+    """
+    day = F.col("movement_date")
+    per_customer = (
+        distinct_movements(movements, [*_MOVEMENT, "recorded_at"])
+        .groupBy("customer_id", _close_of(F.greatest(day, F.col("recorded_at").cast("date"))).alias("run_date"), _close_of(day).alias("period"))
+        .agg(
+            F.count(F.when(_is_bill(), 1)).alias("bills"),
+            F.sum(F.when(_is_bill(), signed_bill_amount("amount", "bill_type_id"))).alias("net_billed"),
+            F.count(F.when(_is_payment(), 1)).alias("payments"),
+            F.sum(F.when(_is_payment(), F.col("amount"))).alias("paid"),
+        )
+    )
+    total = lambda name: F.coalesce(F.sum(name), _zero()).cast("decimal(38,2)").alias(name)
+    return per_customer.join(customers.select("customer_id", "system"), "customer_id", "left").groupBy("run_date", "period", "system").agg(
+        F.sum("bills").alias("bills"), total("net_billed"), F.sum("payments").alias("payments"), total("paid")
+    )

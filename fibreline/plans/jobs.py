@@ -297,6 +297,22 @@ def planned_billing(store: TableStore, sources, run_date, ledger: DataFrame, bra
     return DatedRows(history.filter(F.col("fecha").isin(list(dates))), sorted(dates))
 
 
+def close_billing(store: TableStore, sources, run_date=None) -> DataFrame:
+    """Publish every monthly close up to ``run_date`` that is still missing, and return all closes.
+
+    Without a ``run_date`` every close is made that the movements reach. A published close is never
+    written again: movements that land later are booked by later closes.
+    """
+    closes = cut_lineage(billing.monthly_closes(sources.movements, sources.customers))
+    due = closes if run_date is None else closes.filter(F.col("run_date") <= F.lit(run_date).cast("date"))
+    done = store.folders("cierres_facturacion")
+    # One date for each month.
+    dates = [r["run_date"] for r in due.select("run_date").distinct().collect() if str(r["run_date"]) not in done]
+    if dates:
+        store.publish({"cierres_facturacion": closes.filter(F.col("run_date").isin(dates))}, job="billing_close", run_date=run_date, dates=dates)
+    return store.read("cierres_facturacion")
+
+
 def run_monthly(store: TableStore, sources, run_date, on_step: StepHook = _noop) -> DataFrame:
     """The whole monthly run for one run date: works, then the history of each brand.
 

@@ -103,6 +103,26 @@ def monthly_billing_run(spark: SparkSession, data_dir: str, run_date=config.PERI
     return jobs.run_monthly_billing(store, sources, run_date)
 
 
+def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing as closed on the 28th of each month, movements that landed later booked as corrections."""
+    return jobs.close_billing(jobs.new_store(spark, "closes"), Extracts(spark, data_dir))
+
+
+MONTHLY_CLOSE_SQL = f"""WITH m AS (
+  SELECT DISTINCT movement_id, customer_id, kind, movement_date AS day, greatest(movement_date, CAST(recorded_at AS DATE)) AS known,
+         CASE WHEN kind = 'bill' AND coalesce(bill_type_id IN {config.CREDIT_NOTE_TYPES}, false) THEN -amount ELSE amount END AS amount
+  FROM movements
+)
+SELECT CAST(date_trunc('month', known + CASE WHEN day(known) > 28 THEN INTERVAL 4 DAY ELSE INTERVAL 0 DAY END) AS DATE) + 27 AS run_date,
+       CAST(date_trunc('month', m.day + CASE WHEN day(m.day) > 28 THEN INTERVAL 4 DAY ELSE INTERVAL 0 DAY END) AS DATE) + 27 AS period,
+       c.system, count(*) FILTER (kind = 'bill') AS bills,
+       CAST(coalesce(sum(amount) FILTER (kind = 'bill'), 0) AS DECIMAL(38,2)) AS net_billed,
+       count(*) FILTER (kind = 'payment') AS payments,
+       CAST(coalesce(sum(amount) FILTER (kind = 'payment'), 0) AS DECIMAL(38,2)) AS paid
+FROM m LEFT JOIN customers c ON c.customer_id = m.customer_id
+GROUP BY 1, 2, 3"""
+
+
 def load_fx_rates(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
     """dolar_oficial after loading every landed payload (or only the day before ``run_date``)."""
     store = jobs.new_store(spark, "fx")

@@ -61,6 +61,9 @@ CONTRACT_HISTORY = (
     "monto_facturado decimal(18,2), cont_estado string, fin_contrato date, cus_categoria string, "
     "cambio_tecnologia boolean, fecha_cambio_tec timestamp_ntz"
 )
+BILLING_CLOSES = (
+    "run_date date, period date, system string, bills bigint, net_billed decimal(38,2), payments bigint, paid decimal(38,2)"
+)
 FX_RATES = "fecha date, compra decimal(18,4), venta decimal(18,4)"
 FX_QUOTES = "fecha date, fetched_at timestamp_ntz, payload string, compra decimal(18,4), venta decimal(18,4)"
 FX_QUARANTINE = "fetched_at timestamp_ntz, payload string"
@@ -71,6 +74,7 @@ TARGET_SCHEMAS: dict[str, str] = {
     "naps_obras": PORT_LEDGER,
     "nap_ocupacion_obras": OCCUPANCY_REGISTRY,
     "evolucion_obras": CONTRACT_HISTORY,
+    "cierres_facturacion": BILLING_CLOSES,
     "dolar_oficial": FX_RATES,
     "dolar_oficial_quotes": FX_QUOTES,
     "dolar_oficial_quarantine": FX_QUARANTINE,

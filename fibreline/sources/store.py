@@ -36,7 +36,7 @@ LOG_SCHEMA = (
 )
 
 # Targets with a folder for each value of a date column.
-DATED = {"evolucion_obras": "fecha"}
+DATED = {"evolucion_obras": "fecha", "cierres_facturacion": "run_date"}
 
 
 class TableStore:

@@ -10,6 +10,7 @@ from fibreline.sources.schemas import TARGET_SCHEMAS
 from tests.oracle import assert_matches_sql, normalise
 
 CASES = [
+    (monthly.monthly_close, monthly.MONTHLY_CLOSE_SQL),
     (monthly.build_port_ledger, monthly.BUILD_PORT_LEDGER_SQL),
     (monthly.work_payback, monthly.WORK_PAYBACK_SQL),
     (monthly.build_occupancy_registry, monthly.BUILD_OCCUPANCY_REGISTRY_SQL),
@@ -133,3 +134,19 @@ def test_a_run_writes_only_the_dates_that_change(spark):
     assert dates == ["2026-10-28", "2026-11-28", "2026-12-28"] and third["2026-10-28"] != first["2026-10-28"]
     assert {r["fecha_cambio_tec"] for r in store.read("evolucion_obras").collect()} == {dt.datetime(2026, 12, 3)}
     assert {str(r["fecha"]) for r in store.read("evolucion_obras", ["2026-11-28"]).collect()} == {"2026-11-28"}
+
+
+def test_closes_stay_as_published(spark, odd):
+    from types import SimpleNamespace
+
+    from pyspark.sql import functions as F
+
+    store, sources = jobs.new_store(spark, "closes"), Extracts(spark, odd)
+    early = SimpleNamespace(movements=sources.movements.filter(F.col("recorded_at") < "2025-06-29"), customers=sources.customers)
+    first = normalise(jobs.close_billing(store, early, "2025-06-28").collect())
+    folders = store.folders("cierres_facturacion")
+    later = jobs.close_billing(store, sources)
+    assert folders.items() <= store.folders("cierres_facturacion").items()
+    assert normalise(later.filter("run_date <= '2025-06-28'").collect()) == first
+    assert normalise(later.collect()) == normalise(monthly.monthly_close(spark, odd).collect())
+    assert later.filter("run_date > period").count() > 0
