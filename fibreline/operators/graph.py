@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from fibreline.session import cut_lineage
 
+#: Parts that the rows of one key are dealt over when they look up its value.
+_PARTS = 64
+
 
 def root_ancestors(nodes: DataFrame) -> DataFrame:
     """id, root_id, depth: follow ``parent`` links to a node without a known parent.
@@ -79,21 +82,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     comp = cut_lineage(nodes.select("node", F.col("node").alias("component")).distinct())
     while True:
         per_link = members.join(comp, "node").groupBy("link").agg(F.min("component").alias("m"))
-        per_node = members.join(per_link, "link").groupBy("node").agg(F.min("m").alias("m"))
+        per_node = look_up(members, per_link, "link", "node").groupBy("node").agg(F.min("m").alias("m"))
         step = comp.join(per_node, "node", "left").select(
-            "node", F.least("component", F.coalesce("m", "component")).alias("component")
+            "node", F.col("component").alias("old"), F.least("component", "m").alias("component")
         )
-        hop = step.select(F.col("node").alias("component"), F.col("component").alias("c2"))
+        hop = step.select(F.col("node").alias("component"), F.col("component").alias("next"))
         jumped = cut_lineage(
-            step.join(hop, "component", "left").select(
-                "node", F.least("component", F.coalesce("c2", "component")).alias("component")
-            )
+            look_up(step, hop, "component", "node").select("node", "old", F.least("component", "next").alias("component"))
         )
-        changed = (
-            jumped.join(comp.withColumnRenamed("component", "old"), "node")
-            .filter(F.col("component") != F.col("old"))
-            .count()
-        )
-        comp = jumped
-        if changed == 0:
+        comp = jumped.drop("old")
+        if jumped.filter(F.col("component") != F.col("old")).isEmpty():
             return comp
+
+
+def look_up(rows: DataFrame, values: DataFrame, key: str, spread: str) -> DataFrame:
+    """``rows`` with the other columns of ``values``, which has one row per ``key``; null where it has none.
+
+    One key may hold most of the rows. They are dealt over parts by the column ``spread``, and each part of a key
+    gets its own copy of the value, so no task receives a whole key.
+    """
+    dealt = rows.withColumn("__part", F.pmod(F.xxhash64(spread), F.lit(_PARTS)))
+    copies = dealt.select(key, "__part").distinct().join(values, key)
+    columns = [*rows.columns, *(name for name in values.columns if name != key)]
+    return dealt.join(copies, [key, "__part"], "left").select(*columns)

@@ -126,7 +126,7 @@ def linked_work_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = works.nap_labels(box_lists).select(F.col("card_id").cast("bigint").alias("node"), F.col("nap").alias("link"))
     comps = graph.connected_components(finished.select(F.col("task_id").alias("node")), edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return comps.join(sizes, "component").select(
+    return graph.look_up(comps, sizes, "component", "node").select(
         F.col("node").alias("task_id"), F.col("component").alias("group_id"), "group_size"
     )
 

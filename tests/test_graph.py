@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from fibreline.operators import graph
 
 
@@ -72,6 +74,29 @@ def test_connected_components_match_union_find(spark):
     assert got == components(nodes, memberships)
 
 
+def test_a_hot_key_is_looked_up_in_parts(spark):
+    rows = spark.range(5000).selectExpr("id as node", "if(id < 4990, 7, id) as key")
+    values = spark.createDataFrame([(7, "hot"), (4995, "rare"), (9999, "unused")], "key bigint, value string")
+    found = graph.look_up(rows, values, "key", "node")
+    assert found.columns == ["node", "key", "value"]
+    assert {(r["value"], r["count"]) for r in found.groupBy("value").count().collect()} == {("hot", 4990), ("rare", 1), (None, 9)}
+
+
+def test_rows_of_a_hot_key_stay_spread(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = spark.range(8000).selectExpr("id as node", "7L as key")
+        found = graph.look_up(rows, spark.createDataFrame([(7, "hot")], "key bigint, value string"), "key", "node")
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 8000 and max(sizes) < 3000
+
+
 def test_linked_work_groups_on_extracts(spark, sf001, odd):
     from fibreline.plans import works as works_plans
     from tests.oracle import duck_rows
