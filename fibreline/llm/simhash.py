@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fibreline.operators.graph import connected_components
+from fibreline.operators.graph import connected_components, look_up
 from fibreline.session import cut_lineage
 
 PIVOTS = 12
@@ -120,7 +120,7 @@ def components(marked: DataFrame, limit: int = 2) -> DataFrame:
         "fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("root")
     )
     smallest = roots.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    return roots.join(smallest, "root").select("fingerprint", "root", "component_id")
+    return look_up(roots, smallest, "root", "fingerprint").select("fingerprint", "root", "component_id")
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, limit: int = 2) -> DataFrame:
@@ -130,7 +130,8 @@ def near_duplicates(docs: DataFrame, words: int = 3, limit: int = 2) -> DataFram
     id has a null component_id.
     """
     marked = cut_lineage(fingerprints(docs, words))
-    return marked.join(components(marked, limit), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    found = components(marked, limit).drop("root")
+    return look_up(marked, found, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 3, limit: int = 2) -> DataFrame:
