@@ -155,3 +155,35 @@ def tickets_by_box(tickets: DataFrame, port_history: DataFrame, ports: DataFrame
     return boxes(devices).select("device_id", F.col("label").alias("nap")).join(per_box, "device_id", "left").select(
         "device_id", "nap", F.coalesce("tickets", F.lit(0)).alias("tickets"), F.coalesce("customers", F.lit(0)).alias("customers"), "last_opened"
     )
+
+
+def tickets_on_boxes(tickets: DataFrame, spans: DataFrame) -> DataFrame:
+    """device_id, ticket_id, system, customer_code, opened_at: each ticket on the boxes its customer was connected to.
+
+    ``spans`` is a result of ``connected_spans``. Works on a stream of tickets too.
+    """
+    open_then = (F.col("opened_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("opened_at") < F.col("until")))
+    return (
+        tickets.select("ticket_id", "system", "customer_code", "opened_at")
+        .join(spans, ["system", "customer_code"])
+        .filter(open_then)
+        .select("device_id", "ticket_id", "system", "customer_code", "opened_at")
+    )
+
+
+def box_outages(on_boxes: DataFrame) -> DataFrame:
+    """device_id, started_at, last_opened, tickets, customers: runs of tickets of several customers on one box.
+
+    A run goes on as long as the next ticket is opened within a day. ``on_boxes`` is a result of
+    ``tickets_on_boxes``; repeated rows count once.
+    """
+    in_time = Window.partitionBy("device_id").orderBy("opened_at")
+    starts = F.coalesce(F.col("opened_at") > F.lag("opened_at").over(in_time) + F.expr("interval 24 hours"), F.lit(True))
+    runs = on_boxes.distinct().withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(in_time))
+    per_customer = runs.groupBy("device_id", "run", "system", "customer_code").agg(
+        F.min("opened_at").alias("started_at"), F.max("opened_at").alias("last_opened"), F.count("*").alias("tickets")
+    )
+    per_run = per_customer.groupBy("device_id", "run").agg(
+        F.min("started_at").alias("started_at"), F.max("last_opened").alias("last_opened"), F.sum("tickets").alias("tickets"), F.count("*").alias("customers")
+    )
+    return per_run.filter("customers > 1").drop("run")

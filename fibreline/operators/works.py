@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fibreline import config
 from fibreline.functions import decimal_text, is_finished_stage, stage_id, stage_name
+from fibreline.operators import nearby, network
 
 NAPS_LABEL = config.PROPERTY_LABELS["naps"]
 
@@ -188,3 +189,31 @@ def budget_by_work_type(descriptions: DataFrame) -> DataFrame:
             "avg_usd"
         ),
     )
+
+
+def spare_ports_near_works(tasks: DataFrame, props: DataFrame, devices: DataFrame, ports: DataFrame, k: int = 3) -> DataFrame:
+    """task_id, place, near_task_id, distance_m, free_ports: the finished works with free ports nearest to each unfinished one.
+
+    A work stands where its description says; works without a readable position are left out.
+    """
+    lat, lon = nearby.coordinates("geo")
+    placed = describe_tasks(tasks.filter("parent_id is null"), props).select(F.col("card_id").cast("bigint").alias("id"), lat.alias("lat"), lon.alias("lon"))
+    finished = finished_works(tasks)
+    free_by_label = (
+        network.boxes(devices)
+        .join(network.port_counts_by_device(ports).filter("free_ports > 0"), "device_id")
+        .groupBy(F.col("label").alias("nap"))
+        .agg(F.sum("free_ports").alias("free_ports"))
+    )
+    free = (
+        nap_labels(work_box_lists(finished, props))
+        .distinct()
+        .join(free_by_label, "nap")
+        .groupBy(F.col("card_id").cast("bigint").alias("near_id"))
+        .agg(F.sum("free_ports").alias("free_ports"))
+    )
+    unfinished = placed.join(finished.select(F.col("task_id").alias("id")), "id", "left_anti")
+    with_room = placed.join(free.select(F.col("near_id").alias("id")), "id", "left_semi")
+    return nearby.nearest_places(unfinished, with_room, k).join(free, "near_id").select(
+        F.col("id").alias("task_id"), "place", F.col("near_id").alias("near_task_id"), "distance_m", "free_ports"
+    )

@@ -269,8 +269,8 @@ def tickets_by_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return port_log.tickets_by_box(x.tickets, x.port_history, x.ports, x.devices)
 
 
-TICKETS_BY_BOX_SQL = r"""
-WITH held AS (
+TICKETS_ON_BOXES_CTE = r"""
+held AS (
   SELECT p.device_id, CASE WHEN upper(h.seal) LIKE '%BWA%' THEN 'B' WHEN h.seal IS NOT NULL THEN 'W' END AS system,
          CASE WHEN regexp_full_match(h.customer_code, '[0-9]+') THEN TRY_CAST(h.customer_code AS BIGINT) END AS code,
          h.changed_at AS since, h.until
@@ -282,7 +282,9 @@ hits AS (
   SELECT DISTINCT h.device_id, t.ticket_id, t.system, t.customer_code, t.opened_at
   FROM tickets t JOIN held h ON h.system = t.system AND h.code = t.customer_code
        AND t.opened_at >= h.since AND (h.until IS NULL OR t.opened_at < h.until)
-)
+)"""
+
+TICKETS_BY_BOX_SQL = f"""WITH {TICKETS_ON_BOXES_CTE}
 SELECT d.device_id, d.label AS nap, count(h.ticket_id) AS tickets,
        count(DISTINCT (h.system, h.customer_code)) FILTER (h.ticket_id IS NOT NULL) AS customers, max(h.opened_at) AS last_opened
 FROM devices d LEFT JOIN hits h ON h.device_id = d.device_id

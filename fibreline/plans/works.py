@@ -182,3 +182,36 @@ SELECT task_id,
        CASE WHEN pair THEN json_extract_string(stage, '$[1]') END AS stage_name,
        parent_id IS NULL AS is_root
 FROM s"""
+
+
+def spare_ports_near_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three finished works with free ports nearest to each unfinished work, to see whether their boxes could serve it."""
+    x = Extracts(spark, data_dir)
+    return works.spare_ports_near_works(x.tasks, x.task_properties, x.devices, x.ports)
+
+
+SPARE_PORTS_NEAR_WORKS_SQL = f"""WITH {BOX_LISTS_CTE},
+numbers AS (
+  SELECT t.task_id, regexp_extract_all(max(p.value_text), '-?[0-9]+(?:\\.[0-9]+)?') AS n
+  FROM tasks t JOIN task_properties p ON p.task_id = t.task_id
+  WHERE t.parent_id IS NULL AND p.label = 'Coordenadas' AND p.type IS NOT NULL AND p.type <> 'separator' GROUP BY 1
+),
+placed AS (
+  SELECT task_id, CAST(n[1] AS DOUBLE) AS lat, CAST(n[2] AS DOUBLE) AS lon FROM numbers
+  WHERE len(n) >= 2 AND abs(CAST(n[1] AS DOUBLE)) <= 90 AND abs(CAST(n[2] AS DOUBLE)) <= 180
+),
+free AS (
+  SELECT l.task_id, count(DISTINCT p.port_id) AS free_ports
+  FROM labels l JOIN devices d ON d.label = l.nap AND d.type_id = 3 JOIN ports p ON p.device_id = d.device_id
+  WHERE upper(p.state) = 'LIBRE' GROUP BY 1
+),
+pairs AS (
+  SELECT a.task_id, b.task_id AS near_task_id, f.free_ports,
+         CAST(round(2 * 6371000 * asin(sqrt(least(1, pow(sin((radians(a.lat) - radians(b.lat)) / 2), 2)
+              + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(a.lon) - radians(b.lon)) / 2), 2))))) AS BIGINT) AS distance_m
+  FROM placed a, placed b JOIN free f ON f.task_id = b.task_id
+  WHERE a.task_id NOT IN (SELECT task_id FROM finished)
+)
+SELECT task_id, CAST(row_number() OVER (PARTITION BY task_id ORDER BY distance_m, near_task_id) AS INTEGER) AS place,
+       near_task_id, distance_m, free_ports
+FROM pairs QUALIFY place <= 3"""

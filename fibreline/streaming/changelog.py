@@ -26,11 +26,14 @@ from fibreline.sources.schemas import column_names
 
 
 class ChangeLogTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
+    """``order`` names the columns by which a key's last row is found: the batch unless given."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, order: Sequence[str] = ("batch_id",)):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.order = list(order)
 
     def _generation(self) -> int:
         try:
@@ -58,7 +61,7 @@ class ChangeLogTable:
 
     def current(self) -> DataFrame:
         """The latest row per key."""
-        return last_by_key(self.log(), self.keys, ["batch_id"]).select(*column_names(self.schema))
+        return last_by_key(self.log(), self.keys, self.order).select(*column_names(self.schema))
 
     def compact(self, batch_id: int) -> None:
         """Start a new generation whose base is the current table, tagged with ``batch_id``."""

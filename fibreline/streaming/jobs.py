@@ -10,14 +10,16 @@ dedup step and one row per aggregate key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fibreline import config
 from fibreline.functions import is_resolved_tech_change, signed_bill_amount
-from fibreline.operators import fx, network, wholesale
+from fibreline.operators import fx, network, port_log, wholesale
 from fibreline.operators.merge import last_by_key
+from fibreline.session import cut_lineage
 from fibreline.sources.schemas import RAW_SCHEMAS, column_names
 from fibreline.streaming.changelog import ChangeLogTable
 
@@ -239,3 +241,64 @@ def stream_port_occupancy(spark: SparkSession, paths: StreamPaths, devices: Data
     return box_table.current()
 
 
+
+
+EARLY_SCHEMA = "ticket_id bigint, system string, customer_code bigint, opened_at timestamp_ntz, activated_at timestamp_ntz"
+
+
+def stream_early_tickets(spark: SparkSession, paths: StreamPaths, customers: DataFrame) -> DataFrame:
+    """Tickets opened within 30 days of their customer's latest fibre activation: installations that may be faulty.
+
+    Tickets and the customer log land in folders of their own, ``tickets`` and ``customer_log``. Either side may
+    come first, however late, so the join's state keeps both; it holds only activations and the tickets' columns
+    used here. A ticket that meets several activations is written once for each, and the latest counts.
+    """
+    table = ChangeLogTable(spark, paths.table("early_tickets"), ["ticket_id"], EARLY_SCHEMA, order=["activated_at"])
+    landed = lambda name: read_landing(spark, name, replace(paths, landing=f"{paths.landing}/{name}"))
+    opened = (
+        landed("tickets")
+        .filter((F.col("category_id") != config.TECH_CHANGE_CATEGORY) & F.col("customer_code").isNotNull())
+        .select("ticket_id", "system", "customer_code", "opened_at")
+    )
+    activated = (
+        wholesale.activation_log_rows(landed("customer_log"))
+        .join(customers.select("customer_id", "system", F.col("code").alias("customer_code")), "customer_id")
+        .select("system", "customer_code", F.col("logged_at").alias("activated_at"))
+        .dropDuplicates()
+    )
+    soon = "opened_at >= activated_at and opened_at <= activated_at + interval 720 hours"
+    early = opened.join(activated, ["system", "customer_code"]).filter(soon)
+    run_until_caught_up(early, paths.checkpoint, _sink(table), output_mode="append")
+    return table.current()
+
+
+ON_BOXES_SCHEMA = "device_id bigint, ticket_id bigint, system string, customer_code bigint, opened_at timestamp_ntz"
+OUTAGES_SCHEMA = (
+    "device_id bigint, outages array<struct<started_at timestamp_ntz, last_opened timestamp_ntz, tickets bigint, customers bigint>>"
+)
+
+
+def stream_box_outages(spark: SparkSession, paths: StreamPaths, port_history: DataFrame, ports: DataFrame, devices: DataFrame) -> DataFrame:
+    """Likely outages, kept current as tickets land: several customers of a box calling within a day of each other.
+
+    A late ticket may lengthen an outage or join two, so each batch works out anew all outages of the boxes that
+    its tickets fall on, and a box's outages are stored as one row that replaces the one before.
+    """
+    on_boxes = ChangeLogTable(spark, paths.table("tickets_on_boxes"), ["device_id", "ticket_id"], ON_BOXES_SCHEMA)
+    table = ChangeLogTable(spark, paths.table("box_outages"), ["device_id"], OUTAGES_SCHEMA)
+    spans = cut_lineage(port_log.connected_spans(port_history, ports, devices))
+    faults = read_landing(spark, "tickets", paths).filter(F.col("category_id") != config.TECH_CHANGE_CATEGORY)
+
+    def sink(landed: DataFrame, batch_id: int) -> None:
+        on_boxes.append(landed, batch_id)
+        log = on_boxes.log()
+        touched = log.filter(F.col("batch_id") == batch_id).select("device_id").distinct()
+        found = port_log.box_outages(log.drop("batch_id").join(touched, "device_id", "left_semi"))
+        outage = F.struct("started_at", "last_opened", "tickets", "customers")
+        per_box = found.groupBy("device_id").agg(F.collect_list(outage).alias("outages"))
+        table.append_and_maybe_compact(touched.join(per_box, "device_id", "left"), batch_id, COMPACT_EVERY)
+        if COMPACT_EVERY and batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            on_boxes.compact(batch_id)
+
+    run_until_caught_up(port_log.tickets_on_boxes(faults, spans), paths.checkpoint, sink, output_mode="append")
+    return table.current().select("device_id", F.inline("outages"))
