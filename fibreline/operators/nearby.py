@@ -62,11 +62,13 @@ def nearest_places(asked: DataFrame, places: DataFrame, k: int) -> DataFrame:
     placed = places.filter("lat is not null and lon is not null").withColumn("nth", at_one_spot).filter(F.col("nth") <= k)
     points = cut_lineage(_on_sphere(placed.drop("nth")))
     asked = asked.filter("lat is not null and lon is not null").select("id", F.struct("lat", "lon").alias("spot"))
-    open_ = _on_sphere(asked.select("spot").distinct().select("spot", "spot.*")).withColumn("cube", F.lit(0).cast("bigint"))
+    open_ = _on_sphere(asked.select("spot").distinct().select("spot", "spot.*")).withColumn("cube", _cube(0))
     of_spot = Window.partitionBy("spot")
     for level in range(1, _LEVELS + 1):
         bounds = [edge(axis).alias(f"{name}_{axis}") for axis in _AXES for name, edge in (("low", F.min), ("high", F.max))]
         inner = points.groupBy(_cube(level - 1).alias("cube"), _cube(level).alias("inner")).agg(F.count("*").alias("n"), *bounds)
+        if level == 1:
+            inner = F.broadcast(inner)  # at most 4,096 cubes, which every search looks at
         low, high = ([F.col(f"{name}_{axis}") - F.col(axis) for axis in _AXES] for name in ("low", "high"))
         nearest = [F.greatest(a, -b, F.lit(0.0)) for a, b in zip(low, high, strict=True)]
         farthest = [F.greatest(F.abs(a), F.abs(b)) for a, b in zip(low, high, strict=True)]
