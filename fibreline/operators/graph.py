@@ -82,9 +82,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     comp = cut_lineage(nodes.select("node", F.col("node").alias("component")).distinct())
     while True:
         per_link = members.join(comp, "node").groupBy("link").agg(F.min("component").alias("m"))
-        per_node = look_up(members, per_link, "link", "node").groupBy("node").agg(F.min("m").alias("m"))
-        step = comp.join(per_node, "node", "left").select(
-            "node", F.col("component").alias("old"), F.least("component", "m").alias("component")
+        per_node = members.join(per_link, "link").groupBy("node").agg(F.min("m").alias("m"))
+        step = cut_lineage(
+            comp.join(per_node, "node", "left").select(
+                "node", F.col("component").alias("old"), F.least("component", "m").alias("component")
+            )
         )
         hop = step.select(F.col("node").alias("component"), F.col("component").alias("next"))
         jumped = cut_lineage(
