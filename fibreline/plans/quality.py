@@ -12,7 +12,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibreline.session import scratch_path
@@ -30,14 +30,33 @@ REFERENCES = {
 }
 
 CHECK_SCHEMA = "table_name string, check string, violations bigint"
+HASHES = ["long_hash", "short_hash"]
 
 
-def _metrics(name: str, df: DataFrame) -> DataFrame:
+def _fingerprints(df: DataFrame) -> list[Column]:
+    """Two independent hashes of a whole row; equal rows have equal ones."""
+    return [F.xxhash64(*df.columns).alias("long_hash"), F.hash(*df.columns).alias("short_hash")]
+
+
+def _write_repeated(tables: dict[str, DataFrame], path: str) -> None:
+    """Write the row hashes that occur more than once, per table.
+
+    Only hashes are shuffled. Written out, their size is known, so that Spark broadcasts them
+    where they are few and otherwise joins by shuffling.
+    """
+    repeated = [
+        df.groupBy(*_fingerprints(df)).count().filter("count > 1").select(F.lit(name).alias("table_name"), *HASHES)
+        for name, df in tables.items()
+    ]
+    reduce(DataFrame.unionByName, repeated).write.partitionBy("table_name").mode("errorifexists").parquet(path)
+
+
+def _metrics(name: str, df: DataFrame, repeated: DataFrame) -> DataFrame:
     """rows, exact_duplicates, null_first and duplicate_first of one table, as long rows.
 
     Rows, null keys and repeated keys come from one aggregate by the first
-    column (nulls form their own group); exact duplicates from one aggregate
-    by all columns.
+    column (nulls form their own group); exact duplicates from comparing whole
+    rows, but only those whose hashes are in ``repeated``.
     """
     first = column_names(RAW_SCHEMAS[name])[0]
     by_key = df.groupBy(first).agg(F.count(F.lit(1)).alias("n")).agg(
@@ -45,7 +64,8 @@ def _metrics(name: str, df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("n"))), F.lit(0)).alias("null_first"),
         F.coalesce(F.sum(F.when(F.col(first).isNotNull(), F.col("n") - 1)), F.lit(0)).alias("duplicate_first"),
     )
-    exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
+    doubtful = df.select("*", *_fingerprints(df)).join(repeated.filter(F.col("table_name") == name), HASHES, "left_semi")
+    exact = doubtful.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("exact_duplicates")
     )
 
@@ -69,17 +89,19 @@ def orphans(child: DataFrame, parent: DataFrame, column: str, key: str) -> DataF
 def check_extracts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Run the checks, write quarantine folders and the check table below ``out_dir``; return the checks."""
     tables = {name: read_extract(spark, data_dir, name) for name in RAW_SCHEMAS}
-    parts = [_metrics(name, df) for name, df in tables.items()]
 
     def quarantine(child: str) -> None:
         column, parent, key = REFERENCES[child]
         bad = orphans(tables[child], tables[parent], column, key)
         bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{child}")
 
-    # The quarantine writes are independent Spark jobs; they run side by side.
-    with ThreadPoolExecutor(max_workers=len(REFERENCES)) as pool:
-        for done in [pool.submit(quarantine, child) for child in REFERENCES]:
+    # These writes are independent Spark jobs; they run side by side.
+    with ThreadPoolExecutor(max_workers=len(REFERENCES) + 1) as pool:
+        writes = [pool.submit(_write_repeated, tables, f"{out_dir}/repeated")]
+        for done in writes + [pool.submit(quarantine, child) for child in REFERENCES]:
             done.result()
+    repeated = spark.read.schema("long_hash bigint, short_hash int, table_name string").parquet(f"{out_dir}/repeated")
+    parts = [_metrics(name, df, repeated) for name, df in tables.items()]
     for child in REFERENCES:
         counted = spark.read.parquet(f"{out_dir}/quarantine/{child}").agg(F.count(F.lit(1)).alias("violations"))
         parts.append(
