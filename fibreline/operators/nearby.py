@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fibreline.operators.graph import look_up
-from fibreline.session import cut_lineage
+from fibreline.session import cut_lineage, stored
 
 #: Radius of the globe in metres.
 RADIUS = 6_371_000
@@ -22,6 +22,8 @@ RADIUS = 6_371_000
 _BITS, _LEVELS = 4, 5
 #: Places this much farther than the nearest, as a chord, may still be as near in whole metres.
 _SLACK = 2 / RADIUS
+#: Positions that a task searches for at once, about.
+SPOTS_AT_ONCE = 1_000
 _AXES = ("x", "y", "z")
 
 
@@ -62,7 +64,10 @@ def nearest_places(asked: DataFrame, places: DataFrame, k: int) -> DataFrame:
     placed = places.filter("lat is not null and lon is not null").withColumn("nth", at_one_spot).filter(F.col("nth") <= k)
     points = cut_lineage(_on_sphere(placed.drop("nth")))
     asked = asked.filter("lat is not null and lon is not null").select("id", F.struct("lat", "lon").alias("spot"))
-    open_ = _on_sphere(asked.select("spot").distinct().select("spot", "spot.*")).withColumn("cube", _cube(0))
+    spots = stored(asked.select("spot").distinct())
+    # A position takes a few bytes but meets many cubes, so tasks are cut by positions and not by bytes.
+    tasks = -(-spots.count() // SPOTS_AT_ONCE) or 1
+    open_ = _on_sphere(spots.select("spot", "spot.*")).withColumn("cube", _cube(0))
     of_spot = Window.partitionBy("spot")
     for level in range(1, _LEVELS + 1):
         bounds = [edge(axis).alias(f"{name}_{axis}") for axis in _AXES for name, edge in (("low", F.min), ("high", F.max))]
@@ -73,7 +78,7 @@ def nearest_places(asked: DataFrame, places: DataFrame, k: int) -> DataFrame:
         nearest = [F.greatest(a, -b, F.lit(0.0)) for a, b in zip(low, high, strict=True)]
         farthest = [F.greatest(F.abs(a), F.abs(b)) for a, b in zip(low, high, strict=True)]
         length = lambda sides: F.sqrt(reduce(Column.__add__, (side * side for side in sides)))
-        met = open_.join(inner, "cube").withColumns({"nearest": length(nearest), "farthest": length(farthest)})
+        met = open_.repartition(tasks, "spot").join(inner, "cube").withColumns({"nearest": length(nearest), "farthest": length(farthest)})
         within = F.sum("n").over(of_spot.orderBy("farthest"))
         enough = F.min(F.when(F.col("within") >= k, F.col("farthest"))).over(of_spot)
         kept = met.withColumn("within", within).withColumn("enough", enough).filter(

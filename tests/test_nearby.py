@@ -36,6 +36,14 @@ def test_nearest_places_match_all_pairs(spark):
     assert {tuple(r) for r in found.select("id", "place", "near_id", "distance_m").collect()} == expected
 
 
+def test_many_positions_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "SPOTS_AT_ONCE", 10, raising=False)
+    points = spark.range(95).selectExpr("id", "-34.0 + id / 1000.0D as lat", "-58.0D as lon")
+    found = nearby.nearest_places(points, points, 1)
+    assert found.filter("id = near_id and distance_m = 0").count() == 95
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fewer_places_than_asked_for(spark):
     here = spark.createDataFrame([(1, 0.0, 0.0)], POINT)
     assert [r["near_id"] for r in nearby.nearest_places(here, here, 3).collect()] == [1]
