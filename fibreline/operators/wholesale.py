@@ -142,8 +142,8 @@ def fill_activation_dates(ledger: DataFrame, activations: DataFrame, brands=conf
         asked = F.col(f"padded_{brand}") | (F.col(f"plain_{brand}") & date.isNull())
         date = F.when(asked & F.col(f"log_{brand}").isNotNull(), F.col(f"log_{brand}")).otherwise(date)
     found = undated.join(known, "code").select(decimal_text("code").alias("__code"), date.alias("__new")).filter("__new is not null")
-    # A port without a code gets a key of its own that matches nothing, so such ports don't meet in one task.
-    no_code = F.concat(F.lit("-"), F.xxhash64(*ledger.columns).cast("string"))
+    # A port without a code gets one of many short keys that match nothing, so such ports don't meet in one task.
+    no_code = F.concat(F.lit("-"), F.pmod(F.xxhash64(*ledger.columns), F.lit(10_000)).cast("string"))
     joined = ledger.withColumn("__code", F.coalesce("codigo_cliente", no_code)).join(found, "__code", "left")
     return joined.withColumn("fecha_alta", F.coalesce("__new", "fecha_alta")).select(ledger.columns)
 

@@ -3,7 +3,7 @@
 Each job reads the current targets from a ``TableStore``, composes its merges
 as DataFrame transforms and returns the new versions; a run function
 publishes the targets of a run in one commit. Where a step reads the table
-of the step before twice (its keys and its rows), that table is checkpointed
+of the step before twice (its keys and its rows), that table is stored
 first, so the plan does not double per step and a lost executor recomputes
 one step; a target is otherwise materialised once, by its publish.
 ``sources`` is any object whose attributes are the raw extract DataFrames
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fibreline import config
 from fibreline.functions import brand_of_seal, code_value
 from fibreline.operators import billing, fx, merge, network, wholesale, works
-from fibreline.session import cut_lineage, scratch_path
+from fibreline.session import scratch_path, stored
 from fibreline.sources.extracts import Extracts
 from fibreline.sources.store import TableStore, with_schema
 
@@ -55,7 +55,7 @@ def sync_finished_works(store: TableStore, sources, on_step: StepHook = _noop) -
     )
     # Descriptions feed the ledger and the registry, so they are materialised once;
     # cards are only published.
-    out = {"cards": cards, "card_description": cut_lineage(descriptions)}
+    out = {"cards": cards, "card_description": stored(descriptions)}
     on_step("sync_finished_works")
     return out
 
@@ -66,7 +66,7 @@ def _box_lists_of(descriptions: DataFrame) -> DataFrame:
 
 def box_occupancy(sources) -> DataFrame:
     """nap, bocas, ocupacion of every access-box label, counted once for all steps of a works run."""
-    return cut_lineage(network.label_refresh(sources.devices, sources.ports))
+    return stored(network.label_refresh(sources.devices, sources.ports))
 
 
 def build_port_ledger(
@@ -85,22 +85,22 @@ def build_port_ledger(
         store.read("naps_obras"), inventory, ["id"], ["nap", "ocupacion", "precinto", "codigo_cliente"]
     )
     # Each step below reads the ledger twice (its keys and its rows), so the
-    # steps are separated by checkpoints instead of letting the plan double.
-    ledger = cut_lineage(ledger)
+    # steps are separated by stored tables instead of letting the plan double.
+    ledger = stored(ledger)
+    unassigned = ledger.filter(F.col("card_id").isNull()).select("nap").distinct()
     on_step("load_ports")
 
     port_ids = network.numeric_port_ids(ledger)
     operators = wholesale.port_operators(sources.registrations, port_ids).select(
         F.col("port_id").cast("string").alias("id"), "empresa", "fecha_alta", "fecha_baja"
     )
-    ledger = cut_lineage(merge.update_by_key(ledger, operators, ["id"], ["empresa", "fecha_alta", "fecha_baja"]))
+    ledger = stored(merge.update_by_key(ledger, operators, ["id"], ["empresa", "fecha_alta", "fecha_baja"]))
     on_step("apply_operators")
 
     activations = wholesale.activation_dates(sources.customers, sources.customer_log)
-    ledger = cut_lineage(wholesale.fill_activation_dates(ledger, activations))
+    ledger = wholesale.fill_activation_dates(ledger, activations)
     on_step("fill_activation_dates")
 
-    unassigned = ledger.filter(F.col("card_id").isNull()).select("nap").distinct()
     owners = (
         works.card_nap_pairs(box_lists, id_col="card_id")
         .join(unassigned, "nap", "left_semi")
@@ -171,10 +171,10 @@ def contract_history_changes(
         .select("codigo_cliente")
         .distinct()
     )
-    codes = cut_lineage(codes)
+    codes = stored(codes)
     if not _has_rows(codes):
         return DatedRows(history.limit(0), [])
-    snapshot = cut_lineage(
+    snapshot = stored(
         billing.contract_snapshot(codes, sources.customers, sources.contracts, sources.contract_details, brand, run_date)
     )
     values = codes.select(code_value("codigo_cliente").alias("customer_code")).distinct()
@@ -183,7 +183,7 @@ def contract_history_changes(
         .filter(F.col("system") == F.lit(brand))
         .join(values.select(F.col("customer_code").cast("string").alias("codigo_cliente")), "codigo_cliente", "left_semi")
     )
-    changes = cut_lineage(changes)
+    changes = stored(changes)
     today = F.col("fecha") == F.lit(run_date).cast("date")
     flags = ["cambio_tecnologia", "fecha_cambio_tec"]
     new = changes.select("codigo_cliente", F.struct(*flags).alias("new"))
@@ -232,7 +232,7 @@ def load_fx_rates(store: TableStore, sources, run_date=None) -> dict[str, DataFr
     landed = parsed.filter("valid").select("fecha", "fetched_at", "payload", "compra", "venta")
     if run_date is not None:
         landed = landed.filter(F.col("fecha") == F.date_sub(F.lit(run_date).cast("date"), 1))
-    quotes = cut_lineage(fx.latest_quotes(store.read("dolar_oficial_quotes").unionByName(landed)))
+    quotes = stored(fx.latest_quotes(store.read("dolar_oficial_quotes").unionByName(landed)))
     table = merge.upsert(store.read("dolar_oficial"), quotes.select("fecha", "compra", "venta"), ["fecha"])
     bad = parsed.filter(~F.col("valid")).select("fetched_at", "payload")
     quarantine = store.read("dolar_oficial_quarantine").unionByName(bad).distinct()
@@ -277,7 +277,7 @@ def run_monthly_billing(store: TableStore, sources, run_date, brands=config.BRAN
         ledger = store.read("naps_obras")
         # Movements are the largest extract: remove copies and reduce them to
         # customer-day totals once for all brands of the run.
-        daily = cut_lineage(billing.daily_totals(sources.movements))
+        daily = stored(billing.daily_totals(sources.movements))
     for brand in pending:
         history = store.read("evolucion_obras")
         rows, dates = contract_history_changes(store, sources, ledger, history, brand, run_date, on_step, daily)
@@ -290,7 +290,7 @@ def planned_billing(store: TableStore, sources, run_date, ledger: DataFrame, bra
     """What ``run_monthly_billing`` would change over the port ledger of a dry works run; nothing is written."""
     history, dates = store.read("evolucion_obras"), set()
     pending = [b for b in brands if not store.published("contract_history", b, run_date)]
-    daily = cut_lineage(billing.daily_totals(sources.movements)) if pending else None
+    daily = stored(billing.daily_totals(sources.movements)) if pending else None
     for brand in pending:
         changes = contract_history_changes(store, sources, ledger, history, brand, run_date, daily=daily)
         history, dates = changes.over(history), dates | set(changes.dates)
@@ -303,7 +303,7 @@ def close_billing(store: TableStore, sources, run_date=None) -> DataFrame:
     Without a ``run_date`` every close is made that the movements reach. A published close is never
     written again: movements that land later are booked by later closes.
     """
-    closes = cut_lineage(billing.monthly_closes(sources.movements, sources.customers))
+    closes = stored(billing.monthly_closes(sources.movements, sources.customers))
     due = closes if run_date is None else closes.filter(F.col("run_date") <= F.lit(run_date).cast("date"))
     done = store.folders("cierres_facturacion")
     # One date for each month.
@@ -332,22 +332,30 @@ def new_store(spark: SparkSession, purpose: str) -> TableStore:
 def ledger_changes(store: TableStore) -> DataFrame:
     """One row per published ledger version: ports inserted, updated and unchanged since the version before.
 
-    Versions are compared as published, in one join of all of them on the port and the commit
-    number of the version before.
+    Versions are compared as published. The rows of a port come together once for all versions, and
+    each is compared with those of the version before.
     """
     versions = store.read_versions("naps_obras")
     commits = Window.orderBy("seq")
-    order = versions.select("seq").distinct().select("seq", F.lag("seq").over(commits).alias("seq_before"))
+    order = versions.select("seq", "run_date").distinct().select("seq", "run_date", F.row_number().over(commits).alias("version"))
     values = [c for c in versions.columns if c not in ("seq", "run_date", "id")]
-    before = versions.select(F.col("seq").alias("seq_before"), "id", F.struct(*values).alias("old"))
-    both = versions.join(order, "seq").join(before, ["seq_before", "id"], "left")
+    # A row per version is sent to the ports, and the dates come back at the end.
+    numbered = versions.join(F.broadcast(order.select("seq", "version")), "seq").select("version", "id", *values)
+    before = Window.partitionBy("id").orderBy("version").rangeBetween(-1, -1)
+    # Rows without an id equal no other, so they need not come together.
+    both = (
+        numbered.filter("id is not null")
+        .withColumn("before", F.collect_list(F.struct(*values)).over(before))
+        .unionByName(numbered.filter("id is null"), allowMissingColumns=True)
+        .select("version", *values, F.explode_outer("before").alias("old"))
+    )
     known = F.col("old").isNotNull()
     changed = lambda *names: reduce(
         Column.__or__, [~F.col(name).eqNullSafe(F.col(f"old.{name}")) for name in names]
     )
     ports = lambda condition: F.count(F.when(condition, 1))
     anything = changed(*values)
-    return both.groupBy("seq", "run_date").agg(
+    counts = both.groupBy("version").agg(
         ports(~known).alias("inserted"),
         ports(known & anything).alias("updated"),
         ports(known & ~anything).alias("unchanged"),
@@ -355,7 +363,8 @@ def ledger_changes(store: TableStore) -> DataFrame:
         ports(known & changed("empresa")).alias("operator_changed"),
         ports(known & changed("fecha_alta")).alias("activation_changed"),
         ports(known & changed("ocupacion", "bocas")).alias("occupancy_changed"),
-    ).drop("seq")
+    )
+    return order.join(counts, "version").drop("seq", "version")
 
 
 def sources_of(spark: SparkSession, data_dir: str) -> Extracts:

@@ -108,6 +108,18 @@ def test_ledger_changes_compare_published_versions(spark):
     assert got == {"2026-01-28": (3, 0, 0, 0, 0, 0, 0), "2026-02-28": (1, 1, 2, 1, 1, 0, 1)}
 
 
+def test_ledger_versions_come_together_once(spark):
+    store = jobs.new_store(spark, "shuffles")
+    row = lambda port, busy: (port, "N1", 8, busy, "S1", None, None, None, None, "1")
+    # A port that is there twice is compared with each of its rows before; rows without an id are always new.
+    for day, rows in {"2026-01-28": [row("1", 1), row("1", 2), row(None, 1)], "2026-02-28": [row("1", 1), row(None, 1)], "2026-03-28": [row("2", 1)]}.items():
+        store.publish({"naps_obras": spark.createDataFrame(rows, TARGET_SCHEMAS["naps_obras"])}, job="ledger", run_date=day)
+    changes = jobs.ledger_changes(store)
+    assert sorted(tuple(r)[1:4] for r in changes.collect()) == [(1, 0, 0), (1, 1, 1), (3, 0, 0)]
+    plan = changes._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" in plan and "LeftOuter" not in plan
+
+
 def test_a_run_writes_only_the_dates_that_change(spark):
     import datetime as dt
 
