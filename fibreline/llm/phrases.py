@@ -30,6 +30,8 @@ _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abc
 _COUNTED = 500_000
 #: Frequent groups sent to the executors at once; with more, the relation is gone through again.
 GROUPS_AT_ONCE = 500_000
+#: Texts that a task works on at once, so that its arrays stay small beside the groups.
+TEXTS_AT_ONCE = 1_000
 
 
 def words_and_breaks(text: bytes) -> list[bytes]:
@@ -37,6 +39,10 @@ def words_and_breaks(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).replace(_BREAK, b" \xff ").split()
 
 
+def _few_at_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE))
+
+
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     return zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), strict=True)
 
@@ -51,7 +57,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "a"])
         counts.clear()
 
-    for batch in batches:
+    for batch in _few_at_once(batches):
         for lang, text in _texts(batch):
             counts[lang].update(words_and_breaks(text))
         if sum(map(len, counts.values())) > _COUNTED:
@@ -70,7 +76,7 @@ def _adjacent(column: pa.ListArray) -> np.ndarray:
 
 
 def _count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = (_adjacent(batch.column("ids")) for batch in batches)
+    pairs = (_adjacent(batch.column("ids")) for batch in _few_at_once(batches))
     for found in added_up(np.unique(some[some != 0], return_counts=True) for some in pairs):
         yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["pair", "a"])
 
@@ -101,7 +107,7 @@ def _occurrences(rows: DataFrame, groups: DataFrame, finder: Callable[[pa.Table]
 
         def label(batches: Iterable[pa.RecordBatch], some=some, kept=kept) -> Iterator[pa.RecordBatch]:
             find = finder(some.value)
-            for batch in batches:
+            for batch in _few_at_once(batches):
                 found, lengths = find(batch)
                 if batch.column("ids").null_count < len(batch):
                     found = np.maximum(found, batch.column("ids").flatten().to_numpy())

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from fibreline.llm import phrases
@@ -50,6 +52,17 @@ def test_phrases_equal_counting(spark, at_once):
     assert found == expected([*rows, rows[-1]], 5, 6, 40)
 
 
+def test_a_large_batch_is_worked_on_in_parts():
+    ids = pa.array([[1, 2, 0, 2, 1]] * 50_000, pa.list_(pa.int32()))
+    whole = pa.RecordBatch.from_arrays([ids], ["ids"])
+    tracemalloc.start()
+    (found,) = phrases._count_pairs([whole] * 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pydict() == {"pair": [1 << 32 | 2, 2 << 32 | 1], "a": [100_000, 100_000]}
+    assert peak < 8 * len(ids.flatten())
+
+
 def test_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], DOCS)).count() == 0
     assert phrases.collocations(spark.createDataFrame([(1, "en", "only once", "", 0)], DOCS)).count() == 0
