@@ -265,6 +265,12 @@ def run_monthly_works(
     return targets
 
 
+def billed_since_starts(sources, ledger: DataFrame) -> DataFrame:
+    """Totals of the movements between the dates from which a run can sum them, once for all brands of the run."""
+    starts = billing.possible_starts(ledger, sources.customers, sources.contracts)
+    return stored(billing.totals_between_starts(sources.movements, starts))
+
+
 def run_monthly_billing(store: TableStore, sources, run_date, brands=config.BRANDS, on_step: StepHook = _noop) -> DataFrame:
     """Contract history for each brand in order over the current port ledger, published per brand.
 
@@ -275,9 +281,8 @@ def run_monthly_billing(store: TableStore, sources, run_date, brands=config.BRAN
     pending = [b for b in brands if not store.published("contract_history", b, run_date)]
     if pending:
         ledger = store.read("naps_obras")
-        # Movements are the largest extract: remove copies and reduce them to
-        # customer-day totals once for all brands of the run.
-        daily = stored(billing.daily_totals(sources.movements))
+        # Movements are the largest extract: remove copies and add them up once for all brands of the run.
+        daily = billed_since_starts(sources, ledger)
     for brand in pending:
         history = store.read("evolucion_obras")
         rows, dates = contract_history_changes(store, sources, ledger, history, brand, run_date, on_step, daily)
@@ -290,7 +295,7 @@ def planned_billing(store: TableStore, sources, run_date, ledger: DataFrame, bra
     """What ``run_monthly_billing`` would change over the port ledger of a dry works run; nothing is written."""
     history, dates = store.read("evolucion_obras"), set()
     pending = [b for b in brands if not store.published("contract_history", b, run_date)]
-    daily = stored(billing.daily_totals(sources.movements)) if pending else None
+    daily = billed_since_starts(sources, ledger) if pending else None
     for brand in pending:
         changes = contract_history_changes(store, sources, ledger, history, brand, run_date, daily=daily)
         history, dates = changes.over(history), dates | set(changes.dates)

@@ -180,6 +180,25 @@ def test_credit_notes_subtract_and_copies_count_once(spark):
     assert paid["total"] == decimal.Decimal("0.00") and paid["count"] == 0
 
 
+def test_a_run_keeps_one_total_for_each_start_and_not_for_each_day(spark):
+    amount = decimal.Decimal("10.00")
+    days = [D(2024, 1, 1) + dt.timedelta(days=n) for n in range(60)]
+    moved = [(10 * n + c, c, kind, 1, amount, day, T0) for n, day in enumerate(days) for c, kind in ((1, "bill"), (2, "payment"), (3, "bill"))]
+    x = frames(
+        spark,
+        movements=moved + moved[:90] + [(9_999, 1, "payment", None, amount, None, T0), (9_998, None, "bill", 1, amount, days[9], T0)],
+        customers=[(1, "W", 5, amount, amount, [], T0), (2, "W", 5, amount, amount, [], T0), (3, "W", 6, amount, amount, [], T0)],
+        contracts=[(1, 1, days[10], None, "active"), (2, 2, days[30], None, "active"), (3, 3, days[0], None, "active")],
+    )
+    ledger = spark.createDataFrame([("005", days[20]), ("5", None), (None, days[1])], "codigo_cliente string, fecha_alta date")
+    totals = jobs.billed_since_starts(x, ledger)
+    assert {(r["customer_id"], r["movement_date"]) for r in totals.collect()} == {(c, days[n]) for c in (1, 2) for n in (10, 20, 30)}
+    starts = spark.createDataFrame([("5", days[n]) for n in (10, 20, 30)], "codigo_cliente string, fecha_inicio date")
+    sums = lambda daily: sorted(map(tuple, billing.paid_vs_billed(starts, x.customers, daily, "W").collect()))
+    assert sums(totals) == sums(billing.daily_totals(x.movements))
+    assert [row[2] for row in sums(totals)] == [500, 400, 300]
+
+
 def test_brand_without_codes_leaves_history_unchanged(spark):
     x = frames(spark)
     store = jobs.new_store(spark, "empty-brand")
